@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import cleaning, process
+from caseflow.operators import catalog, cleaning, features, process, profiles, rules
 from caseflow.operators.cases import label_distribution as _label_distribution
 from caseflow.operators.traces import TRACE_COLUMNS
 from caseflow.plans.run import CaseflowRun
@@ -121,3 +121,144 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case attributes joined with process metrics."""
     return _run(spark, data_dir).feature_store()
+
+
+# ---- profiles -------------------------------------------------------------
+def ping_pong_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rework and breach rate per final resolving team."""
+    return profiles.ping_pong_by_group(_run(spark, data_dir).feature_store())
+
+
+def resolution_time_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution time and breach rate per priority."""
+    return profiles.resolution_time_by_priority(_run(spark, data_dir).feature_store())
+
+
+def monthly_case_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets opened per month with breach, resolution and rework figures."""
+    return profiles.monthly_case_volume(_run(spark, data_dir).feature_store())
+
+
+def caller_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets, breaches and update counts per caller."""
+    return profiles.caller_workload(_run(spark, data_dir).feature_store())
+
+
+def breach_rate_by_open_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rate per weekday and hour of opening."""
+    return profiles.breach_rate_by_open_hour(_run(spark, data_dir).cases())
+
+
+def breach_rate_by_category_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rate per category and priority."""
+    return profiles.breach_rate_by_category_priority(_run(spark, data_dir).cases())
+
+
+def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate resolution-hour quantiles per priority."""
+    return profiles.approx_resolution_quantiles(_run(spark, data_dir).cases())
+
+
+def approx_distinct_callers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct callers per final team."""
+    return profiles.approx_distinct_callers_by_group(_run(spark, data_dir).cases())
+
+
+def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily opened, finished and open tickets."""
+    return profiles.open_backlog_daily(_run(spark, data_dir).cases())
+
+
+# ---- rules ----------------------------------------------------------------
+def breach_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets as categorical items plus outcome."""
+    return _run(spark, data_dir).transactions()
+
+
+def breach_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets, breaches and the breach share."""
+    return rules.breach_base_rate(_run(spark, data_dir).transactions())
+
+
+def antecedent_breach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches and breaches of every 1- and 2-item condition with enough tickets."""
+    run = _run(spark, data_dir)
+    return rules.antecedent_breach_counts(run.transactions(), min_count=run.cfg.rule_min_count)
+
+
+def mine_breach_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked breach rules, written as the rule table."""
+    run = _run(spark, data_dir)
+    return run.rebuild("rules", rules.mine_breach_rules(run.transactions(), run.cfg))
+
+
+def list_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five top-ranked rules."""
+    return rules.list_rules(_run(spark, data_dir).rules(), 5)
+
+
+def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-ranked rule per ticket category."""
+    run = _run(spark, data_dir)
+    return rules.rule_matches(run.cases(), run.rules())
+
+
+# ---- split and model inputs -----------------------------------------------
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest 80% of tickets train, newest 20% test."""
+    return _run(spark, data_dir).split()
+
+
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and date range of each side of the split."""
+    return features.split_summary(_run(spark, data_dir).split())
+
+
+def intake_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordinal codes of the intake text features, fitted on training tickets."""
+    run = _run(spark, data_dir)
+    train = features.with_split(run.cases(), run.split(), run.cfg).filter("split = 'train'")
+    return features.intake_category_codes(train)
+
+
+def intake_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14 intake-time model inputs per ticket."""
+    run = _run(spark, data_dir)
+    cases, split = run.cases(), run.split()
+    train = features.with_split(cases, split, run.cfg).filter("split = 'train'")
+    return features.intake_feature_matrix(cases, split, features.intake_category_codes(train), run.cfg)
+
+
+def routing_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets whose final team is one of the busiest training teams."""
+    run = _run(spark, data_dir)
+    return features.routing_training_rows(run.cases(), run.split(), run.cfg)
+
+
+def routing_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class index of each routing team."""
+    run = _run(spark, data_dir)
+    return features.routing_label_codes(run.cases(), run.split(), run.cfg)
+
+
+# ---- catalog --------------------------------------------------------------
+def natural_category_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket categories in natural display order."""
+    return catalog.natural_category_order(_run(spark, data_dir).cases())
+
+
+def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog of categories, subcategories and locations built from the tickets."""
+    run = _run(spark, data_dir)
+    return catalog.build_catalog(run.cases(), run.cfg)
+
+
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maintained service catalog in display order."""
+    return catalog.read_catalog(_run(spark, data_dir).service_catalog())
+
+
+def intake_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake request fields checked against the maintained catalog."""
+    run = _run(spark, data_dir)
+    return catalog.intake_catalog_check(run.intake_requests(), run.service_catalog())

@@ -188,3 +188,159 @@ WORST_BOTTLENECK_SQL = f"""SELECT incident_state, next_state, avg_duration_hrs,
   incident_state || ' -> ' || next_state || ' (' || printf('%.1f', round_even(avg_duration_hrs, 1)) || ' hrs)' AS label
 FROM ({DIRECTLY_FOLLOWS_SQL})
 ORDER BY avg_duration_hrs DESC NULLS LAST, incident_state, next_state LIMIT 1"""
+
+PING_PONG_BY_GROUP_SQL = f"""WITH {FEATURE_STORE_CTE}
+SELECT final_resolving_group, count(*) AS tickets, CAST(sum(is_ping_pong) AS BIGINT) AS ping_pong_tickets,
+  avg(is_ping_pong) AS ping_pong_rate, avg(is_breached) AS breach_rate, avg(total_handoffs) AS avg_handoffs
+FROM store GROUP BY ALL"""
+
+RESOLUTION_TIME_BY_PRIORITY_SQL = f"""WITH {FEATURE_STORE_CTE}
+SELECT priority, count(*) AS tickets, count(resolution_time_hrs) AS resolved_tickets,
+  avg(resolution_time_hrs) AS avg_resolution_hrs, max(resolution_time_hrs) AS max_resolution_hrs,
+  avg(is_breached) AS breach_rate
+FROM store GROUP BY ALL"""
+
+MONTHLY_CASE_VOLUME_SQL = f"""WITH {FEATURE_STORE_CTE}
+SELECT strftime(opened_at, '%Y-%m') AS month, count(*) AS tickets, CAST(sum(is_breached) AS BIGINT) AS breached,
+  avg(is_breached) AS breach_rate, avg(resolution_time_hrs) AS avg_resolution_hrs, avg(is_ping_pong) AS ping_pong_rate
+FROM store GROUP BY ALL"""
+
+CALLER_WORKLOAD_SQL = f"""WITH {FEATURE_STORE_CTE}
+SELECT caller_id, count(*) AS tickets, count(*) / (SELECT count(*) FROM store) AS share,
+  CAST(sum(is_breached) AS BIGINT) AS breached, avg(total_events) AS avg_events, max(total_events) AS max_events
+FROM store GROUP BY ALL"""
+
+BREACH_RATE_BY_OPEN_HOUR_SQL = f"""WITH {CASE_TABLE_CTE}
+SELECT open_dayofweek, open_hour, count(*) AS tickets, CAST(sum(is_breached) AS BIGINT) AS breached,
+  avg(is_breached) AS breach_rate FROM cases GROUP BY ALL"""
+
+BREACH_RATE_BY_CATEGORY_PRIORITY_SQL = f"""WITH {CASE_TABLE_CTE}
+SELECT category, priority, count(*) AS tickets, CAST(sum(is_breached) AS BIGINT) AS breached,
+  avg(is_breached) AS breach_rate, avg(resolution_time_hrs) AS avg_resolution_hrs FROM cases GROUP BY ALL"""
+
+OPEN_BACKLOG_DAILY_SQL = f"""WITH {CASE_TABLE_CTE},
+t AS (SELECT opened_at, opened_at + to_microseconds(CAST(round(resolution_time_hrs * 3.6e9) AS BIGINT)) AS ended
+      FROM cases WHERE opened_at IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(CAST(opened_at AS DATE)), max(CAST(opened_at AS DATE)),
+                 INTERVAL 1 DAY)) AS DATE) AS day FROM t)
+SELECT day,
+  (SELECT count(*) FROM t WHERE CAST(opened_at AS DATE) = day) AS opened,
+  (SELECT count(*) FROM t WHERE CAST(ended AS DATE) = day) AS finished,
+  (SELECT count(*) FROM t WHERE opened_at < day + INTERVAL 1 DAY
+     AND (ended IS NULL OR ended >= day + INTERVAL 1 DAY)) AS open_at_end
+FROM days"""
+
+TRANSACTIONS_CTE = FEATURE_STORE_CTE + """,
+topcat AS (SELECT category FROM store GROUP BY category ORDER BY count(*) DESC, category LIMIT 8),
+tx AS (
+  SELECT number,
+    CASE WHEN category IN (SELECT category FROM topcat) THEN 'Cat: ' || category ELSE 'Cat: Other' END AS Category,
+    'Priority: ' || priority AS Priority,
+    CASE WHEN total_handoffs <= 1 THEN 'Handoffs: 0-1' WHEN total_handoffs <= 3 THEN 'Handoffs: 2-3'
+         WHEN total_handoffs <= 100 THEN 'Handoffs: 4+' ELSE 'nan' END AS Handoffs,
+    CASE WHEN total_wait_hours <= 2 THEN 'Wait: Low (<2h)' WHEN total_wait_hours <= 24 THEN 'Wait: Med (2-24h)'
+         WHEN total_wait_hours <= 10000 THEN 'Wait: High (>24h)' ELSE 'nan' END AS WaitTime,
+    CASE WHEN is_ping_pong = 1 THEN 'PingPong: Yes' ELSE 'PingPong: No' END AS PingPong,
+    CASE WHEN is_breached = 1 THEN 'Outcome: SLA Breached' ELSE 'Outcome: SLA Met' END AS Target
+  FROM store
+)"""
+
+BREACH_TRANSACTIONS_SQL = f"WITH {TRANSACTIONS_CTE} SELECT * FROM tx"
+
+BREACH_BASE_RATE_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT count(*) AS tickets, count(*) FILTER (WHERE Target = 'Outcome: SLA Breached') AS breached,
+  count(*) FILTER (WHERE Target = 'Outcome: SLA Breached') / count(*) AS base_rate FROM tx"""
+
+_ITEMS = ["Category", "Priority", "Handoffs", "WaitTime", "PingPong"]
+_PAIRS = [(a,) for a in _ITEMS] + [
+    (_ITEMS[i], _ITEMS[j]) for i in range(len(_ITEMS)) for j in range(i + 1, len(_ITEMS))]
+
+_JOIN_ITEMS = " || ' AND ' || "
+
+ANTECEDENTS_CTE = TRANSACTIONS_CTE + ",\nante AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{','.join(p)}' AS item_columns, {_JOIN_ITEMS.join(p)} AS antecedent, count(*) AS n, "
+    f"count(*) FILTER (WHERE Target = 'Outcome: SLA Breached') AS b FROM tx GROUP BY {', '.join(p)}"
+    for p in _PAIRS) + "\n)"
+
+ANTECEDENT_BREACH_COUNTS_SQL = f"WITH {ANTECEDENTS_CTE} SELECT * FROM ante WHERE n >= 50"
+
+RULES_CTE = ANTECEDENTS_CTE + """,
+base AS (SELECT count(*) AS total, count(*) FILTER (WHERE Target = 'Outcome: SLA Breached') / count(*) AS rate FROM tx),
+kept AS (
+  SELECT antecedent, b, b / total AS s, b / n AS c, CASE WHEN rate = 0 THEN 0.0 ELSE (b / n) / rate END AS l
+  FROM ante, base WHERE n >= 50
+),
+rules AS (
+  SELECT antecedent AS Antecedent, 'Outcome: SLA Breached' AS Consequent, round_even(s, 4) AS Support,
+    round_even(c, 4) AS Confidence, round_even(l, 2) AS Lift, b AS Frequency
+  FROM kept WHERE c >= 0.6 AND l > 1.25 AND s >= 0.01
+),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY Confidence DESC, Lift DESC, Antecedent) AS INTEGER) AS rank, *
+  FROM rules
+)"""
+
+MINE_BREACH_RULES_SQL = f"WITH {RULES_CTE} SELECT * FROM ranked"
+
+LIST_RULES_SQL = f"WITH {RULES_CTE} SELECT * FROM ranked WHERE rank <= 5"
+
+RULE_MATCHES_SQL = f"""WITH {RULES_CTE},
+cats AS (SELECT DISTINCT category FROM store),
+m AS (SELECT category, arg_min({{'r': rank, 'a': Antecedent, 'c': Confidence, 'l': Lift}}, rank) AS best
+      FROM cats JOIN ranked ON contains(Antecedent, category) GROUP BY category)
+SELECT category, best.r AS rule_rank, best.a AS Antecedent, best.c AS Confidence, best.l AS Lift
+FROM cats LEFT JOIN m USING (category)"""
+
+SPLIT_CTE = FEATURE_STORE_CTE + """,
+split AS (
+  SELECT number, opened_at, row_number() OVER (ORDER BY opened_at ASC NULLS LAST, number) AS split_rank,
+    CASE WHEN row_number() OVER (ORDER BY opened_at ASC NULLS LAST, number) <= floor(0.8 * count(*) OVER ())
+         THEN 'train' ELSE 'test' END AS split
+  FROM store
+)"""
+
+TEMPORAL_SPLIT_SQL = f"WITH {SPLIT_CTE} SELECT * FROM split"
+
+SPLIT_SUMMARY_SQL = f"""WITH {SPLIT_CTE}
+SELECT split, count(*) AS tickets, strftime(min(opened_at), '%Y-%m-%d') AS first_date,
+  strftime(max(opened_at), '%Y-%m-%d') AS last_date FROM split GROUP BY split"""
+
+_FEATS = ["category", "subcategory", "contact_type", "location", "impact", "urgency", "priority"]
+
+CODES_CTE = SPLIT_CTE + """,
+train AS (SELECT c.* FROM cases c JOIN split s USING (number) WHERE s.split = 'train'),
+codes AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, value, CAST(row_number() OVER (ORDER BY value COLLATE \"binary\") - 1 AS INTEGER) "
+    f"AS code FROM (SELECT DISTINCT {f} AS value FROM train)" for f in _FEATS) + ")"
+
+INTAKE_CATEGORY_CODES_SQL = f"WITH {CODES_CTE} SELECT * FROM codes"
+
+INTAKE_FEATURE_MATRIX_SQL = f"""WITH {CODES_CTE}
+SELECT c.number, s.split, c.open_hour, c.open_dayofweek, """ + ", ".join(
+    f"coalesce((SELECT code FROM codes WHERE feature = '{f}' AND value = c.{f}), -1) AS {f}_code" for f in _FEATS
+) + """, c.has_cmdb_ci, c.has_problem_id, c.has_rfc, c.has_vendor, c.has_caused_by
+FROM cases c JOIN split s USING (number)"""
+
+ROUTING_CTE = SPLIT_CTE + """,
+labeled AS (SELECT c.number, s.split, c.final_resolving_group FROM cases c JOIN split s USING (number)),
+teams AS (SELECT final_resolving_group, count(*) AS train_tickets FROM labeled WHERE split = 'train'
+          GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 12)"""
+
+ROUTING_TRAINING_ROWS_SQL = f"""WITH {ROUTING_CTE}
+SELECT * FROM labeled WHERE final_resolving_group IN (SELECT final_resolving_group FROM teams)"""
+
+ROUTING_LABEL_CODES_SQL = f"""WITH {ROUTING_CTE}
+SELECT final_resolving_group,
+  CAST(row_number() OVER (ORDER BY final_resolving_group COLLATE "binary") - 1 AS INTEGER) AS class_index,
+  train_tickets FROM teams"""
+
+INTAKE_CATALOG_CHECK_SQL = """WITH req AS (SELECT DISTINCT request_id, category, subcategory, location FROM intake_requests),
+cats AS (SELECT name, flatten(list(coalesce(subcategories, []))) AS subs FROM service_catalog
+         WHERE kind = 'category' GROUP BY name),
+locs AS (SELECT DISTINCT name FROM service_catalog WHERE kind = 'location')
+SELECT r.request_id,
+  CASE WHEN r.category IS NULL THEN NULL ELSE c.name IS NOT NULL END AS category_known,
+  CASE WHEN r.category IS NULL OR r.subcategory IS NULL THEN NULL
+       ELSE c.name IS NOT NULL AND coalesce(list_contains(c.subs, r.subcategory), false) END AS subcategory_known,
+  CASE WHEN r.location IS NULL THEN NULL ELSE l.name IS NOT NULL END AS location_known
+FROM req r LEFT JOIN cats c ON c.name = r.category LEFT JOIN locs l ON l.name = r.location"""

@@ -20,6 +20,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
+from caseflow.operators.cases import case_table
+from caseflow.operators.cleaning import clean_event_log
+from caseflow.operators.features import feature_store, temporal_split
+from caseflow.operators.process import case_process_metrics, directly_follows
+from caseflow.operators.rules import breach_transactions, mine_breach_rules
+from caseflow.operators.traces import event_traces, ordered_steps, step_features
 from caseflow.session import work_root
 from caseflow.sources import (
     path_exists,
@@ -76,33 +82,36 @@ class CaseflowRun:
 
     # ---- cleaning and traces ------------------------------------------
     def cleaned_events(self) -> DataFrame:
-        from caseflow.operators.cleaning import clean_event_log
         return self.saved("cleaned_events", lambda: clean_event_log(self.raw_log(), self.cfg))
 
     def traces(self) -> DataFrame:
-        from caseflow.operators.traces import event_traces
         return self.saved("traces", lambda: event_traces(self.cleaned_events(), self.cfg))
 
     def step_features(self) -> DataFrame:
-        from caseflow.operators.traces import ordered_steps, step_features
         return self.saved("step_features",
                           lambda: step_features(ordered_steps(self.traces(), self.cfg), self.cfg))
 
     # ---- cases and process metrics ------------------------------------
     def cases(self) -> DataFrame:
-        from caseflow.operators.cases import case_table
         return self.saved("case_table", lambda: case_table(self.cleaned_events(), self.cfg))
 
     def metrics(self) -> DataFrame:
-        from caseflow.operators.process import case_process_metrics
         return self.saved("process_metrics",
                           lambda: case_process_metrics(self.step_features(), self.cfg))
 
     def transitions(self) -> DataFrame:
-        from caseflow.operators.process import directly_follows
         return self.saved("transitions", lambda: directly_follows(self.step_features(), self.cfg))
 
     def feature_store(self) -> DataFrame:
-        from caseflow.operators.features import feature_store
         return self.saved("feature_store",
                           lambda: feature_store(self.cases(), self.metrics(), self.cfg))
+
+    # ---- rules and split ----------------------------------------------
+    def transactions(self) -> DataFrame:
+        return self.saved("transactions", lambda: breach_transactions(self.feature_store(), self.cfg))
+
+    def rules(self) -> DataFrame:
+        return self.saved("rules", lambda: mine_breach_rules(self.transactions(), self.cfg))
+
+    def split(self) -> DataFrame:
+        return self.saved("split", lambda: temporal_split(self.feature_store(), self.cfg))

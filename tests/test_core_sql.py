@@ -25,6 +25,26 @@ CASES = [
     ("group_dwell_profile", Q.group_dwell_profile, R.GROUP_DWELL_PROFILE_SQL),
     ("top_transitions", Q.top_transitions, R.TOP_TRANSITIONS_SQL),
     ("worst_bottleneck", Q.worst_bottleneck, R.WORST_BOTTLENECK_SQL),
+    ("ping_pong_by_group", Q.ping_pong_by_group, R.PING_PONG_BY_GROUP_SQL),
+    ("resolution_time_by_priority", Q.resolution_time_by_priority, R.RESOLUTION_TIME_BY_PRIORITY_SQL),
+    ("monthly_case_volume", Q.monthly_case_volume, R.MONTHLY_CASE_VOLUME_SQL),
+    ("caller_workload", Q.caller_workload, R.CALLER_WORKLOAD_SQL),
+    ("breach_rate_by_open_hour", Q.breach_rate_by_open_hour, R.BREACH_RATE_BY_OPEN_HOUR_SQL),
+    ("breach_rate_by_category_priority", Q.breach_rate_by_category_priority, R.BREACH_RATE_BY_CATEGORY_PRIORITY_SQL),
+    ("open_backlog_daily", Q.open_backlog_daily, R.OPEN_BACKLOG_DAILY_SQL),
+    ("breach_transactions", Q.breach_transactions, R.BREACH_TRANSACTIONS_SQL),
+    ("breach_base_rate", Q.breach_base_rate, R.BREACH_BASE_RATE_SQL),
+    ("antecedent_breach_counts", Q.antecedent_breach_counts, R.ANTECEDENT_BREACH_COUNTS_SQL),
+    ("mine_breach_rules", Q.mine_breach_rules, R.MINE_BREACH_RULES_SQL),
+    ("list_rules", Q.list_rules, R.LIST_RULES_SQL),
+    ("rule_matches", Q.rule_matches, R.RULE_MATCHES_SQL),
+    ("temporal_split", Q.temporal_split, R.TEMPORAL_SPLIT_SQL),
+    ("split_summary", Q.split_summary, R.SPLIT_SUMMARY_SQL),
+    ("intake_category_codes", Q.intake_category_codes, R.INTAKE_CATEGORY_CODES_SQL),
+    ("intake_feature_matrix", Q.intake_feature_matrix, R.INTAKE_FEATURE_MATRIX_SQL),
+    ("routing_training_rows", Q.routing_training_rows, R.ROUTING_TRAINING_ROWS_SQL),
+    ("routing_label_codes", Q.routing_label_codes, R.ROUTING_LABEL_CODES_SQL),
+    ("intake_catalog_check", Q.intake_catalog_check, R.INTAKE_CATALOG_CHECK_SQL),
 ]
 
 # Traces order exact copies arbitrarily; compare them without the step column.
