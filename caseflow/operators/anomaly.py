@@ -16,9 +16,11 @@ batches.  No ticket is ever removed.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,7 +136,12 @@ def path_lengths(forest: pd.DataFrame, x: np.ndarray) -> np.ndarray:
 
 def isolation_scores(z: DataFrame, features: list[str], cfg: CaseflowConfig = DEFAULT_CONFIG,
                      key: str = "number") -> DataFrame:
-    """Anomaly score in (0, 1] per row; higher means easier to isolate."""
+    """Anomaly score in (0, 1] per row; higher means easier to isolate.
+
+    The fitting and scoring functions travel with the tasks by value, so
+    executors need only NumPy and pandas, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     pool_size = cfg.forest_trees * cfg.forest_sample
     pool = (z.select(key, *features, F.xxhash64(F.col(key), F.lit(cfg.seed)).alias("_h"))
             .orderBy("_h", key).limit(pool_size))

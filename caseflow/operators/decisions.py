@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
-from caseflow.functions import format_fixed
+from caseflow.functions import format_fixed, round_half_even
 from caseflow.operators.ranking import id_prefix, two_level_rank
 from caseflow.operators.rules import rule_matches
 
@@ -53,6 +53,9 @@ REASONS = {
     "card": ("Matches Historical Rule: IF {{{a}}} => SLA Breach",
              "High-risk pattern: {c} combined with {p} priority triggers historical delays.",
              "Standard low-complexity ticket characteristics."),
+    "brief": ("Matches Rule: IF {{{a}}} => SLA Breach ({x}% confidence, {l}x lift)",
+              "Historical risk pattern: {c} with {p} priority triggers delays.",
+              "Standard low-complexity ticket characteristics."),
 }
 
 
@@ -139,7 +142,8 @@ def explain(df: DataFrame, rules: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFI
     pct = format_fixed(F.col("_rule_c") * 100.0, 0)
     out = {}
     for style, (rule_t, high_t, std_t) in REASONS.items():
-        out[f"{style}_reason"] = (F.when(has_rule, _fill_text(rule_t, a=a, x=pct))
+        rule_text = _fill_text(rule_t, a=a, x=pct, l=format_fixed(F.col("_rule_l"), 2))
+        out[f"{style}_reason"] = (F.when(has_rule, rule_text)
                                   .when(high, _fill_text(high_t, c=c, p=p))
                                   .otherwise(F.lit(std_t)))
     out["rule_matched"] = has_rule
@@ -263,3 +267,35 @@ def kpi_summary(queue: DataFrame, rules: DataFrame, auc: DataFrame, routing: Dat
         routing.agg(F.max("accuracy")).scalar().alias("routing_accuracy"),
         bottleneck.agg(F.max("label")).scalar().alias("top_bottleneck"),
     )
+
+
+CARD_COLUMNS = ("request_id", "category", "subcategory", "breach_probability", "breach_probability_raw",
+                "risk_tier", "badge", "color", "recommended_group", "recommended_action",
+                "explainable_reason", "rule_matched", "rule_confidence", "rule_lift")
+BRIEF_COLUMNS = ("request_id", "breach_probability", "risk_tier", "brief_badge", "recommended_group",
+                 "recommended_action", "explainable_reason")
+
+
+def score_tickets(intake: DataFrame, breach_model, routing_model, rules: DataFrame,
+                  cfg: CaseflowConfig = DEFAULT_CONFIG, style: str = "card") -> DataFrame:
+    """Decision cards for new tickets: defaults, both models, tier, action and rule explanation.
+
+    The fitted pipelines are shipped to the executors with the tasks, so the
+    tickets are scored where they are read, without a shuffle; only the
+    de-duplication of retried requests and the rule lookup per distinct
+    category move data.  ``style="brief"`` returns the short summary.
+    """
+    from caseflow.operators.models import predict_breach, recommend_group
+
+    filled = intake_defaults(intake, cfg)
+    scored = recommend_group(routing_model, predict_breach(breach_model, filled))
+    cards = explain(risk_tier(scored, "predicted_breach_risk", cfg), rules, cfg)
+    action_style = "brief" if style == "brief" else "card"
+    out = cards.select(
+        "*",
+        F.col("predicted_breach_risk").alias("breach_probability_raw"),
+        round_half_even(F.col("predicted_breach_risk") * 100.0, 1).alias("breach_probability"),
+        action_text(F.col("risk_tier"), F.col("recommended_group"), action_style).alias("recommended_action"),
+        F.col(f"{action_style}_reason").alias("explainable_reason"),
+    )
+    return out.select(*(BRIEF_COLUMNS if style == "brief" else CARD_COLUMNS))

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import catalog, cleaning, features, process, profiles, rules
+from pyspark.sql import functions as F
+
+from caseflow.operators import anomaly, catalog, cleaning, decisions, evaluation, features, process, profiles, rules
+from caseflow.operators import segments
 from caseflow.operators.cases import label_distribution as _label_distribution
 from caseflow.operators.traces import TRACE_COLUMNS
 from caseflow.plans.run import CaseflowRun
@@ -262,3 +265,77 @@ def intake_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intake request fields checked against the maintained catalog."""
     run = _run(spark, data_dir)
     return catalog.intake_catalog_check(run.intake_requests(), run.service_catalog())
+
+
+# ---- models ---------------------------------------------------------------
+def train_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the breach model on training tickets; score the test tickets."""
+    return _run(spark, data_dir).breach_scores().select(
+        "number", "is_breached", "predicted_breach_risk", "predicted_breach_flag")
+
+
+def train_routing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the routing model; recommend a team for every test ticket."""
+    return _run(spark, data_dir).routing_scores().select("number", "final_resolving_group", "recommended_group")
+
+
+def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split sizes, breach-model quality and routing accuracy as metric rows, written as the report."""
+    run = _run(spark, data_dir)
+    run.models()
+    scored = run.breach_scores().join(run.routing_scores().select("number", "recommended_group"), "number")
+    teams = features.routing_teams(run.cases(), run.split(), run.cfg)
+    routed = scored.join(teams.select("final_resolving_group"), "final_resolving_group", "left_semi")
+    report = evaluation.evaluation_report(
+        run.split(),
+        evaluation.roc_auc(scored, "is_breached", "predicted_breach_risk"),
+        evaluation.classification_report(scored, "is_breached", "predicted_breach_flag"),
+        teams,
+        evaluation.routing_accuracy(routed, "recommended_group", "final_resolving_group"),
+    )
+    return run.rebuild("evaluation_report", report)
+
+
+def score_new_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decision cards for intake requests from the saved models and rules."""
+    run = _run(spark, data_dir)
+    breach, routing = run.models()
+    return decisions.score_tickets(run.intake_requests(), breach, routing, run.rules(), run.cfg)
+
+
+def intake_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake requests completed with the service defaults."""
+    run = _run(spark, data_dir)
+    return decisions.intake_defaults(run.intake_requests(), run.cfg)
+
+
+# ---- outliers and segments ------------------------------------------------
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of the five workload features."""
+    return anomaly.standardize_features(_run(spark, data_dir).feature_store())
+
+
+def isolation_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest outlier flags for every ticket; writes the outlier audit."""
+    run = _run(spark, data_dir)
+    store = run.feature_store()
+    z = anomaly.standardize_features(store)
+    zcols = [c for c in z.columns if c.startswith("z_")]
+    scores = run.rebuild("anomaly_scores", anomaly.isolation_scores(z, zcols, run.cfg))
+    flags = run.rebuild("outlier_flags", anomaly.flag_outliers(scores, "anomaly_score", run.cfg))
+    run.rebuild("outlier_audit", anomaly.outlier_audit(store, flags))
+    return flags.select("number", "anomaly_score", "is_pathological")
+
+
+def workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means workload segment of every ticket."""
+    run = _run(spark, data_dir)
+    return run.rebuild("workload_clusters", segments.workload_clusters(run.feature_store(), run.cfg))
+
+
+def model_dispatch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatcher queue of test tickets scored by the saved models, written as the queue table."""
+    run = _run(spark, data_dir)
+    run.models()
+    scored = run.breach_scores().join(run.routing_scores().select("number", "recommended_group"), "number")
+    return run.rebuild("dispatch_queue", decisions.dispatch_queue(scored, run.rules(), run.cfg))

@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.operators.cases import case_table
 from caseflow.operators.cleaning import clean_event_log
-from caseflow.operators.features import feature_store, temporal_split
+from caseflow.operators.features import feature_store, routing_training_rows, temporal_split, with_split
+from caseflow.operators.models import (
+    fit_breach_model,
+    fit_routing_model,
+    load_model,
+    predict_breach,
+    recommend_group,
+    save_model,
+)
 from caseflow.operators.process import case_process_metrics, directly_follows
 from caseflow.operators.rules import breach_transactions, mine_breach_rules
 from caseflow.operators.traces import event_traces, ordered_steps, step_features
@@ -37,6 +48,16 @@ from caseflow.sources import (
 )
 
 
+# One lock per artifact path: concurrent jobs of one application build each artifact once.
+_GUARD = threading.Lock()
+_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
+def _lock(path: str) -> threading.Lock:
+    with _GUARD:
+        return _LOCKS[path]
+
+
 def run_folder(spark: SparkSession, data_dir: str) -> str:
     """The artifact folder for this application's run over ``data_dir``."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
@@ -61,13 +82,15 @@ class CaseflowRun:
     def saved(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and write the artifact once per run, then read it back."""
         p = self.path(name)
-        if not path_exists(self.spark, f"{p}/_SUCCESS"):
-            write_table(build(), p)
+        with _lock(p):
+            if not path_exists(self.spark, f"{p}/_SUCCESS"):
+                write_table(build(), p)
         return self.spark.read.parquet(p)
 
     def rebuild(self, name: str, df: DataFrame) -> DataFrame:
         """Write the artifact, replacing any earlier one, and read it back."""
-        write_table(df, self.path(name))
+        with _lock(self.path(name)):
+            write_table(df, self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     # ---- inputs --------------------------------------------------------
@@ -114,4 +137,45 @@ class CaseflowRun:
         return self.saved("rules", lambda: mine_breach_rules(self.transactions(), self.cfg))
 
     def split(self) -> DataFrame:
-        return self.saved("split", lambda: temporal_split(self.feature_store(), self.cfg))
+        # The case table and the feature store hold the same tickets and opening
+        # times, so the split needs only the case table and models can start early.
+        return self.saved("split", lambda: temporal_split(self.cases(), self.cfg))
+
+    # ---- models --------------------------------------------------------
+    def model_inputs(self) -> DataFrame:
+        """Case rows with their split side: the models' inputs and labels."""
+        return with_split(self.cases(), self.split(), self.cfg)
+
+    def _model(self, name: str, fit) -> object:
+        p = self.path(name)
+        with _lock(p):
+            if not path_exists(self.spark, f"{p}/metadata/_SUCCESS"):
+                save_model(fit(), p)
+        return load_model(p)
+
+    def breach_model(self):
+        train = self.model_inputs().filter("split = 'train'")
+        return self._model("breach_model", lambda: fit_breach_model(train, self.cfg))
+
+    def routing_model(self):
+        rows = routing_training_rows(self.cases(), self.split(), self.cfg).filter("split = 'train'")
+        train = self.model_inputs().join(rows.select(self.cfg.case_col), self.cfg.case_col, "left_semi")
+        return self._model("routing_model", lambda: fit_routing_model(train, self.cfg))
+
+    def models(self) -> tuple:
+        """Both models; when neither is saved yet they are fitted concurrently."""
+        self.model_inputs()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            breach = pool.submit(self.breach_model)
+            routing = pool.submit(self.routing_model)
+            return breach.result(), routing.result()
+
+    def breach_scores(self) -> DataFrame:
+        """Test tickets with breach risk and flag from the saved breach model."""
+        test = self.model_inputs().filter("split = 'test'")
+        return self.saved("breach_scores", lambda: predict_breach(self.breach_model(), test))
+
+    def routing_scores(self) -> DataFrame:
+        """Test tickets with the team recommended by the saved routing model."""
+        test = self.model_inputs().filter("split = 'test'")
+        return self.saved("routing_scores", lambda: recommend_group(self.routing_model(), test))
