@@ -20,8 +20,8 @@ def parse_day_first(col: Column) -> Column:
     ``try_make_timestamp_ntz``, so the result does not depend on the session
     time zone or on ANSI mode.
     """
-    parts = [F.regexp_extract(col, DAY_FIRST_PATTERN, i).cast("int") for i in range(1, 6)]
-    day, month, year, hour, minute = parts
+    pieces = F.split(col, "[/ :]")
+    day, month, year, hour, minute = [pieces[i].cast("int") for i in range(5)]
     return F.when(
         col.rlike(DAY_FIRST_PATTERN),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),

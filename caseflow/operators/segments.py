@@ -1,7 +1,8 @@
 """Workload segments: k-means on standardized resolution hours, handoffs and waiting hours.
 
 Spark ML's k-means (k-means|| seeding, distributed Lloyd iterations) is fitted
-from several seeds on the cached z-scores and the lowest-cost model is kept.
+from several seeds at once, as concurrent jobs on the cached z-scores, and the
+lowest-cost model is kept.
 A few DataFrame Lloyd passes then make the assignment stable: every ticket
 sits in the cluster whose member mean is nearest.  Only the k centroids reach
 the driver.
@@ -9,6 +10,8 @@ the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -38,16 +41,19 @@ def workload_clusters(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG, ke
     z = standardize(store, CLUSTER_FEATURES, key).persist()
     zcols = [f"z_{c}" for c in CLUSTER_FEATURES]
     try:
-        vec = VectorAssembler(inputCols=zcols, outputCol="_x").transform(z).persist()
-        best = None
-        for i in range(cfg.cluster_restarts):
-            model = KMeans(k=cfg.clusters, seed=cfg.seed + i, maxIter=100, tol=1e-9,
+        vec = VectorAssembler(inputCols=zcols, outputCol="_x").transform(z).select("_x").persist()
+
+        def fit(i: int):
+            model = KMeans(k=cfg.clusters, seed=cfg.seed + i, maxIter=100, tol=1e-6,
                            featuresCol="_x", predictionCol="_c").fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-        vec.unpersist()
-        centers = best[1]
+            return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
+
+        try:
+            with ThreadPoolExecutor(max_workers=cfg.cluster_restarts) as pool:
+                fits = list(pool.map(fit, range(cfg.cluster_restarts)))
+        finally:
+            vec.unpersist()
+        centers = min(fits)[2]
         assigned = z.withColumn("_c", _nearest(zcols, centers))
         for _ in range(max_refine):
             means = {r["_c"]: [r[c] for c in zcols]
