@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.functions import format_fixed, round_half_even
@@ -154,6 +155,8 @@ def explain(df: DataFrame, rules: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFI
 
 QUEUE_COLUMNS = ("queue_rank", "Ticket_ID", "Category", "Priority", "Breach_Risk", "Risk_Tier",
                  "Recommended_Action", "Explainable_Reason")
+QUEUE_SCHEMA = T.StructType([T.StructField("queue_rank", T.LongType())]
+                            + [T.StructField(c, T.StringType()) for c in QUEUE_COLUMNS[1:]])
 
 
 def dispatch_queue(scored: DataFrame, rules: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _AUC_BUCKETS = 1 << 16
 
@@ -48,6 +49,7 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 REPORT_ROWS = (("Met SLA", 0), ("Breached SLA", 1))
+REPORT_SCHEMA = T.StructType([T.StructField("metric", T.StringType()), T.StructField("value", T.DoubleType())])
 
 
 def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:

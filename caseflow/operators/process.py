@@ -11,10 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.functions import format_fixed
 
+TRANSITION_SCHEMA = T.StructType([
+    T.StructField("incident_state", T.StringType()),
+    T.StructField("next_state", T.StringType()),
+    T.StructField("frequency", T.LongType()),
+    T.StructField("avg_duration_hrs", T.DoubleType()),
+    T.StructField("rank", T.IntegerType()),
+])
+
 METRIC_COLUMNS = (
     "number", "total_events", "unique_groups", "total_handoffs", "ping_pong_count",
     "total_wait_hours", "total_active_hours", "is_ping_pong",

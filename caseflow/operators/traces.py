@@ -11,7 +11,7 @@ So the order is computed in two levels:
    ticket (found from a small sample, so the check costs one cheap pass) is
    cut into time ranges of about ``max_rows_per_trace_slice`` rows.  The
    window runs per (ticket, slice), which spreads a hot ticket over many
-   tasks.
+   tasks; ordinary tickets keep one plain window and a single shuffle.
 2. Each slice of a hot ticket is summarised (row count, first row, last two
    teams).  A window over these few summary rows gives every slice the
    neighbours across its edges and its step offset.  The summary is bounded
@@ -66,34 +66,29 @@ def _hot_tickets(events: DataFrame, cfg: CaseflowConfig) -> DataFrame:
     return est.select(cfg.case_col, F.col("m0").alias("_m0"), width.alias("_width"))
 
 
-def ordered_steps(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Trace rows in update order with their neighbours.
-
-    Order within a ticket: event time ascending with null times last, then the
-    update counter.  Adds ``step`` (1-based), ``next_state``, ``next_group``,
-    ``next_time``, ``prev_group`` and ``prev2_group``.
-    """
+def _plain_steps(base: DataFrame, cfg: CaseflowConfig) -> DataFrame:
+    """Neighbours from one window per ticket (tickets below the slice size)."""
     case, ts, seq = cfg.case_col, cfg.event_time_col, cfg.order_col
     state, group = cfg.state_col, cfg.group_col
-
-    base = events.select(case, seq, ts, state, group, cfg.resolver_col)
-    hot = _hot_tickets(events, cfg)
-    minutes = _epoch_minutes(F.col(ts))
-    sliced = (
-        base.join(F.broadcast(hot), case, "left")
-        .withColumn(
-            "_slice",
-            F.when(F.col("_width").isNull(), F.lit(0))
-            .when(F.col(ts).isNull(), F.lit(_LAST_SLICE))
-            .otherwise(F.floor((minutes - F.col("_m0")) / F.col("_width")).cast("int")),
-        )
-        .withColumn("_sliced", F.col("_width").isNotNull())
-        .drop("_m0", "_width")
+    w = Window.partitionBy(case).orderBy(F.col(ts).asc_nulls_last(), F.col(seq).asc())
+    return base.select(
+        case, F.row_number().over(w).cast("long").alias("step"),
+        seq, ts, state, group, cfg.resolver_col,
+        F.lead(state).over(w).alias("next_state"),
+        F.lead(group).over(w).alias("next_group"),
+        F.lead(ts).over(w).alias("next_time"),
+        F.lag(group, 1).over(w).alias("prev_group"),
+        F.lag(group, 2).over(w).alias("prev2_group"),
     )
 
+
+def _sliced_steps(rows: DataFrame, cfg: CaseflowConfig) -> DataFrame:
+    """Neighbours for hot tickets: a window per (ticket, slice) plus slice-edge fix-ups."""
+    case, ts, seq = cfg.case_col, cfg.event_time_col, cfg.order_col
+    state, group = cfg.state_col, cfg.group_col
     w = Window.partitionBy(case, "_slice").orderBy(F.col(ts).asc_nulls_last(), F.col(seq).asc())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.select(
+    local = rows.select(
         "*",
         F.row_number().over(w).alias("_rn"),
         F.count(F.lit(1)).over(whole).alias("_cnt"),
@@ -104,18 +99,14 @@ def ordered_steps(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> Da
         F.lag(group, 2).over(w).alias("_prev2_group"),
     )
 
-    # Edges of the slices of hot tickets.
+    # One summary row per slice: size, first row, last two teams.
     rn, cnt = F.col("_rn"), F.col("_cnt")
-    summary = (
-        local.filter("_sliced")
-        .groupBy(case, "_slice")
-        .agg(
-            F.max("_cnt").alias("s_cnt"),
-            F.max(F.when(rn == 1, F.struct(F.col(state).alias("st"), F.col(group).alias("g"),
-                                           F.col(ts).alias("t")))).alias("s_first"),
-            F.max(F.when(rn == cnt, F.struct(F.col(group).alias("g")))).alias("s_last"),
-            F.max(F.when(rn == cnt - 1, F.struct(F.col(group).alias("g")))).alias("s_last2"),
-        )
+    summary = local.groupBy(case, "_slice").agg(
+        F.max("_cnt").alias("s_cnt"),
+        F.max(F.when(rn == 1, F.struct(F.col(state).alias("st"), F.col(group).alias("g"),
+                                       F.col(ts).alias("t")))).alias("s_first"),
+        F.max(F.when(rn == cnt, F.struct(F.col(group).alias("g")))).alias("s_last"),
+        F.max(F.when(rn == cnt - 1, F.struct(F.col(group).alias("g")))).alias("s_last2"),
     )
     sw = Window.partitionBy(case).orderBy("_slice")
     edges = summary.select(
@@ -128,6 +119,7 @@ def ordered_steps(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> Da
         .otherwise(F.lag("s_last", 2).over(sw)["g"]).alias("b_prev2_group"),
     )
 
+    # The edge table has one row per slice of a hot ticket, about hot rows / slice size.
     joined = local.join(F.broadcast(edges), [case, "_slice"], "left")
     inner = rn < cnt
     return joined.select(
@@ -144,6 +136,35 @@ def ordered_steps(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> Da
     )
 
 
+def ordered_steps(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trace rows in update order with their neighbours.
+
+    Order within a ticket: event time ascending with null times last, then the
+    update counter.  Adds ``step`` (1-based), ``next_state``, ``next_group``,
+    ``next_time``, ``prev_group`` and ``prev2_group``.
+
+    The list of hot tickets is computed first; it has at most
+    rows / ``max_rows_per_trace_slice`` entries.  Without hot tickets the plan
+    is a single window (one shuffle).  Otherwise ordinary tickets keep the
+    single window and only the hot tickets' rows take the sliced path.
+    """
+    case, ts = cfg.case_col, cfg.event_time_col
+    base = events.select(case, cfg.order_col, ts, cfg.state_col, cfg.group_col, cfg.resolver_col)
+    hot_rows = _hot_tickets(events, cfg).collect()
+    if not hot_rows:
+        return _plain_steps(base, cfg)
+    hot = F.broadcast(events.sparkSession.createDataFrame(hot_rows, f"{case} string, _m0 double, _width double"))
+    tagged = base.join(hot, case, "left")
+    bulk = tagged.filter(F.col("_width").isNull()).drop("_m0", "_width")
+    minutes = _epoch_minutes(F.col(ts))
+    hot_part = tagged.filter(F.col("_width").isNotNull()).withColumn(
+        "_slice",
+        F.when(F.col(ts).isNull(), F.lit(_LAST_SLICE))
+        .otherwise(F.floor((minutes - F.col("_m0")) / F.col("_width")).cast("int")),
+    ).drop("_m0", "_width")
+    return _plain_steps(bulk, cfg).unionByName(_sliced_steps(hot_part, cfg))
+
+
 def event_traces(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
     """The saved trace table: one row per cleaned event with its 1-based ``step``."""
     return ordered_steps(events, cfg).select(*TRACE_COLUMNS)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from caseflow.operators import anomaly, catalog, cleaning, decisions, evaluation, features, process, profiles, rules
 from caseflow.operators import segments
 from caseflow.operators.cases import label_distribution as _label_distribution
+from caseflow.operators.rules import RULE_SCHEMA
 from caseflow.operators.traces import TRACE_COLUMNS
 from caseflow.plans.run import CaseflowRun
+from caseflow.sources import read_table
 
 
 def _run(spark: SparkSession, data_dir: str) -> CaseflowRun:
@@ -339,3 +341,19 @@ def model_dispatch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     run.models()
     scored = run.breach_scores().join(run.routing_scores().select("number", "recommended_group"), "number")
     return run.rebuild("dispatch_queue", decisions.dispatch_queue(scored, run.rules(), run.cfg))
+
+
+def model_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard headline figures from the saved model queue, rules, evaluation report and transitions.
+
+    A saved table that is missing reads as empty, so the figures are zeros
+    and nulls rather than invented numbers.
+    """
+    run = _run(spark, data_dir)
+    queue = read_table(spark, run.path("dispatch_queue"), decisions.QUEUE_SCHEMA)
+    saved_rules = read_table(spark, run.path("rules"), RULE_SCHEMA)
+    report = read_table(spark, run.path("evaluation_report"), evaluation.REPORT_SCHEMA)
+    transitions = read_table(spark, run.path("transitions"), process.TRANSITION_SCHEMA)
+    auc = report.filter(F.col("metric") == "roc_auc").select(F.col("value").alias("auc"))
+    routing = report.filter(F.col("metric") == "routing_accuracy").select(F.col("value").alias("accuracy"))
+    return decisions.kpi_summary(queue, saved_rules, auc, routing, process.worst_bottleneck(transitions))
