@@ -110,18 +110,18 @@ def fit_forest(pool: pd.DataFrame, features: list[str], trees: int, sample: int,
     return pd.DataFrame(rows, columns=FOREST_SCHEMA.names)
 
 
-def path_lengths(forest: pd.DataFrame, x: np.ndarray) -> np.ndarray:
-    """Mean path length of each point over the trees of a fitted node table."""
+def forest_arrays(forest: pd.DataFrame) -> list[tuple[np.ndarray, ...]]:
+    """Per-tree node arrays (feature, threshold, left, right, size, depth), indexed by node id."""
+    out = []
+    for _, nodes in forest.sort_values(["tree", "node"]).groupby("tree", sort=True):
+        out.append(tuple(nodes[c].to_numpy() for c in ("feature", "threshold", "left", "right", "size", "depth")))
+    return out
+
+
+def path_lengths(trees: list[tuple[np.ndarray, ...]], x: np.ndarray) -> np.ndarray:
+    """Mean path length of each point over the fitted trees, vectorised over the points."""
     total = np.zeros(len(x))
-    trees = forest["tree"].unique()
-    for t in trees:
-        nodes = forest[forest["tree"] == t].sort_values("node")
-        feat = nodes["feature"].to_numpy()
-        thr = nodes["threshold"].to_numpy()
-        left = nodes["left"].to_numpy()
-        right = nodes["right"].to_numpy()
-        size = nodes["size"].to_numpy()
-        depth = nodes["depth"].to_numpy()
+    for feat, thr, left, right, size, depth in trees:
         at = np.zeros(len(x), dtype=int)
         active = feat[at] >= 0
         while active.any():
@@ -159,7 +159,7 @@ def isolation_scores(z: DataFrame, features: list[str], cfg: CaseflowConfig = DE
     forest_b = z.sparkSession.sparkContext.broadcast(forest_pdf)
 
     def score(batches):
-        forest = forest_b.value
+        forest = forest_arrays(forest_b.value)
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
             paths = path_lengths(forest, x) if len(x) else np.zeros(0)

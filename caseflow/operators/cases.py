@@ -38,17 +38,26 @@ def last_value(col: str, cfg: CaseflowConfig = DEFAULT_CONFIG) -> Column:
     return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), _order_key(cfg)))
 
 
-def case_table(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
+def case_table(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
+               strict_intake: bool = False) -> DataFrame:
     """One row per ticket: intake attributes, calendar features, label, resolution hours, final team.
 
     ``events`` are cleaned events.  Text attributes default to ``Unknown``;
     presence flags come from the ticket's first event; a ticket whose last
     known label is not ``true`` (or that has none) counts as breached.
+
+    By default an intake attribute is its first *known* value, so a category
+    entered on a later update fills the intake row.  ``strict_intake=True``
+    takes the attributes from the first event only, which keeps later
+    knowledge out of intake-time features.
     """
     key = _order_key(cfg)
     text_cols = cfg.category_cols + (cfg.caller_col,)
     aggs = [first_value(cfg.opened_col, cfg).alias("_opened")]
-    aggs += [first_value(c, cfg).alias(f"_first_{c}") for c in text_cols]
+    if strict_intake:
+        aggs += [F.min_by(F.col(c), key).alias(f"_first_{c}") for c in text_cols]
+    else:
+        aggs += [first_value(c, cfg).alias(f"_first_{c}") for c in text_cols]
     aggs += [F.min_by(F.col(c), key).alias(f"_first_{c}") for c in cfg.flag_cols]
     aggs += [
         last_value(cfg.label_col, cfg).alias("_label"),

@@ -209,3 +209,22 @@ def trace_step_features(traces: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG)
         "next_state", "next_group", "step_duration_hrs", "is_handoff",
         "is_ping_pong_step", "waiting_dwell_hrs", "active_dwell_hrs",
     )
+
+
+def collapsed_ping_pong(traces: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ping-pong returns counted on each ticket's sequence of teams with nulls and repeats removed.
+
+    The default count compares adjacent *events*, so A, B, B, A is not a
+    return and A, null, A is.  Here the team sequence is first reduced to
+    its known teams with consecutive repeats collapsed (A, B, B, A becomes
+    A, B, A), and a return is a team equal to the one two places back.  Both
+    passes reuse the skew-safe ordering.  One row per ticket with a known team.
+    """
+    case, group = cfg.case_col, cfg.group_col
+    known = ordered_steps(traces.filter(F.col(group).isNotNull()), cfg)
+    runs = known.filter(~F.col(group).eqNullSafe(F.col("prev_group"))).select(
+        case, cfg.order_col, cfg.event_time_col, cfg.state_col, group, cfg.resolver_col)
+    again = ordered_steps(runs, cfg)
+    return again.groupBy(case).agg(
+        F.sum(F.col(group).eqNullSafe(F.col("prev2_group")).cast("int")).cast("long").alias("ping_pong_count")
+    ).withColumn("is_ping_pong", (F.col("ping_pong_count") > 0).cast("int"))

@@ -8,8 +8,6 @@ folder so that ``DataFrame.checkpoint()`` works too.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,20 +33,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "casef
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for saved tables, models and stream checkpoints."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="caseflow-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def artifact_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder for one saved artifact of the tables under ``data_dir``.
-
-    Runs over different inputs get different folders, so artifacts never mix.
-    """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/caseflow-artifacts/{tag}/{name}"

@@ -40,3 +40,22 @@ def test_sliced_metrics_match_reference(spark, odd):
     metrics = case_process_metrics(_features(spark, odd, cfg), cfg)
     cols, rows = duck(odd, R.CASE_PROCESS_METRICS_SQL)
     assert_same(metrics, cols, rows)
+
+
+def test_collapsed_ping_pong(spark):
+    from caseflow.operators.traces import collapsed_ping_pong
+
+    # Made-up traces for the test: A,B,B,A returns once; A,null,A and A,A,B never return.
+    rows = [
+        ("T1", 1, "2016-03-01 09:00:00", "A"), ("T1", 2, "2016-03-01 10:00:00", "B"),
+        ("T1", 3, "2016-03-01 11:00:00", "B"), ("T1", 4, "2016-03-01 12:00:00", "A"),
+        ("T2", 1, "2016-03-01 09:00:00", "A"), ("T2", 2, "2016-03-01 10:00:00", None),
+        ("T2", 3, "2016-03-01 11:00:00", "A"),
+        ("T3", 1, "2016-03-01 09:00:00", "A"), ("T3", 2, "2016-03-01 10:00:00", "A"),
+        ("T3", 3, "2016-03-01 11:00:00", "B"),
+    ]
+    df = spark.createDataFrame(rows, "number string, sys_mod_count long, t string, assignment_group string")
+    df = df.selectExpr("number", "sys_mod_count", "CAST(t AS TIMESTAMP_NTZ) AS sys_updated_at",
+                       "'Active' AS incident_state", "assignment_group", "NULL AS assigned_to")
+    got = {r["number"]: r["ping_pong_count"] for r in collapsed_ping_pong(df).collect()}
+    assert got == {"T1": 1, "T2": 0, "T3": 0}
