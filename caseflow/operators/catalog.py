@@ -87,3 +87,24 @@ def intake_catalog_check(intake: DataFrame, catalog: DataFrame) -> DataFrame:
         .alias("subcategory_known"),
         F.when(F.col("location").isNotNull(), F.col("_loc").isNotNull()).alias("location_known"),
     )
+
+
+def catalog_document(catalog: DataFrame) -> DataFrame:
+    """The display catalog as one record: ordered categories, category to subcategories, ordered locations.
+
+    Input is :func:`build_catalog` output.  The record is bounded by the
+    category and location vocabularies; write it with
+    ``write_table(df, path, fmt="json")``.
+    """
+    is_cat = F.col("kind") == "category"
+    is_loc = F.col("kind") == "location"
+
+    def ordered(cond):
+        entries = F.array_sort(F.collect_list(F.when(cond, F.struct("position", "name"))))
+        return F.transform(entries, lambda s: s["name"])
+
+    return catalog.agg(
+        ordered(is_cat).alias("categories"),
+        F.map_from_entries(F.collect_list(F.when(is_cat, F.struct("name", "subcategories")))).alias("cat_subcat_map"),
+        ordered(is_loc).alias("locations"),
+    )

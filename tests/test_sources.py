@@ -44,3 +44,21 @@ def test_round_trip_and_missing(spark):
     assert empty.count() == 0 and empty.schema == df.schema
     write_table(df.filter(F.lit(False)), os.path.join(folder, "empty"))
     assert read_table(spark, os.path.join(folder, "empty"), df.schema).columns == ["k", "v"]
+
+
+def test_catalog_document_json(spark):
+    from caseflow.operators.catalog import build_catalog, catalog_document
+
+    # Made-up case rows for the test.
+    cases = spark.createDataFrame(
+        [("Category 10", "Sub 2", "Location 1"), ("Category 2", "Sub 10", "Location 1"),
+         ("Category 2", "Sub 9", "Unknown"), ("Unknown", "Sub 1", "Location 0")],
+        "category string, subcategory string, location string")
+    doc = catalog_document(build_catalog(cases))
+    folder = tempfile.mkdtemp(prefix="caseflow-json-")
+    write_table(doc, os.path.join(folder, "catalog"), fmt="json")
+    back = spark.read.json(os.path.join(folder, "catalog")).first()
+    assert back["categories"] == ["Category 2", "Category 10"]
+    assert back["locations"] == ["Location 0", "Location 1"]
+    assert back["cat_subcat_map"]["Category 2"] == ["Sub 9", "Sub 10"]
+    assert back["cat_subcat_map"]["Category 10"] == ["Sub 2"]
