@@ -38,10 +38,24 @@ def two_level_rank(df: DataFrame, name: str, buckets: list[tuple[Column, bool]],
 
 
 def id_prefix(col: Column, length: int = 8) -> Column:
-    """Order-preserving bucket of a text id: its first ``length`` characters ('' for null)."""
+    """Order-preserving bucket of a text id: its first ``length`` characters ('' for null).
+
+    Cutting every id at the same length keeps the order: if a < b then
+    prefix(a) <= prefix(b).
+    """
     return F.coalesce(F.substring(col, 1, length), F.lit(""))
 
 
+def prefix_length(df: DataFrame, col: str, tail: int = 3) -> int:
+    """A prefix length that leaves about ``10 ** tail`` ids per bucket for fixed-width numeric ids.
+
+    It is the longest id length minus ``tail`` characters (at least 1), read
+    from one aggregate.
+    """
+    longest = df.agg(F.max(F.length(F.col(col)))).first()[0]
+    return max(1, int(longest or 0) - tail)
+
+
 def _kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 1 << 16,
                   max_collect: int = 100_000) -> float:
     """The value at 0-based rank ``k`` of a numeric column (nulls ignored), exactly.

@@ -1,8 +1,8 @@
 """Workload segments: k-means on standardized resolution hours, handoffs and waiting hours.
 
 Spark ML's k-means (k-means|| seeding, distributed Lloyd iterations) is fitted
-from several seeds at once, as concurrent jobs on the cached z-scores, and the
-lowest-cost model is kept.
+from several seeds (two at a time, as concurrent jobs on the cached z-scores)
+and the lowest-cost model is kept.
 A few DataFrame Lloyd passes then make the assignment stable: every ticket
 sits in the cluster whose member mean is nearest.  Only the k centroids reach
 the driver.
@@ -44,12 +44,11 @@ def workload_clusters(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG, ke
         vec = VectorAssembler(inputCols=zcols, outputCol="_x").transform(z).select("_x").persist()
 
         def fit(i: int):
-            model = KMeans(k=cfg.clusters, seed=cfg.seed + i, maxIter=100, tol=1e-6,
-                           featuresCol="_x", predictionCol="_c").fit(vec)
+            model = KMeans(k=cfg.clusters, seed=cfg.seed + i, featuresCol="_x", predictionCol="_c").fit(vec)
             return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
 
         try:
-            with ThreadPoolExecutor(max_workers=cfg.cluster_restarts) as pool:
+            with ThreadPoolExecutor(max_workers=2) as pool:
                 fits = list(pool.map(fit, range(cfg.cluster_restarts)))
         finally:
             vec.unpersist()
