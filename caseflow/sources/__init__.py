@@ -8,6 +8,8 @@ from caseflow.sources.tables import (
     read_intake_requests,
     read_service_catalog,
     read_table,
+    read_traces,
+    TRACE_SCHEMA,
     write_table,
     table_path,
     path_exists,
@@ -21,6 +23,8 @@ __all__ = [
     "read_intake_requests",
     "read_service_catalog",
     "read_table",
+    "read_traces",
+    "TRACE_SCHEMA",
     "write_table",
     "table_path",
     "path_exists",

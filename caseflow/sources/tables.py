@@ -47,6 +47,17 @@ CATALOG_SCHEMA = T.StructType([
 ])
 
 
+TRACE_SCHEMA = T.StructType([
+    T.StructField("number", T.StringType()),
+    T.StructField("step", T.LongType()),
+    T.StructField("sys_mod_count", T.LongType()),
+    T.StructField("sys_updated_at", T.TimestampNTZType()),
+    T.StructField("incident_state", T.StringType()),
+    T.StructField("assignment_group", T.StringType()),
+    T.StructField("assigned_to", T.StringType()),
+])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named table in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -77,6 +88,14 @@ def read_service_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -
     return _read(spark, path, CATALOG_SCHEMA, fmt)
 
 
+def read_traces(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Saved traces with their declared types, so process mining can restart from them alone."""
+    if fmt == "csv":
+        return (spark.read.schema(TRACE_SCHEMA).option("header", True)
+                .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))
+    return spark.read.schema(TRACE_SCHEMA).format(fmt).load(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a table, replacing any earlier one; an empty result keeps its schema."""
     writer = df.write.mode("overwrite")

@@ -62,3 +62,22 @@ def test_catalog_document_json(spark):
     assert back["locations"] == ["Location 0", "Location 1"]
     assert back["cat_subcat_map"]["Category 2"] == ["Sub 9", "Sub 10"]
     assert back["cat_subcat_map"]["Category 10"] == ["Sub 2"]
+
+
+def test_traces_round_trip_and_restart(spark, sf001):
+    from caseflow.operators.process import case_process_metrics
+    from caseflow.operators.traces import event_traces, ordered_steps, step_features
+    from caseflow.sources import TRACE_SCHEMA, read_traces, table_path
+
+    events = clean_event_log(read_incident_log(spark, table_path(sf001, "incident_log")))
+    traces = event_traces(events)
+    folder = tempfile.mkdtemp(prefix="caseflow-traces-")
+    for fmt in ("parquet", "csv"):
+        path = os.path.join(folder, fmt)
+        write_table(traces, path, fmt=fmt)
+        back = read_traces(spark, path, fmt=fmt)
+        assert back.schema == TRACE_SCHEMA
+        assert sorted(back.collect()) == sorted(traces.collect())
+    restarted = case_process_metrics(step_features(ordered_steps(read_traces(spark, os.path.join(folder, "parquet")))))
+    direct = case_process_metrics(step_features(ordered_steps(events)))
+    assert sorted(restarted.collect()) == sorted(direct.collect())
