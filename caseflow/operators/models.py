@@ -52,17 +52,6 @@ def _encoders(train: DataFrame) -> tuple[list, int]:
 
 
 ROWS_PER_PARTITION = 200_000
-# Above this many training rows, a seeded tenth of them is held out and
-# boosting stops once the held-out loss no longer improves.
-EARLY_STOP_ROWS = 10_000
-VALID_COL = "_valid"
-
-
-def _hold_out(train: DataFrame, cfg: CaseflowConfig) -> tuple[DataFrame, dict]:
-    if train.count() <= EARLY_STOP_ROWS:
-        return train, {}
-    flag = (F.abs(F.xxhash64(F.col(cfg.case_col), F.lit(cfg.seed))) % 10) == 0
-    return train.withColumn(VALID_COL, flag), {"validationIndicatorCol": VALID_COL, "validationTol": 0.0}
 
 
 def _sized(train: DataFrame) -> DataFrame:
@@ -82,13 +71,12 @@ def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) ->
     train = _sized(train.withColumn("_label", F.col("is_breached").cast("double")))
     try:
         stages, arity = _encoders(train)
-        fit_rows, stop = _hold_out(train, cfg)
-        encoded = PipelineModel(stages=stages).transform(fit_rows)
+        encoded = PipelineModel(stages=stages).transform(train)
         gbt = GBTClassifier(
             featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_breach_pred",
             maxIter=cfg.breach_rounds, stepSize=cfg.breach_step_size,
             minInstancesPerNode=cfg.breach_min_rows_per_leaf, maxDepth=cfg.tree_depth,
-            maxBins=max(32, arity), seed=cfg.seed, **stop,
+            maxBins=max(32, arity), seed=cfg.seed,
         ).setProbabilityCol("_breach_prob").setRawPredictionCol("_breach_raw")
         return PipelineModel(stages=stages + [gbt.fit(encoded)])
     finally:
@@ -139,11 +127,9 @@ def fit_routing_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
         stages, arity = _encoders(train)
         labels = StringIndexer(inputCol="final_resolving_group", outputCol="_route_label",
                                stringOrderType="alphabetAsc").fit(train)
-        fit_rows, stop = _hold_out(train, cfg)
-        encoded = labels.transform(PipelineModel(stages=stages).transform(fit_rows))
+        encoded = labels.transform(PipelineModel(stages=stages).transform(train))
         classes = list(range(len(labels.labels)))
-        keep = [FEATURES_COL] + ([VALID_COL] if stop else [])
-        encoded = encoded.select(*keep, *[(F.col("_route_label") == k).cast("double").alias(f"_is{k}")
+        encoded = encoded.select(FEATURES_COL, *[(F.col("_route_label") == k).cast("double").alias(f"_is{k}")
                                           for k in classes]).persist()
 
         def fit_one(k: int):
@@ -151,7 +137,7 @@ def fit_routing_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
                 featuresCol=FEATURES_COL, labelCol=f"_is{k}", predictionCol=f"_route_pred{k}",
                 maxIter=cfg.routing_rounds, stepSize=cfg.routing_step_size,
                 minInstancesPerNode=cfg.routing_min_rows_per_leaf, maxDepth=cfg.tree_depth,
-                maxBins=max(32, arity), seed=cfg.seed, **stop,
+                maxBins=max(32, arity), seed=cfg.seed,
             ).setRawPredictionCol(f"_route_raw{k}").setProbabilityCol(f"_route_prob{k}")
             return gbt.fit(encoded)
 
