@@ -1,9 +1,10 @@
 """The end-to-end batch job: raw audit log to every saved artifact.
 
-Phases run as concurrent Spark jobs where the data allows it.  The models
-need only the case table and the time split, so they are fitted in a
-background thread while the process-mining branch (traces, metrics,
-transitions, feature store, rules, outliers, segments) runs.  The queue and
+Phases run as concurrent Spark jobs where the data allows it.  After
+cleaning, two branches start together: the model branch (case table, time
+split, both models, test scores) and the process-mining branch (traces,
+metrics, transitions, feature store, rules, outliers, segments).  Artifacts
+both branches need are built once, under a per-artifact lock.  The queue and
 the scoring of new tickets wait for both branches.
 """
 
@@ -32,9 +33,9 @@ def run_batch_job(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFA
         return out
 
     timed("clean", run.cleaned_events)
-    timed("cases_and_split", lambda: (run.cases(), run.split(), run.model_inputs()))
 
     def model_branch():
+        timed("cases_and_split", lambda: (run.cases(), run.split(), run.model_inputs()))
         timed("models", run.models)
         timed("model_scores", lambda: (run.breach_scores(), run.routing_scores()))
 
