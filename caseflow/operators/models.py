@@ -78,7 +78,9 @@ def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) ->
             minInstancesPerNode=cfg.breach_min_rows_per_leaf, maxDepth=cfg.tree_depth,
             maxBins=max(32, arity), seed=cfg.seed,
         ).setProbabilityCol("_breach_prob").setRawPredictionCol("_breach_raw")
-        return PipelineModel(stages=stages + [gbt.fit(encoded)])
+        # Scoring needs only the probability; empty names skip the other outputs.
+        model = gbt.fit(encoded).setRawPredictionCol("").setPredictionCol("")
+        return PipelineModel(stages=stages + [model])
     finally:
         train.unpersist()
 
@@ -139,7 +141,8 @@ def fit_routing_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
                 minInstancesPerNode=cfg.routing_min_rows_per_leaf, maxDepth=cfg.tree_depth,
                 maxBins=max(32, arity), seed=cfg.seed,
             ).setRawPredictionCol(f"_route_raw{k}").setProbabilityCol(f"_route_prob{k}")
-            return gbt.fit(encoded)
+            # The argmax reads only the margins; empty names skip the other outputs.
+            return gbt.fit(encoded).setProbabilityCol("").setPredictionCol("")
 
         try:
             with ThreadPoolExecutor(max_workers=parallelism or max(1, len(classes))) as pool:

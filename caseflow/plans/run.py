@@ -53,6 +53,11 @@ _GUARD = threading.Lock()
 _LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
+# Saved models, loaded once per application: loading a pipeline of boosted trees
+# reads many small files, which costs more than scoring a batch with it.
+_LOADED: dict[str, object] = {}
+
+
 def _lock(path: str) -> threading.Lock:
     with _GUARD:
         return _LOCKS[path]
@@ -149,9 +154,11 @@ class CaseflowRun:
     def _model(self, name: str, fit) -> object:
         p = self.path(name)
         with _lock(p):
-            if not path_exists(self.spark, f"{p}/metadata/_SUCCESS"):
-                save_model(fit(), p)
-        return load_model(p)
+            if p not in _LOADED:
+                if not path_exists(self.spark, f"{p}/metadata/_SUCCESS"):
+                    save_model(fit(), p)
+                _LOADED[p] = load_model(p)
+        return _LOADED[p]
 
     def breach_model(self):
         train = self.model_inputs().filter("split = 'train'")
