@@ -32,11 +32,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "casef
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for saved tables, models and stream checkpoints."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for saved tables, models and stream checkpoints.
+
+    A local session without the setting gets a new temporary folder.  On a
+    cluster every machine must see the folder, so there the setting is required.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="caseflow-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -7,7 +7,6 @@ The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -25,8 +24,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="caseflow-tests-"))
     yield session
     session.stop()
 
