@@ -89,6 +89,56 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("both") * 100 >= (F.size("sa") + F.size("sb") - F.col("both")) * percent).select("a", "b"))
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(48)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(2**16, np.int64)
+    for batch in batches:
+        total += np.bincount(_slots(batch.column(0).flatten().to_numpy()), minlength=len(total))
+    yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["slot", "n"])
+
+
+def _unconnected_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``sets`` (set_key, shingles, part) in different parts that may reach the similarity.
+
+    Exact, and short of comparing all pairs: put the shingles of all sets in one
+    order, rare ones first.  If two sets are alike, the first shingle that they
+    share stands so early in both that enough others can follow.  A copy with
+    many edits has too many shingles of its own before it.  Shingles are ordered
+    by the counts of 65,536 slots, which any amount of data fits.
+    """
+    counts = np.zeros(2**16, np.int64)
+    for row in sets.select("shingles").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        counts[row.slot] = row.n
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            keys, parts, shingles, at, sizes = [], [], [], [], []
+            for i, values in enumerate(batch.column(1)):
+                values = values.values.to_numpy()
+                most = len(values) * (100 - percent) // 100 + 1
+                order = np.lexsort((values, counts[_slots(values)]))[:most]
+                keys += [i] * len(order)
+                shingles.append(values[order])
+                at.append(np.arange(len(order)))
+                sizes.append(np.full(len(order), len(values)))
+            rows = pa.array(keys, pa.int64())
+            columns = [np.concatenate(c).astype(np.int64) if c else np.empty(0, np.int64) for c in (shingles, at, sizes)]
+            yield pa.record_batch([batch.column(0).take(rows), batch.column(2).take(rows), *map(pa.array, columns)],
+                                  ["set_key", "part", "shingle", "at", "n"])
+
+    larger = sets.select("set_key", "shingles", "part").mapInArrow(
+        first_shingles, "set_key binary, part long, shingle long, at long, n long")
+    smaller = (larger.where(F.col("at") * (100 + percent) <= F.col("n") * (100 - percent))
+               .select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("set_key", "part", "at", "n"))))
+    follow = F.least(F.col("n") - F.col("at"), F.col("n_2") - F.col("at_2"))
+    return (larger.join(smaller, "shingle").where("part <> part_2 and (n > n_2 or n = n_2 and set_key < set_key_2)")
+            .where(follow * (100 + percent) >= (F.col("n") + F.col("n_2")) * percent)
+            .select(F.col("set_key").alias("a"), F.col("set_key_2").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document with the group of near copies that it belongs to.
 
@@ -96,8 +146,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Jaccard similarity of at least ``percent`` / 100; a text of fewer words is
     one shingle.  Documents with equal sets are handled as one.  The others meet
     in the buckets of their MinHash bands, and each candidate pair is checked on
-    the full sets.  In a bucket, all members are first compared with its oldest
-    one; then only members that aren't connected yet are compared with each other.
+    the full sets.  In a bucket, all members are first compared with the one of
+    the smallest doc_id.  Where that leaves members unconnected, all pairs that
+    can still be alike are found by their rarest shingles, so that no link is lost.
 
     Null, empty and blank texts have no shingles and no links.  Rows that repeat
     a doc_id are described one by one.  Rows with a null doc_id are kept and
@@ -109,33 +160,28 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     known = rows.where("doc_id is not null and set_key is not null")
     classes = checkpointed(known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
                                                         F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")))
-    member = F.struct("first_id", "set_key", "n")
-    spread = classes.select(F.explode("bands").alias("bucket"), member.alias("m"))
-    pivots = checkpointed(spread.groupBy("bucket").agg(F.min("m").alias("pivot"), F.count("*").alias("members"))
+    spread = classes.select(F.explode("bands").alias("bucket"), "first_id", "set_key", "n")
+    pivots = checkpointed(spread.groupBy("bucket").agg(F.min("first_id").alias("pivot_id"), F.count("*").alias("members"))
                           .where("members > 1"))
-    meeting = checkpointed(join_groups(spread, pivots, ["bucket"], "members").where("pivot is not null"))
-    involved = meeting.select("m.first_id").distinct()
-    sets = checkpointed(split_by_ids(texts, involved, "doc_id")[0].select("text")
+    meeting = checkpointed(join_groups(split_by_ids(spread, pivots.select("bucket"), "bucket")[0], pivots, ["bucket"], "members"))
+    sets = checkpointed(split_by_ids(texts, meeting.select("first_id").distinct(), "doc_id")[0].select("text")
                         .mapInArrow(_sets, "set_key binary, shingles array<long>").dropDuplicates(["set_key"]))
 
-    stars = (meeting.where(_alike(F.col("m.n"), F.col("pivot.n"), percent))
-             .select(F.col("pivot.set_key").alias("a"), F.col("m.set_key").alias("b")).where("a <> b").distinct())
+    heads = meeting.where("first_id = pivot_id").groupBy("bucket", "members").agg(F.min("set_key").alias("a"), F.min_by("n", "set_key").alias("size"))
+    stars = (join_groups(meeting.drop("members"), checkpointed(heads), ["bucket"], "members").where(_alike(F.col("n"), F.col("size"), percent))
+             .select("a", F.col("set_key").alias("b")).where("a <> b").distinct())
     links = checkpointed(_confirmed(stars, sets, percent))
-    groups = checkpointed(connected_components(links))
-
-    label = F.coalesce("component", F.col("m.set_key"))
-    open_members = (meeting.join(groups, F.col("m.set_key") == F.col("node"), "left")
-                    .select("bucket", "m", label.alias("group"), (F.col("m.set_key") == F.col("pivot.set_key")).alias("tried")))
-    x = checkpointed(open_members.where("not tried"))
-    mixed = x.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("bucket")
-    x = x.join(mixed, "bucket", "left_semi")
-    y = x.select("bucket", F.col("m").alias("other"), F.col("group").alias("other_group"))
-    rest = (x.join(y, "bucket").where("m.set_key < other.set_key and group <> other_group")
-            .where(_alike(F.col("m.n"), F.col("other.n"), percent))
-            .select(F.col("m.set_key").alias("a"), F.col("other.set_key").alias("b")).distinct())
-    more = checkpointed(_confirmed(rest, sets, percent))
-    if not more.isEmpty():
-        groups = checkpointed(connected_components(links.unionByName(more)))
+    # The smallest head that a set is linked to, and that head's own: most sets of a group agree on it.
+    first = checkpointed(links.groupBy("b").agg(F.min("a").alias("head")))
+    second = first.select(F.col("b").alias("head"), F.col("head").alias("top"))
+    tops = first.join(second, "head", "left").select(F.col("b").alias("set_key"), F.coalesce("top", "head").alias("top"))
+    placed = checkpointed(meeting.join(tops, "set_key", "left")
+                          .select("bucket", "set_key", F.xxhash64(F.coalesce("top", "set_key")).alias("part")))
+    mixed = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("members"))
+             .where("low <> high and members > 2"))
+    apart = placed.join(mixed, "bucket", "left_semi").select("set_key", "part").distinct()
+    rest = _unconnected_pairs(checkpointed(sets.join(apart, "set_key")), percent)
+    groups = connected_components(links.unionByName(_confirmed(rest, sets, percent)))
 
     named = classes.select("set_key", "first_id", "copies").join(groups, F.col("set_key") == F.col("node"), "left")
     named = named.withColumn("component", F.coalesce("component", "set_key"))
