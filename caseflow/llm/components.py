@@ -25,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        larger = checkpointed(join_groups(both, _nearest(both), ["u"], "degree").where("v > u")
+        larger = checkpointed(join_groups(both, _nearest(both), ["u"]).where("v > u")
                               .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
         low = _nearest(larger)
-        edges = checkpointed(join_groups(larger, low, ["u"], "degree").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = checkpointed(join_groups(larger, low, ["u"]).where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                              .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:

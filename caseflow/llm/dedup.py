@@ -35,7 +35,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     best = F.struct((-F.col("n_chars")).alias("n"), F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"))
     groups = checkpointed(flagged.where("maybe").groupBy("sha").agg(F.min(best).alias("best"), F.count("*").alias("size"))
                           .where("size > 1"))
-    compared = join_groups(flagged.where("maybe"), groups, ["sha"], "size")
+    compared = join_groups(flagged.where("maybe"), groups, ["sha"])
     alone = flagged.where("not maybe").withColumns(
         {"best": F.lit(None).cast(groups.schema["best"].dataType), "size": F.lit(None).cast("long")})
     keep = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("best.id"))

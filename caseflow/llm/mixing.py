@@ -5,7 +5,7 @@ Everything here is DataFrame operations; no Python runs on the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.shared import checkpointed, join_groups
@@ -32,25 +32,25 @@ def tempered_targets(cells: DataFrame, power: float, share: float) -> dict[str,
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3) -> DataFrame:
     """Adds ``weight``: the tokens to take of each cell so that every margin meets its targets.
 
-    ``cells`` has the margins and ``tokens``.  Each round scales the cells to one
-    margin after the other; no cell gives more tokens than it has.  The rounds
-    end when the targets are met within ``tolerance`` or no round comes closer
-    to them, as when a value has too few tokens for its target.
+    ``cells`` has the margins and ``tokens``, one row per combination.  Each
+    round scales the cells to one margin after the other; no cell gives more
+    tokens than it has.  The rounds end when they move less than ``tolerance``
+    of the weights.  A value with too few tokens for its target stays below it.
     """
     raked = cells.withColumn("weight", F.col("tokens").cast("double"))
-    last = float("inf")
-    while True:
+    for margin in MARGINS:
+        raked = raked.join(targets[margin].withColumnRenamed("target", f"{margin}_target"), margin)
+    raked = checkpointed(raked)
+    moved = 1.0
+    while moved >= tolerance:
+        scaled = raked.withColumn("before", F.col("weight"))
         for margin in MARGINS:
-            sums = raked.groupBy(margin).agg(F.sum("weight").alias("sum"))
-            factor = sums.join(targets[margin], margin).select(margin, (F.col("target") / F.greatest("sum", F.lit(1e-9))).alias("factor"))
-            raked = (raked.join(factor, margin).withColumn("weight", F.least(F.col("weight") * F.col("factor"), "tokens")).drop("factor"))
-        raked = checkpointed(raked)
-        gaps = [raked.groupBy(m).agg(F.sum("weight").alias("sum")).join(targets[m], m)
-                .select(F.abs(F.col("sum") - F.col("target")).alias("gap"), "target") for m in MARGINS]
-        row = gaps[0].unionByName(gaps[1]).unionByName(gaps[2]).agg(F.sum("gap") / F.sum("target")).first()[0] or 0.0
-        if row < tolerance or row > 0.95 * last:
-            return raked
-        last = row
+            whole = F.greatest(F.sum("weight").over(Window.partitionBy(margin)), F.lit(1e-9))
+            scaled = scaled.withColumn("weight", F.least(F.col("weight") * F.col(f"{margin}_target") / whole, "tokens"))
+        scaled = checkpointed(scaled)
+        moved = scaled.agg(F.sum(F.abs(F.col("weight") - F.col("before"))) / F.sum("weight")).first()[0] or 0.0
+        raked = scaled.drop("before")
+    return raked
 
 
 def mix_documents(docs: DataFrame, topic: Column | None = None, power: float = 0.7, share: float = 0.5,
@@ -80,5 +80,5 @@ def mix_documents(docs: DataFrame, topic: Column | None = None, power: float = 0
     chances = checkpointed(raked.select(*MARGINS, "docs", (F.col("weight") / F.col("tokens")).alias("probability")))
     draw = F.pmod(F.xxhash64("draw_id", F.lit(seed)), F.lit(2**53)) / F.lit(float(2**53))
     chance = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
-    return (join_groups(rows, chances, list(MARGINS), "docs").withColumn("probability", chance)
+    return (join_groups(rows, chances, list(MARGINS)).withColumn("probability", chance)
             .select("row", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled")))

@@ -163,12 +163,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     spread = classes.select(F.explode("bands").alias("bucket"), "first_id", "set_key", "n")
     pivots = checkpointed(spread.groupBy("bucket").agg(F.min("first_id").alias("pivot_id"), F.count("*").alias("members"))
                           .where("members > 1"))
-    meeting = checkpointed(join_groups(split_by_ids(spread, pivots.select("bucket"), "bucket")[0], pivots, ["bucket"], "members"))
+    meeting = checkpointed(join_groups(split_by_ids(spread, pivots.select("bucket"), "bucket")[0], pivots, ["bucket"]))
     sets = checkpointed(split_by_ids(texts, meeting.select("first_id").distinct(), "doc_id")[0].select("text")
                         .mapInArrow(_sets, "set_key binary, shingles array<long>").dropDuplicates(["set_key"]))
 
     heads = meeting.where("first_id = pivot_id").groupBy("bucket", "members").agg(F.min("set_key").alias("a"), F.min_by("n", "set_key").alias("size"))
-    stars = (join_groups(meeting.drop("members"), checkpointed(heads), ["bucket"], "members").where(_alike(F.col("n"), F.col("size"), percent))
+    stars = (join_groups(meeting.drop("members"), checkpointed(heads), ["bucket"]).where(_alike(F.col("n"), F.col("size"), percent))
              .select("a", F.col("set_key").alias("b")).where("a <> b").distinct())
     links = checkpointed(_confirmed(stars, sets, percent))
     # The smallest head that a set is linked to, and that head's own: most sets of a group agree on it.
@@ -186,9 +186,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     named = classes.select("set_key", "first_id", "copies").join(groups, F.col("set_key") == F.col("node"), "left")
     named = named.withColumn("component", F.coalesce("component", "set_key"))
     lowest = checkpointed(named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("sets")))
-    final = checkpointed(join_groups(named.select("component", "set_key", "copies"), lowest, ["component"], "sets")
+    final = checkpointed(join_groups(named.select("component", "set_key", "copies"), lowest, ["component"])
                          .select("set_key", "component_id", "copies"))
-    linked = join_groups(known.select("doc_id", "n_shingles", "set_key"), final, ["set_key"], "copies")
+    linked = join_groups(known.select("doc_id", "n_shingles", "set_key"), final, ["set_key"])
     single = rows.where("doc_id is null or set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (linked.select("doc_id", "n_shingles", "component_id").unionByName(single)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

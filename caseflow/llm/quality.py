@@ -101,12 +101,12 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     total = hosts.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5
     prior = _strength(hosts, F.lit(total))
     by_host = hosts.select("host", ((F.col("good") + prior * total) / (F.col("n") + prior)).alias("host_quality"), F.col("n").alias("host_docs"))
-    inner = checkpointed(join_groups(paths, checkpointed(by_host), ["host"], "host_docs"))
+    inner = checkpointed(join_groups(paths, checkpointed(by_host), ["host"]))
     prior = _strength(inner, F.col("host_quality"))
     sites = checkpointed(inner.select("host", "path", "n", ((F.col("good") + prior * F.col("host_quality")) / (F.col("n") + prior)).alias("site_quality")))
 
     odds = F.col("evidence") + _logit(F.col("site_quality")) - _logit(F.lit(total))
-    return (join_groups(scored, sites, ["host", "path"], "n").withColumn("quality", 1 / (1 + F.exp(-odds)))
+    return (join_groups(scored, sites, ["host", "path"]).withColumn("quality", 1 / (1 + F.exp(-odds)))
             .select("doc_id", "host", "path", "evidence", "site_quality", "quality", (F.col("quality") >= threshold).alias("accepted")))
 
 

@@ -1,4 +1,4 @@
-"""Helpers that the corpus operators share: checkpoints, joins on hot groups, Bloom filters."""
+"""Helpers that the corpus operators share: checkpoints, joins with groups, Bloom filters."""
 
 from __future__ import annotations
 
@@ -31,20 +31,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, largest: int = 2000) -> DataFrame:
-    """Adds the columns of ``groups`` (one row per non-null key) to the rows of each group.
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], most: int = 20_000) -> DataFrame:
+    """Adds the columns of ``groups`` (one row per non-null key) to ``rows``; rows without a group get nulls.
 
-    The ``largest`` groups by the column ``size`` are broadcast, so no task gets
-    a hot group whole; every other group holds at most 1/``largest`` of the rows
-    and is joined by a shuffle.  Rows without a group get nulls.  ``groups``
-    should be a saved table, as it is read several times.
+    Up to ``most`` groups are broadcast, so that no row moves.  More are joined
+    by a shuffle in which Spark splits the partition of a hot group; it can do
+    so because ``groups`` is a checkpointed table.
     """
-    if groups.count() <= largest:
-        return rows.join(F.broadcast(groups), keys, "left")
-    top = F.broadcast(groups.orderBy(F.desc(size), *keys).limit(largest))
-    rest = groups.join(top.select(*keys), keys, "left_anti")
-    cold = rows.join(top.select(*keys), keys, "left_anti").join(rest, keys, "left")
-    return rows.join(top, keys).unionByName(cold)
+    few = groups.count() <= most
+    return rows.join(F.broadcast(groups) if few else groups, keys, "left")
 
 
 def _word(hash64: Column, words: int) -> Column:

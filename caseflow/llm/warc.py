@@ -91,7 +91,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 2**28, least
     groups = checkpointed(rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
                           .agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages")).where("pages > 1"))
     refers = F.when(F.col("page_id") != F.col("first_page"), F.col("first_page"))
-    ready = (join_groups(rows, groups, ["digest"], "pages").withColumn("refers_to", refers)
+    ready = (join_groups(rows, groups, ["digest"]).withColumn("refers_to", refers)
              .select("page_id", "url", "payload", "digest", "refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
