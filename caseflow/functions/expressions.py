@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first audit-log time: day/month/four-digit year, a space, hour:minute,
-# where day, month, hour and minute have one or two digits.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+# where day, month, hour and minute have one or two digits.  There is no year 0000.
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 
 def parse_day_first(col: Column) -> Column:
@@ -40,11 +40,13 @@ def round_half_even(col: Column, places: int) -> Column:
 
 
 def format_fixed(col: Column, places: int, suffix: str = "") -> Column:
-    """Fixed-point text with ties to even (``62.5`` with 0 places is ``62``)."""
+    """Fixed-point text with ties to even (``62.5`` with 0 places is ``62``); null stays null."""
     rounded = round_half_even(col, places)
     if places == 0:
-        return F.format_string("%d" + suffix.replace("%", "%%"), rounded.cast("long"))
-    return F.format_string(f"%.{places}f" + suffix.replace("%", "%%"), rounded)
+        text = F.format_string("%d" + suffix.replace("%", "%%"), rounded.cast("long"))
+    else:
+        text = F.format_string(f"%.{places}f" + suffix.replace("%", "%%"), rounded)
+    return F.when(col.isNotNull(), text)
 
 
 def natural_key(col: Column) -> Column:

@@ -286,12 +286,11 @@ def score_tickets(intake: DataFrame, breach_model, routing_model, rules: DataFra
                   cfg: CaseflowConfig = DEFAULT_CONFIG, style: str = "card") -> DataFrame:
     """Decision cards for new tickets: defaults, both models, tier, action and rule explanation.
 
-    The fitted pipelines are shipped to the executors with the tasks, so the
-    tickets are scored where they are read, without a shuffle; only the
-    de-duplication of retried requests and the rule lookup per distinct
-    category move data.  ``style="brief"`` returns the short summary.
+    The de-duplicated requests are few bytes each but costly to score, so they
+    are dealt evenly to all cores first.  ``style="brief"`` returns the short summary.
     """
-    filled = intake_defaults(intake, cfg)
+    cores = intake.sparkSession.sparkContext.defaultParallelism
+    filled = intake_defaults(intake, cfg).repartition(cores, "request_id")
     scored = recommend_group(routing_model, predict_breach(breach_model, filled))
     cards = explain(risk_tier(scored, "predicted_breach_risk", cfg), rules, cfg)
     action_style = "brief" if style == "brief" else "card"

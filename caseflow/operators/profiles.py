@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.operators.ranking import two_level_rank
+
 
 def _total(df: DataFrame):
     return df.agg(F.count(F.lit(1))).scalar()
@@ -129,3 +131,29 @@ def open_backlog_daily(cases: DataFrame) -> DataFrame:
         "day", "opened", "finished",
         (F.sum("opened").over(upto) - F.sum("finished").over(upto)).cast("long").alias("open_at_end"),
     )
+
+
+def trace_variants(steps: DataFrame, cases: DataFrame) -> DataFrame:
+    """Complete state sequences of tickets, the most frequent first, with tickets and mean resolution hours.
+
+    Ranks are dealt by ticket count and the first states, so that the many rare
+    sequences aren't ordered in one task.
+    """
+    states = (steps.filter(F.col("incident_state").isNotNull()).groupBy("number")
+              .agg(F.array_sort(F.collect_list(F.struct("step", "incident_state"))).alias("s"))
+              .select("number", F.col("s.incident_state").alias("states")))
+    variants = (cases.select("number", "resolution_time_hrs").join(states, "number", "left")
+                .groupBy(F.coalesce("states", F.array().cast("array<string>")).alias("states"))
+                .agg(F.count(F.lit(1)).alias("tickets"), F.avg("resolution_time_hrs").alias("avg_resolution_hrs")))
+    ranked = two_level_rank(variants, "variant_rank", [(F.col("tickets"), False), (F.slice("states", 1, 8), True)],
+                            [F.col("tickets").desc(), F.col("states").asc()])
+    return ranked.select("variant_rank", "states", "tickets", "avg_resolution_hrs")
+
+
+def group_sla_trend(store: DataFrame) -> DataFrame:
+    """Weekly breach and rework rates per final resolving team, with the change since its previous week."""
+    weekly = store.groupBy("final_resolving_group", F.trunc("opened_at", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.avg("is_breached").alias("breach_rate"), F.avg("is_ping_pong").alias("rework_rate"))
+    weeks = Window.partitionBy("final_resolving_group").orderBy(F.col("week_start").asc_nulls_last())
+    change = F.col("breach_rate") - F.lag("breach_rate").over(weeks)
+    return weekly.withColumn("breach_rate_change", F.when(F.col("week_start").isNotNull(), change))

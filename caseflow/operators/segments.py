@@ -36,7 +36,7 @@ def _nearest(zcols: list[str], centers: list[list[float]]) -> Column:
 
 
 def workload_clusters(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG, key: str = "number",
-                      max_refine: int = 50) -> DataFrame:
+                      max_refine: int = 1000) -> DataFrame:
     """Cluster id in ``0..k-1`` per ticket."""
     z = standardize(store, CLUSTER_FEATURES, key).persist()
     zcols = [f"z_{c}" for c in CLUSTER_FEATURES]
@@ -55,13 +55,17 @@ def workload_clusters(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG, ke
         centers = min(fits)[2]
         assigned = z.withColumn("_c", _nearest(zcols, centers))
         for _ in range(max_refine):
+            # Stable once no ticket changes its cluster; averages may differ in their last bits for ever.
             means = {r["_c"]: [r[c] for c in zcols]
                      for r in assigned.groupBy("_c").agg(*[F.avg(c).alias(c) for c in zcols]).collect()}
             new_centers = [means.get(i, centers[i]) for i in range(len(centers))]
-            if new_centers == centers:
-                break
+            moved = z.filter(_nearest(zcols, new_centers) != _nearest(zcols, centers)).count()
             centers = new_centers
             assigned = z.withColumn("_c", _nearest(zcols, centers))
+            if not moved:
+                break
+        else:
+            raise RuntimeError(f"clusters still change after {max_refine} passes")
         # Number clusters by their centroid, so ids do not depend on the seed that won.
         order = sorted(range(len(centers)), key=lambda i: centers[i])
         remap = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])

@@ -357,3 +357,14 @@ def model_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     auc = report.filter(F.col("metric") == "roc_auc").select(F.col("value").alias("auc"))
     routing = report.filter(F.col("metric") == "routing_accuracy").select(F.col("value").alias("accuracy"))
     return decisions.kpi_summary(queue, saved_rules, auc, routing, process.worst_bottleneck(transitions))
+
+
+def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete state sequences of tickets, to see how the process really runs."""
+    run = _run(spark, data_dir)
+    return profiles.trace_variants(run.traces(), run.cases())
+
+
+def group_sla_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly service level per team, to spot teams that slip."""
+    return profiles.group_sla_trend(_run(spark, data_dir).feature_store())

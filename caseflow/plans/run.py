@@ -7,14 +7,13 @@ the lineage, so a lost executor recomputes from the last saved table instead
 of from the raw log, and later jobs of the same run reuse the table.
 
 The run folder lives under the session's shared work folder and is keyed by
-the input folder and the Spark application, so two applications never read
+the input tables, the configuration and the Spark application, so two applications never read
 each other's half-written artifacts.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -39,6 +38,7 @@ from caseflow.operators.rules import breach_transactions, mine_breach_rules
 from caseflow.operators.traces import event_traces, ordered_steps, step_features
 from caseflow.session import work_root
 from caseflow.sources import (
+    folder_state,
     path_exists,
     read_incident_log,
     read_intake_requests,
@@ -63,9 +63,12 @@ def _lock(path: str) -> threading.Lock:
         return _LOCKS[path]
 
 
-def run_folder(spark: SparkSession, data_dir: str) -> str:
-    """The artifact folder for this application's run over ``data_dir``."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def run_folder(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG) -> str:
+    """The artifact folder for this application's run over ``data_dir``.
+
+    Another configuration, or a table that was replaced, gives another folder.
+    """
+    tag = hashlib.sha1(repr((data_dir, cfg, folder_state(spark, data_dir))).encode()).hexdigest()[:12]
     app = spark.sparkContext.applicationId
     return f"{work_root(spark)}/caseflow-runs/{tag}/{app}"
 
@@ -78,7 +81,7 @@ class CaseflowRun:
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
-        self.out_dir = out_dir or run_folder(spark, data_dir)
+        self.out_dir = out_dir or run_folder(spark, data_dir, cfg)
 
     # ---- storage -------------------------------------------------------
     def path(self, name: str) -> str:

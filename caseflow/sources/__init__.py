@@ -12,6 +12,7 @@ from caseflow.sources.tables import (
     TRACE_SCHEMA,
     write_table,
     table_path,
+    folder_state,
     path_exists,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "TRACE_SCHEMA",
     "write_table",
     "table_path",
+    "folder_state",
     "path_exists",
 ]

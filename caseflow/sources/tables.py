@@ -9,7 +9,10 @@ figures.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TEXT_LOG_COLS = (
@@ -66,11 +69,34 @@ def table_path(data_dir: str, name: str) -> str:
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        # Every cell stays text; the empty string is a value, not a null.
-        return reader.option("header", True).option("nullValue", None).option("emptyValue", "").csv(path)
+        return _read_csv(spark, path, schema)
     return reader.format(fmt).load(path)
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headered CSV files by column name; each file may have its own column order.
+
+    Quoted cells keep commas, doubled quotes, line breaks and outer spaces.  An
+    empty cell is null.  One pass finds the files' header lines: lines that name
+    every column of the schema once.  A folder without such a line is an error.
+    """
+    names = sorted(schema.fieldNames())
+    cells = F.transform(F.split(F.regexp_replace("value", '^\ufeff|"', ""), ","), F.trim)
+    headers = (spark.read.text(path).select(cells.alias("names"), F.col("_metadata.file_path").alias("file"))
+               .where(F.array_sort("names") == F.array(*map(F.lit, names)))
+               .groupBy("names").agg(F.collect_set("file").alias("files")).collect())
+    if not headers:
+        raise ValueError(f"no CSV header with the columns {', '.join(names)} in {path}")
+    parts = []
+    for row in headers:
+        ordered = T.StructType([schema[name] for name in row.names])
+        table = (spark.read.schema(ordered).option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+                 .option("timestampNTZFormat", "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS]").csv(row.files))
+        parts.append(table.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                                    for f in schema]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_incident_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw audit log with an explicit schema (Parquet or headered CSV)."""
     return _read(spark, path, INCIDENT_LOG_SCHEMA, fmt)
@@ -100,7 +126,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a table, replacing any earlier one; an empty result keeps its schema."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = (writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
     writer.format(fmt).save(path)
 
 
@@ -112,6 +139,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of each entry of a folder, on any file system Hadoop can reach."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in fs.listStatus(hpath))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a saved artifact; a missing one is an empty table with ``schema``."""
     if not path_exists(spark, path):

@@ -20,7 +20,7 @@ STREAM_CLEAN_COLUMNS = (
 )
 
 
-def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw audit log as a stream of Parquet files, with the explicit schema."""
     reader = spark.readStream.schema(INCIDENT_LOG_SCHEMA)
     if files_per_batch:
@@ -30,14 +30,14 @@ def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 def start_clean_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        cfg: CaseflowConfig = DEFAULT_CONFIG, available_now: bool = True,
-                       columns=STREAM_CLEAN_COLUMNS) -> StreamingQuery:
+                       columns=STREAM_CLEAN_COLUMNS, files_per_batch: int | None = None) -> StreamingQuery:
     """Start appending cleaned rows of ``source_dir`` to ``out_dir``.
 
     With ``available_now`` the query processes what has arrived, in several
     micro-batches, and stops; started again on the same checkpoint it
     resumes after the last committed batch.
     """
-    cleaned = clean_event_log(read_log_stream(spark, source_dir), cfg).select(*columns)
+    cleaned = clean_event_log(read_log_stream(spark, source_dir, files_per_batch), cfg).select(*columns)
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

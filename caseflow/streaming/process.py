@@ -75,6 +75,8 @@ class ProcessStreamState:
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
         cfg, case = self.cfg, self.cfg.case_col
         cleaned = clean_event_log(raw, cfg).withColumn("bucket", _bucket(case))
+        if cleaned.isEmpty():  # only corrupt rows: nothing changes
+            return
         self._write(cleaned, "events", batch_id, "bucket")
 
         touched = (self.spark.read.parquet(f"{self.folder('events')}/batch_id={batch_id}")
@@ -155,10 +157,11 @@ class ProcessStreamState:
 
 
 def start_process_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                         cfg: CaseflowConfig = DEFAULT_CONFIG, available_now: bool = True) -> StreamingQuery:
+                         cfg: CaseflowConfig = DEFAULT_CONFIG, available_now: bool = True,
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Start maintaining metrics and transitions from the audit-log files in ``source_dir``."""
     state = ProcessStreamState(spark, state_dir, cfg)
-    writer = (read_log_stream(spark, source_dir).writeStream
+    writer = (read_log_stream(spark, source_dir, files_per_batch).writeStream
               .foreachBatch(lambda df, batch_id: state.apply_batch(df, batch_id))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
