@@ -67,6 +67,9 @@ class CaseflowConfig:
     routing_step_size: float = 0.1
     routing_min_rows_per_leaf: int = 20
     tree_depth: int = 5
+    # Models learn from a seeded sample of at most about this many training tickets.
+    max_training_rows: int = 200_000
+    training_partitions: int = 2
 
     # Outliers and segments.
     contamination: float = 0.03

@@ -7,6 +7,7 @@ from caseflow.functions.expressions import (
     format_fixed,
     natural_key,
     natural_sorted,
+    count_at_most,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "format_fixed",
     "natural_key",
     "natural_sorted",
+    "count_at_most",
 ]

@@ -75,3 +75,9 @@ def natural_sorted(arr: Column) -> Column:
     """Sort an array of strings in natural order, ties by plain text; nulls kept as null."""
     keyed = F.transform(arr, lambda x: F.struct(natural_key(x).alias("k"), x.alias("v")))
     return F.transform(F.array_sort(keyed), lambda s: s["v"])
+
+
+def count_at_most(value: Column, bounds: Column) -> Column:
+    """How many entries of the sorted array ``bounds`` are at most ``value``, by binary search (0 for null)."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(24))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= value, at + step).otherwise(at))

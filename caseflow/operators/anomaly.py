@@ -96,18 +96,12 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int, tree: int) ->
     return nodes
 
 
-def fit_forest(pool: pd.DataFrame, features: list[str], trees: int, sample: int, seed: int) -> pd.DataFrame:
-    """Fit isolation trees on a pandas pool of points; returns the node table."""
-    x = pool[features].to_numpy(dtype=float)
-    psi = min(sample, len(x))
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    rows: list[tuple] = []
-    for t in range(trees):
-        rng = np.random.default_rng([seed, t])
-        pick = rng.choice(len(x), size=psi, replace=False) if len(x) else np.arange(0)
-        if psi:
-            rows.extend(_grow(x[pick], rng, max_depth, t))
-    return pd.DataFrame(rows, columns=FOREST_SCHEMA.names)
+def fit_tree(points: pd.DataFrame, features: list[str], sample: int, seed: int) -> pd.DataFrame:
+    """Grow one isolation tree on the ``sample`` points of lowest hash; returns its node table."""
+    tree = int(points["tree"].iloc[0])
+    x = points.sort_values(["_h", *features])[:sample][features].to_numpy(dtype=float)
+    max_depth = int(math.ceil(math.log2(max(len(x), 2))))
+    return pd.DataFrame(_grow(x, np.random.default_rng([seed, tree]), max_depth, tree), columns=FOREST_SCHEMA.names)
 
 
 def forest_arrays(forest: pd.DataFrame) -> list[tuple[np.ndarray, ...]]:
@@ -142,19 +136,15 @@ def isolation_scores(z: DataFrame, features: list[str], cfg: CaseflowConfig = DE
     executors need only NumPy and pandas, not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    pool_size = cfg.forest_trees * cfg.forest_sample
-    pool = (z.select(key, *features, F.xxhash64(F.col(key), F.lit(cfg.seed)).alias("_h"))
-            .orderBy("_h", key).limit(pool_size))
     trees, sample, seed = cfg.forest_trees, cfg.forest_sample, cfg.seed
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_h", key])
-        return fit_forest(pdf, features, trees, sample, seed)
-
-    forest_pdf = (pool.groupBy(F.lit(0).alias("_all"))
-                  .applyInPandas(lambda pdf: fit(pdf.drop(columns=["_all"], errors="ignore")), FOREST_SCHEMA)
-                  .toPandas())
-    psi = min(cfg.forest_sample, int(pool.count()))
+    rows = z.count()
+    # Each tree draws its own points by hash: twice as many as it needs, of which it keeps the lowest.
+    span = 2**31
+    draw = lambda tree: F.pmod(F.xxhash64(F.col(key), tree, F.lit(seed)), F.lit(span))
+    chosen = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: draw(t) < int(span * min(1.0, 2 * sample / max(rows, 1))))
+    drawn = z.select(key, *features, F.explode(chosen).alias("tree")).withColumn("_h", draw(F.col("tree")))
+    forest_pdf = drawn.groupBy("tree").applyInPandas(lambda pdf: fit_tree(pdf, features, sample, seed), FOREST_SCHEMA).toPandas()
+    psi = min(sample, rows)
     norm = float(average_path(np.array([psi]))[0]) or 1.0
     forest_b = z.sparkSession.sparkContext.broadcast(forest_pdf)
 

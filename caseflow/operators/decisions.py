@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.functions import format_fixed, round_half_even
 from caseflow.operators.models import predict_breach, recommend_group
-from caseflow.operators.ranking import id_prefix, prefix_length, two_level_rank
+from caseflow.operators.ranking import range_bucket, two_level_rank
 from caseflow.operators.rules import rule_matches
 
 # Tier labels, badges and colours, from the highest tier to the lowest.
@@ -144,7 +144,7 @@ def explain(df: DataFrame, rules: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFI
     pct = format_fixed(F.col("_rule_c") * 100.0, 0)
     out = {}
     for style, (rule_t, high_t, std_t) in REASONS.items():
-        rule_text = _fill_text(rule_t, a=a, x=pct, l=format_fixed(F.col("_rule_l"), 2))
+        rule_text = _fill_text(rule_t, a=a, x=pct, l=F.col("_rule_l").cast("string"))
         out[f"{style}_reason"] = (F.when(has_rule, rule_text)
                                   .when(high, _fill_text(high_t, c=c, p=p))
                                   .otherwise(F.lit(std_t)))
@@ -185,8 +185,8 @@ def dispatch_queue(scored: DataFrame, rules: DataFrame, cfg: CaseflowConfig = DE
         tier_key = F.when(F.col("Risk_Tier") == HIGH, 0).when(F.col("Risk_Tier") == MEDIUM, 1).otherwise(2)
     else:
         tier_key = F.col("Risk_Tier")
-    cut = prefix_length(scored, cfg.case_col)
-    ranked = two_level_rank(q, "queue_rank", [(tier_key, True), (id_prefix(F.col("Ticket_ID"), cut), True)],
+    ids = range_bucket(scored.select(F.col(cfg.case_col).alias("Ticket_ID")), "Ticket_ID")
+    ranked = two_level_rank(q, "queue_rank", [(tier_key, True), (ids, True)],
                             [tier_key.asc(), F.col("Ticket_ID").asc()])
     return ranked.select(*QUEUE_COLUMNS)
 
@@ -205,8 +205,7 @@ def tier_sample(queue: DataFrame, quotas=((HIGH, 4), (MEDIUM, 3), (LOW, 3))) ->
 
 
 def _by_id_desc(df: DataFrame, name: str) -> DataFrame:
-    cut = prefix_length(df, "Ticket_ID")
-    return two_level_rank(df, name, [(id_prefix(F.col("Ticket_ID"), cut), False)], [F.col("Ticket_ID").desc()])
+    return two_level_rank(df, name, [(range_bucket(df, "Ticket_ID"), False)], [F.col("Ticket_ID").desc()])
 
 
 def queue_by_tier(queue: DataFrame, tier: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,28 +85,17 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
         *[ratio(2 * F.col(f"p{i}") * F.col(f"r{i}"), F.col(f"p{i}") + F.col(f"r{i}")).alias(f"f{i}")
           for i in range(len(cls))],
     )
-    rows = []
-    for i, (name, _, _, sup) in enumerate(cls):
-        rows.append(with_f1.select(F.lit(name).alias("row"), F.col(f"p{i}").alias("precision"),
-                                   F.col(f"r{i}").alias("recall"), F.col(f"f{i}").alias("f1"),
-                                   sup.cast("long").alias("support")))
-    correct = sum(F.col(f"tp{k}") for _, k in REPORT_ROWS)
-    rows.append(with_f1.select(F.lit("accuracy").alias("row"), F.lit(None).cast("double").alias("precision"),
-                               F.lit(None).cast("double").alias("recall"),
-                               ratio(correct, F.col("total")).alias("f1"), F.col("total").alias("support")))
-    n = len(cls)
-    macro = [sum(F.col(f"{m}{i}") for i in range(n)) / n for m in ("p", "r", "f")]
-    rows.append(with_f1.select(F.lit("macro avg").alias("row"), macro[0].alias("precision"),
-                               macro[1].alias("recall"), macro[2].alias("f1"), F.col("total").alias("support")))
-    weighted = [ratio(sum(F.col(f"{m}{i}") * F.col(f"sup{k}") for i, (_, k) in enumerate(REPORT_ROWS)),
-                      F.col("total")) for m in ("p", "r", "f")]
-    rows.append(with_f1.select(F.lit("weighted avg").alias("row"), weighted[0].alias("precision"),
-                               weighted[1].alias("recall"), weighted[2].alias("f1"),
-                               F.col("total").alias("support")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    def row(name, precision, recall, f1, support):
+        return F.struct(F.lit(name).alias("row"), precision.alias("precision"), recall.alias("recall"), f1.alias("f1"),
+                        support.cast("long").alias("support"))
+
+    n, total, none = len(cls), F.col("total"), F.lit(None).cast("double")
+    rows = [row(name, F.col(f"p{i}"), F.col(f"r{i}"), F.col(f"f{i}"), sup) for i, (name, _, _, sup) in enumerate(cls)]
+    rows.append(row("accuracy", none, none, ratio(sum(F.col(f"tp{k}") for _, k in REPORT_ROWS), total), total))
+    rows.append(row("macro avg", *[sum(F.col(f"{m}{i}") for i in range(n)) / n for m in ("p", "r", "f")], total))
+    rows.append(row("weighted avg", *[ratio(sum(F.col(f"{m}{i}") * F.col(f"sup{k}") for i, (_, k) in enumerate(REPORT_ROWS)), total)
+                                      for m in ("p", "r", "f")], total))
+    return with_f1.select(F.inline(F.array(*rows)))
 
 
 def routing_accuracy(df: DataFrame, pred: str, label: str) -> DataFrame:
@@ -117,26 +106,25 @@ def routing_accuracy(df: DataFrame, pred: str, label: str) -> DataFrame:
     ).select("rows", "correct", F.try_divide(F.col("correct"), F.col("rows")).alias("accuracy"))
 
 
+def _metrics(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """One (metric, value) row per entry of ``values`` for each row of ``df``."""
+    pairs = [F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value")) for k, v in values.items()]
+    return df.select(F.inline(F.array(*pairs)))
+
+
 def evaluation_report(split: DataFrame, roc: DataFrame, report: DataFrame, routing_groups: DataFrame,
                       routing: DataFrame) -> DataFrame:
-    """Metric rows: split sizes and share, AUC, class report, routing teams, routing rows and accuracy."""
-    sizes = split.agg(
-        F.count_if(F.col("split") == "train").cast("double").alias("train_rows"),
-        F.count_if(F.col("split") == "test").cast("double").alias("test_rows"),
-        F.count(F.lit(1)).alias("_n"),
-    ).select("train_rows", "test_rows", (F.col("train_rows") / F.col("_n")).alias("train_share"))
-    parts = [sizes.select(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
-             for c in ("train_rows", "test_rows", "train_share")]
-    parts.append(roc.select(F.lit("roc_auc").alias("metric"), F.col("auc").cast("double").alias("value")))
-    for measure in ("precision", "recall", "f1", "support"):
-        parts.append(report.select(F.concat(F.regexp_replace(F.lower("row"), " ", "_"), F.lit(f"_{measure}")).alias("metric"),
-                             F.col(measure).cast("double").alias("value"))
-                     .filter(F.col("value").isNotNull()))
-    parts.append(routing_groups.agg(F.count(F.lit(1)).cast("double").alias("value"))
-                 .select(F.lit("routing_groups").alias("metric"), "value"))
-    parts.append(routing.select(F.lit("routing_test_rows").alias("metric"), F.col("rows").cast("double").alias("value")))
-    parts.append(routing.select(F.lit("routing_accuracy").alias("metric"), F.col("accuracy").cast("double").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Metric rows: split sizes and share, AUC, class report, routing teams, routing rows and accuracy.
+
+    Every input is aggregated once; its figures become rows afterwards.
+    """
+    train, test = (F.count_if(F.col("split") == side).alias(side) for side in ("train", "test"))
+    sizes = _metrics(split.agg(train, test, F.count(F.lit(1)).alias("n")), {
+        "train_rows": F.col("train"), "test_rows": F.col("test"), "train_share": F.try_divide("train", "n")})
+    name = F.regexp_replace(F.lower("row"), " ", "_")
+    measures = [F.struct(F.concat(name, F.lit(f"_{m}")).alias("metric"), F.col(m).cast("double").alias("value"))
+                for m in ("precision", "recall", "f1", "support")]
+    return (sizes.unionByName(_metrics(roc, {"roc_auc": F.col("auc")}))
+            .unionByName(report.select(F.inline(F.array(*measures))).filter(F.col("value").isNotNull()))
+            .unionByName(_metrics(routing_groups.agg(F.count(F.lit(1)).alias("n")), {"routing_groups": F.col("n")}))
+            .unionByName(_metrics(routing, {"routing_test_rows": F.col("rows"), "routing_accuracy": F.col("accuracy")})))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.operators.cases import CASE_COLUMNS
 from caseflow.operators.process import METRIC_COLUMNS
-from caseflow.operators.ranking import id_prefix, prefix_length
+from caseflow.operators.ranking import range_bucket
 
 
 def feature_store(cases: DataFrame, metrics: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -33,9 +33,7 @@ def temporal_split(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
     Order: opening time ascending with unknown times last, then ticket id.
     A global ``row_number`` would pull every ticket into one task, so the
     rank is computed in two levels: tickets are bucketed by opening minute
-    (unknown times by a fixed-length prefix of the ticket id, which keeps the
-    order), the
-    bucket sizes give each bucket its offset through a running sum over the
+    (unknown times by ranges of ticket ids), the bucket sizes give each bucket its offset through a running sum over the
     bucket table (bounded by the minutes of the calendar), and ``row_number``
     runs within each bucket.
     """
@@ -46,7 +44,7 @@ def temporal_split(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
         case, ts,
         t.isNull().alias("_late"),
         F.coalesce(t, F.expr("timestamp_ntz'1970-01-01 00:00:00'")).alias("_t"),
-        F.when(t.isNull(), id_prefix(F.col(case), prefix_length(store, case))).otherwise(F.lit("")).alias("_p"),
+        F.when(t.isNull(), range_bucket(store.where(t.isNull()), case)).otherwise(0).alias("_p"),
     )
     sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)

@@ -51,24 +51,20 @@ def _encoders(train: DataFrame) -> tuple[list, int]:
     return fitted + [assembler], arity
 
 
-ROWS_PER_PARTITION = 200_000
+def _training_sample(train: DataFrame, cfg: CaseflowConfig) -> DataFrame:
+    """About ``max_training_rows`` training tickets, drawn by a hash of the ticket id, cached.
 
-
-def _sized(train: DataFrame) -> DataFrame:
-    """Cached training rows in about one partition per ``ROWS_PER_PARTITION`` rows.
-
-    Boosting runs several small jobs per round; on a small training set,
-    many near-empty partitions only add scheduling cost, while a large one
-    keeps its full parallelism.
+    Boosting passes over its rows several times per round, so their number is
+    bounded.  So few rows need only ``training_partitions`` tasks per pass.
     """
-    rows = train.count()
-    parts = max(1, min(train.rdd.getNumPartitions(), -(-rows // ROWS_PER_PARTITION)))
-    return train.coalesce(parts).persist()
+    share = min(1.0, cfg.max_training_rows / max(1, train.count()))
+    draw = F.pmod(F.xxhash64(F.col(cfg.case_col), F.lit(cfg.seed)), F.lit(2**31)) / F.lit(float(2**31))
+    return train.filter(draw < share).coalesce(cfg.training_partitions).persist()
 
 
 def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> PipelineModel:
     """Gradient-boosted trees for the breach label on training tickets."""
-    train = _sized(train.withColumn("_label", F.col("is_breached").cast("double")))
+    train = _training_sample(train.withColumn("_label", F.col("is_breached").cast("double")), cfg)
     try:
         stages, arity = _encoders(train)
         encoded = PipelineModel(stages=stages).transform(train)
@@ -124,7 +120,7 @@ def fit_routing_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
     0/1 label; the team models are fitted concurrently from one cached
     encoded table, and the team with the largest margin wins.
     """
-    train = _sized(train)
+    train = _training_sample(train, cfg)
     try:
         stages, arity = _encoders(train)
         labels = StringIndexer(inputCol="final_resolving_group", outputCol="_route_label",

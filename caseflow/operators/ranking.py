@@ -2,8 +2,7 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one
 task.  Instead, rows are grouped into *buckets* whose order agrees with the
-full order (for example the first characters of an id, or the minute of a
-timestamp).  Bucket sizes, one row per bucket, give each bucket its offset
+full order (for example ranges of ids, or the minute of a timestamp).  Bucket sizes, one row per bucket, give each bucket its offset
 by a running sum; ``row_number()`` then runs within each bucket in parallel.
 The bucket table is bounded by the number of buckets, not by the rows.
 """
@@ -13,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.functions import count_at_most
+
 
 def two_level_rank(df: DataFrame, name: str, buckets: list[tuple[Column, bool]],
                    order: list[Column]) -> DataFrame:
@@ -37,65 +38,41 @@ def two_level_rank(df: DataFrame, name: str, buckets: list[tuple[Column, bool]],
     )
 
 
-def id_prefix(col: Column, length: int = 8) -> Column:
-    """Order-preserving bucket of a text id: its first ``length`` characters ('' for null).
-
-    Cutting every id at the same length keeps the order: if a < b then
-    prefix(a) <= prefix(b).
-    """
-    return F.coalesce(F.substring(col, 1, length), F.lit(""))
-
-
-def prefix_length(df: DataFrame, col: str, tail: int = 3) -> int:
-    """A prefix length that leaves about ``10 ** tail`` ids per bucket for fixed-width numeric ids.
+def range_bucket(df: DataFrame, col: str, sample: int = 10_000) -> Column:
+    """Order-preserving buckets of about equal size for the text column ``col`` of ``df`` (null: the first one).
 
-    It is the longest id length minus ``tail`` characters (at least 1), read
-    from one aggregate.
+    Every tenth id of a seeded sample begins a bucket, so neither the length
+    nor the shape of the ids matters.  Only the sample reaches the driver.
     """
-    longest = df.agg(F.max(F.length(F.col(col)))).first()[0]
-    return max(1, int(longest or 0) - tail)
+    ids = df.select(col).where(F.col(col).isNotNull())
+    picked = sorted(r[0] for r in ids.orderBy(F.xxhash64(col, F.lit("bounds")), col).limit(sample).collect())
+    return count_at_most(F.col(col), F.lit(picked[10::10]) if len(picked) > 10 else F.array().cast("array<string>"))
 
 
-def _kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 1 << 16,
-                  max_collect: int = 100_000) -> float:
+def _kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 1 << 14) -> float:
     """The value at 0-based rank ``k`` of a numeric column (nulls ignored), exactly.
 
     Each pass counts the remaining values in equal-width buckets of their
-    range (a table of at most ``buckets`` rows), keeps only the bucket that
-    holds rank ``k``, and repeats.  Once few distinct values remain they are
-    counted and read directly.  No pass gathers the column.
+    range (a table of at most ``buckets`` rows) and keeps only the bucket that
+    holds rank ``k``, until a single value is left.
     """
     values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    below = 0
     while True:
-        row = values.agg(F.min("_v"), F.max("_v")).first()
-        lo, hi = float(row[0]), float(row[1])
-        distinct = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
-        if lo == hi or distinct.limit(max_collect + 1).count() <= max_collect:
-            seen = below
-            for v, n in sorted((r["_v"], r["_n"]) for r in distinct.collect()):
-                if seen + n > k:
-                    return float(v)
-                seen += n
-            return hi
-        width = (hi - lo) / buckets
-        bucket = F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("long")
-        counts = sorted((r["_b"], r["_n"]) for r in values.groupBy(bucket.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_n")).collect())
-        seen = below
-        for bi, n in counts:
-            if seen + n > k:
-                values = values.filter(bucket == F.lit(bi))
-                below = seen
+        lo, hi = values.agg(F.min("_v"), F.max("_v")).first()
+        if lo == hi:
+            return float(lo)
+        bucket = F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets)), F.lit(buckets - 1)).cast("long")
+        for held, n in sorted(map(tuple, values.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1))).collect())):
+            if k < n:
+                values = values.filter(bucket == F.lit(held))
                 break
-            seen += n
+            k -= n
 
 
 def exact_percentile(df: DataFrame, col: str, q: float) -> float | None:
     """Exact percentile with linear interpolation between ranks (position ``q * (n - 1)``).
 
-    Only bucket counts and one narrow bucket of distinct values reach the
-    driver, so the column can be far larger than driver memory.
+    Only bucket counts reach the driver, so the column can be far larger than driver memory.
     """
     n = df.filter(F.col(col).isNotNull()).count()
     if n == 0:

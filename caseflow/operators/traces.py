@@ -23,47 +23,39 @@ The result equals a plain per-ticket window, row for row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
-from caseflow.functions import hours_between
+from caseflow.functions import count_at_most, hours_between
 
 TRACE_COLUMNS = (
     "number", "step", "sys_mod_count", "sys_updated_at",
     "incident_state", "assignment_group", "assigned_to",
 )
 
-_LAST_SLICE = 2_147_483_647
 _SAMPLE_HITS = 64
 
 
-def _epoch_minutes(ts):
-    """Minutes since 1970 of a ``timestamp_ntz``, independent of the session time zone."""
-    epoch = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-    return F.timestamp_diff("SECOND", epoch, ts).cast("double") / F.lit(60.0)
+def _place(cfg: CaseflowConfig) -> Column:
+    """Where an event stands in its ticket: event time with null last, then the update counter."""
+    ts = F.col(cfg.event_time_col)
+    return F.struct(ts.isNull().alias("late"), ts.alias("at"), F.col(cfg.order_col).alias("seq"))
 
 
 def _hot_tickets(events: DataFrame, cfg: CaseflowConfig) -> DataFrame:
-    """Tickets estimated to exceed the slice size, with their slice width in minutes."""
+    """Tickets estimated to reach the slice size, with the sorted places at which new slices begin.
+
+    The places are quantiles of a sample, so slices hold about equally many
+    events however unevenly a ticket was updated.
+    """
     limit = cfg.max_rows_per_trace_slice
-    fraction = min(1.0, _SAMPLE_HITS / float(limit))
-    minutes = _epoch_minutes(F.col(cfg.event_time_col))
-    sampled = (
-        events.select(cfg.case_col, minutes.alias("m"))
-        .sample(withReplacement=False, fraction=fraction, seed=cfg.seed)
-        if fraction < 1.0
-        else events.select(cfg.case_col, minutes.alias("m"))
-    )
-    est = (
-        sampled.groupBy(cfg.case_col)
-        .agg(F.count(F.lit(1)).alias("hits"), F.min("m").alias("m0"), F.max("m").alias("m1"))
-        .withColumn("est_rows", F.col("hits") / F.lit(fraction))
-        .filter(F.col("est_rows") > F.lit(float(limit)))
-    )
-    span = F.greatest(F.col("m1") - F.col("m0"), F.lit(1.0))
-    width = F.greatest(span * F.lit(float(limit)) / F.col("est_rows"), F.lit(1.0))
-    return est.select(cfg.case_col, F.col("m0").alias("_m0"), width.alias("_width"))
+    fraction = min(1.0, _SAMPLE_HITS / limit)
+    places = events.select(cfg.case_col, _place(cfg).alias("place"))
+    sampled = places.sample(withReplacement=False, fraction=fraction, seed=cfg.seed) if fraction < 1.0 else places
+    in_order = F.row_number().over(Window.partitionBy(cfg.case_col).orderBy("place"))
+    return (sampled.withColumn("hit", in_order).filter(F.col("hit") % min(limit, _SAMPLE_HITS) == 0)
+            .groupBy(cfg.case_col).agg(F.array_sort(F.collect_set("place")).alias("_cuts")))
 
 
 def _plain_steps(base: DataFrame, cfg: CaseflowConfig) -> DataFrame:
@@ -148,20 +140,17 @@ def ordered_steps(events: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> Da
     is a single window (one shuffle).  Otherwise ordinary tickets keep the
     single window and only the hot tickets' rows take the sliced path.
     """
-    case, ts = cfg.case_col, cfg.event_time_col
-    base = events.select(case, cfg.order_col, ts, cfg.state_col, cfg.group_col, cfg.resolver_col)
-    hot_rows = _hot_tickets(events, cfg).collect()
+    case = cfg.case_col
+    base = events.select(case, cfg.order_col, cfg.event_time_col, cfg.state_col, cfg.group_col, cfg.resolver_col)
+    found = _hot_tickets(events, cfg)
+    hot_rows = found.collect()
     if not hot_rows:
         return _plain_steps(base, cfg)
-    hot = F.broadcast(events.sparkSession.createDataFrame(hot_rows, f"{case} string, _m0 double, _width double"))
+    hot = F.broadcast(events.sparkSession.createDataFrame(hot_rows, found.schema))
     tagged = base.join(hot, case, "left")
-    bulk = tagged.filter(F.col("_width").isNull()).drop("_m0", "_width")
-    minutes = _epoch_minutes(F.col(ts))
-    hot_part = tagged.filter(F.col("_width").isNotNull()).withColumn(
-        "_slice",
-        F.when(F.col(ts).isNull(), F.lit(_LAST_SLICE))
-        .otherwise(F.floor((minutes - F.col("_m0")) / F.col("_width")).cast("int")),
-    ).drop("_m0", "_width")
+    bulk = tagged.filter(F.col("_cuts").isNull()).drop("_cuts")
+    hot_part = (tagged.filter(F.col("_cuts").isNotNull())
+                .withColumn("_slice", count_at_most(_place(cfg), F.col("_cuts"))).drop("_cuts"))
     return _plain_steps(bulk, cfg).unionByName(_sliced_steps(hot_part, cfg))
 
 

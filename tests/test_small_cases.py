@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from caseflow.operators import decisions, evaluation, features, rules
-from caseflow.operators.ranking import exact_percentile, id_prefix, two_level_rank
+from caseflow.operators.ranking import exact_percentile, range_bucket, two_level_rank
 
 
 def test_handoff_and_wait_bands(spark):
@@ -122,9 +122,13 @@ def test_queue_order_and_paging(spark):
 def test_two_level_rank_and_percentile(spark):
     df = spark.range(5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("k"),
                                   ((F.col("id") * 31) % 101).cast("double").alias("v"))
-    ranked = two_level_rank(df, "r", [(id_prefix(F.col("k"), 3), True)], [F.col("k").asc()])
+    # One overlong id must not change how evenly the others are spread.
+    ids = df.select("k").unionByName(df.sparkSession.createDataFrame([("K00017" + "x" * 500,), ("é",)], "k string"))
+    ranked = two_level_rank(ids, "r", [(range_bucket(ids, "k", 1000), True)], [F.col("k").asc()])
     got = [r["k"] for r in ranked.orderBy("r").collect()]
-    assert got == sorted(got)
+    assert got == sorted(got) and len(got) == 5002
+    sizes = [r["count"] for r in ids.groupBy(range_bucket(ids, "k", 1000)).count().collect()]
+    assert len(sizes) > 50 and max(sizes) < 300
     values = sorted(r["v"] for r in df.collect())
     pos = 0.97 * (len(values) - 1)
     lo = int(pos)

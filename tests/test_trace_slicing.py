@@ -7,7 +7,7 @@ from dataclasses import replace
 from caseflow.config import DEFAULT_CONFIG
 from caseflow.operators.cleaning import clean_event_log
 from caseflow.operators.process import case_process_metrics
-from caseflow.operators.traces import ordered_steps, step_features
+from caseflow.operators.traces import _hot_tickets, ordered_steps, step_features
 from caseflow.plans import reference_sql as R
 from caseflow.sources import read_incident_log, table_path
 from tests.helpers import assert_same, duck
@@ -59,3 +59,22 @@ def test_collapsed_ping_pong(spark):
                        "'Active' AS incident_state", "assignment_group", "NULL AS assigned_to")
     got = {r["number"]: r["ping_pong_count"] for r in collapsed_ping_pong(df).collect()}
     assert got == {"T1": 1, "T2": 0, "T3": 0}
+
+
+def test_bursty_tickets_are_cut_evenly(spark):
+    # Made-up updates for the test: 2,000 within two minutes, one a century later and one without a time.
+    df = spark.range(2000).selectExpr(
+        "'T1' AS number", "id AS sys_mod_count",
+        "CAST(IF(id < 1000, '2024-03-01 09:00:00', '2024-03-01 09:01:00') AS TIMESTAMP_NTZ) AS sys_updated_at")
+    far = spark.sql("SELECT 'T1' AS number, 2000L AS sys_mod_count, TIMESTAMP_NTZ'2124-01-01 00:00:00' AS sys_updated_at "
+                    "UNION ALL SELECT 'T1', -1L, NULL")
+    events = df.unionByName(far).selectExpr("*", "'Active' AS incident_state", "CAST(sys_mod_count AS STRING) AS assignment_group",
+                                            "NULL AS assigned_to")
+    cfg = replace(DEFAULT_CONFIG, max_rows_per_trace_slice=100)
+    cuts = _hot_tickets(events, cfg).first()["_cuts"]
+    assert 15 <= len(cuts) <= 40
+    steps = ordered_steps(events, cfg).orderBy("step").collect()
+    order = [*range(2001), -1]
+    assert [(r["step"], r["sys_mod_count"]) for r in steps] == list(enumerate(order, 1))
+    assert [r["next_group"] for r in steps] == [*map(str, order[1:]), None]
+    assert [r["prev2_group"] for r in steps] == [None, None, *map(str, order[:-2])]
