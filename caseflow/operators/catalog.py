@@ -108,3 +108,25 @@ def catalog_document(catalog: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.when(is_cat, F.struct("name", "subcategories")))).alias("cat_subcat_map"),
         ordered(is_loc).alias("locations"),
     )
+
+
+def merged_catalog(catalog: DataFrame) -> DataFrame:
+    """The maintained catalog with one row per name, subcategories of repeated entries merged, in display order.
+
+    Has the columns of :func:`build_catalog`.  Names keep their exact text.
+    """
+    is_category = F.col("kind") == "category"
+    merged = (catalog.select("kind", "name", F.explode_outer("subcategories").alias("sub"))
+              .groupBy("kind", "name").agg(F.collect_set("sub").alias("subs")))
+    order = Window.partitionBy("kind").orderBy(F.when(is_category, natural_key(F.col("name"))).asc(), F.col("name").asc())
+    subs = F.when(F.size("subs") == 0, F.array(F.lit(DEFAULT_SUBCATEGORY))).otherwise(natural_sorted(F.col("subs")))
+    return merged.select("kind", "name", F.row_number().over(order).alias("position"), F.when(is_category, subs).alias("subcategories"))
+
+
+def catalog_entries(document: DataFrame) -> DataFrame:
+    """The entries of a catalog document, one row each: the inverse of :func:`catalog_document`."""
+    categories = document.select("cat_subcat_map", F.posexplode("categories").alias("at", "name")).select(
+        F.lit("category").alias("kind"), "name", (F.col("at") + 1).alias("position"), F.col("cat_subcat_map")[F.col("name")].alias("subcategories"))
+    locations = document.select(F.posexplode("locations").alias("at", "name")).select(
+        F.lit("location").alias("kind"), "name", (F.col("at") + 1).alias("position"), F.lit(None).cast("array<string>").alias("subcategories"))
+    return categories.unionByName(locations)

@@ -301,3 +301,13 @@ def score_tickets(intake: DataFrame, breach_model, routing_model, rules: DataFra
         F.col(f"{action_style}_reason").alias("explainable_reason"),
     )
     return out.select(*(BRIEF_COLUMNS if style == "brief" else CARD_COLUMNS))
+
+
+def brief_cards(scored: DataFrame, rules: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Short decision cards for scored tickets, for console or chat delivery."""
+    cards = explain(risk_tier(scored, "predicted_breach_risk", cfg), rules, cfg)
+    return cards.select(
+        F.col(cfg.case_col).alias("Ticket_ID"), F.col("predicted_breach_risk").alias("Breach_Probability"),
+        F.col("risk_tier").alias("Risk_Tier"), F.col("brief_badge").alias("Badge"), F.col("recommended_group").alias("Recommended_Group"),
+        action_text(F.col("risk_tier"), F.col("recommended_group"), "brief").alias("Recommended_Action"),
+        F.col("brief_reason").alias("Explainable_Reason"))

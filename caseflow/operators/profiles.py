@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.functions import hours_between
 from caseflow.operators.ranking import two_level_rank
 
 
@@ -157,3 +158,78 @@ def group_sla_trend(store: DataFrame) -> DataFrame:
     weeks = Window.partitionBy("final_resolving_group").orderBy(F.col("week_start").asc_nulls_last())
     change = F.col("breach_rate") - F.lag("breach_rate").over(weeks)
     return weekly.withColumn("breach_rate_change", F.when(F.col("week_start").isNotNull(), change))
+
+
+def complete_feature_store(store: DataFrame, flags: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The feature store with each ticket's outlier flag and workload cluster; no ticket is left out."""
+    return (store.join(flags.select("number", "is_pathological"), "number", "left")
+            .join(clusters.select("number", "workload_cluster"), "number", "left"))
+
+
+def workload_profile(store: DataFrame) -> DataFrame:
+    """Size, breach rate and mean workload of outliers, other tickets and each cluster, in one aggregation."""
+    segments = [F.struct(F.lit(c).alias("profile"), F.col(c).alias("segment")) for c in ("is_pathological", "workload_cluster")]
+    return (store.select("*", F.inline(F.array(*segments))).groupBy("profile", "segment")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.avg("is_breached").alias("breach_rate"),
+                 F.avg("resolution_time_hrs").alias("avg_resolution_hrs"), F.avg("total_handoffs").alias("avg_handoffs"),
+                 F.avg("total_wait_hours").alias("avg_wait_hours")))
+
+
+def direct_dispatch_savings(routed: DataFrame, steps: DataFrame) -> DataFrame:
+    """Handoffs and hours before each ticket reached its final team, and what direct dispatch would have saved.
+
+    ``routed`` has one row per ticket with opened_at, final_resolving_group and
+    recommended_group; ``steps`` are the tickets' step features.  A ticket whose
+    steps never name its final team has nulls.
+    """
+    tickets = routed.select("number", "opened_at", "final_resolving_group", "recommended_group")
+    own = steps.select("number", "step", "assignment_group", "sys_updated_at", "is_handoff")
+    arrivals = (own.join(tickets.select("number", "final_resolving_group"), "number")
+                .filter(F.col("assignment_group") == F.col("final_resolving_group"))
+                .groupBy("number").agg(F.min(F.struct("step", "sys_updated_at")).alias("arrival")))
+    before = (own.join(arrivals, "number").filter(F.col("step") < F.col("arrival.step"))
+              .groupBy("number").agg(F.sum("is_handoff").alias("handoffs")))
+    arrived = F.col("arrival").isNotNull()
+    hours = hours_between(F.col("opened_at"), F.col("arrival.sys_updated_at"))
+    right = F.col("recommended_group").eqNullSafe(F.col("final_resolving_group"))
+    return (tickets.join(arrivals, "number", "left").join(before, "number", "left")
+            .select("number", "final_resolving_group",
+                    F.when(arrived, F.coalesce("handoffs", F.lit(0))).cast("long").alias("handoffs_before"),
+                    F.when(hours < 0, 0.0).otherwise(hours).alias("hours_before"),
+                    "recommended_group", right.alias("routed_right"))
+            .select("*", F.when(right, F.col("handoffs_before")).otherwise(0).alias("handoffs_saved"),
+                    F.when(right, F.col("hours_before")).otherwise(0.0).alias("hours_saved")))
+
+
+def _history(tickets: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Earlier tickets of the same ``key`` at each of its opening times.
+
+    Openings and endings are first counted per minute, so that the running sums
+    of a busy key grow with the calendar and not with its tickets.
+    """
+    opened = tickets.select(key, F.col("opened_at").alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("ended"), F.lit(0).alias("breached"))
+    ended = (tickets.filter(F.col("ended_at").isNotNull())
+             .select(key, F.col("ended_at").alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("ended"), F.col("is_breached").alias("breached")))
+    counts = opened.unionByName(ended).groupBy(key, "at").agg(*[F.sum(c).alias(c) for c in ("opened", "ended", "breached")])
+    earlier = Window.partitionBy(key).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = {c: F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("opened", "ended", "breached")}
+    return counts.filter("at is not null").select(
+        key, F.col("at").alias("opened_at"), so_far["opened"].alias(f"{prefix}_prior_tickets"), so_far["ended"].alias(f"{prefix}_prior_finished"),
+        F.try_divide(so_far["breached"], so_far["ended"]).alias(f"{prefix}_prior_breach_rate"))
+
+
+def intake_history_features(cases: DataFrame) -> DataFrame:
+    """What was known of a ticket's caller and category when it was opened.
+
+    Counts earlier tickets and those of them that had ended, with their breach
+    rate.  Tickets of the same minute don't count for each other, and a ticket
+    without an opening time has nulls.
+    """
+    micros = F.round(F.col("resolution_time_hrs") * F.lit(3.6e9)).cast("long")
+    tickets = (cases.filter(F.col("opened_at").isNotNull())
+               .select("caller_id", "category", "opened_at", "is_breached",
+                       F.timestamp_add("MICROSECOND", micros, F.col("opened_at")).alias("ended_at")))
+    out = cases.select("number", "opened_at", "caller_id", "category")
+    for key, prefix in (("caller_id", "caller"), ("category", "category")):
+        out = out.join(_history(tickets, key, prefix), [key, "opened_at"], "left")
+    return out.drop("caller_id", "category").select("number", "opened_at", *[c for c in out.columns if "_prior_" in c])

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
-from caseflow.operators import anomaly, decisions, evaluation, features, segments
+from caseflow.operators import decisions, evaluation, features
 from caseflow.plans.run import CaseflowRun
 
 
@@ -44,16 +44,9 @@ def run_batch_job(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFA
         timed("process_metrics", lambda: (run.metrics(), run.transitions(), run.feature_store()))
         timed("rules", lambda: (run.transactions(), run.rules()))
 
-        def outliers():
-            store = run.feature_store()
-            z = anomaly.standardize_features(store)
-            zcols = [c for c in z.columns if c.startswith("z_")]
-            scores = run.rebuild("anomaly_scores", anomaly.isolation_scores(z, zcols, cfg))
-            flags = run.rebuild("outlier_flags", anomaly.flag_outliers(scores, "anomaly_score", cfg))
-            run.rebuild("outlier_audit", anomaly.outlier_audit(store, flags))
-
-        timed("outliers", outliers)
-        timed("segments", lambda: run.rebuild("workload_clusters", segments.workload_clusters(run.feature_store(), cfg)))
+        timed("outliers", run.outlier_flags)
+        timed("segments", run.clusters)
+        timed("complete_store", run.complete_store)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         branches = [pool.submit(model_branch), pool.submit(mining_branch)]

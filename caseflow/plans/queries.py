@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import anomaly, catalog, cleaning, decisions, evaluation, features, process, profiles, rules
-from caseflow.operators import segments
 from caseflow.operators.cases import label_distribution as _label_distribution
-from caseflow.operators.rules import RULE_SCHEMA
 from caseflow.operators.traces import TRACE_COLUMNS
 from caseflow.plans.run import CaseflowRun
-from caseflow.sources import read_table
+from caseflow.sources import read_catalog_document, write_table
 
 
 def _run(spark: SparkSession, data_dir: str) -> CaseflowRun:
@@ -284,8 +282,7 @@ def train_routing_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sizes, breach-model quality and routing accuracy as metric rows, written as the report."""
     run = _run(spark, data_dir)
-    run.models()
-    scored = run.breach_scores().join(run.routing_scores().select("number", "recommended_group"), "number")
+    scored = run.scored_tickets()
     teams = features.routing_teams(run.cases(), run.split(), run.cfg)
     routed = scored.join(teams.select("final_resolving_group"), "final_resolving_group", "left_semi")
     report = evaluation.evaluation_report(
@@ -319,44 +316,42 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest outlier flags for every ticket; writes the outlier audit."""
-    run = _run(spark, data_dir)
-    store = run.feature_store()
-    z = anomaly.standardize_features(store)
-    zcols = [c for c in z.columns if c.startswith("z_")]
-    scores = run.rebuild("anomaly_scores", anomaly.isolation_scores(z, zcols, run.cfg))
-    flags = run.rebuild("outlier_flags", anomaly.flag_outliers(scores, "anomaly_score", run.cfg))
-    run.rebuild("outlier_audit", anomaly.outlier_audit(store, flags))
-    return flags.select("number", "anomaly_score", "is_pathological")
+    return _run(spark, data_dir).outlier_flags().select("number", "anomaly_score", "is_pathological")
 
 
 def workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means workload segment of every ticket."""
-    run = _run(spark, data_dir)
-    return run.rebuild("workload_clusters", segments.workload_clusters(run.feature_store(), run.cfg))
+    return _run(spark, data_dir).clusters()
+
+
+def complete_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticket with all features, its outlier flag and its workload cluster, saved for audits."""
+    return _run(spark, data_dir).complete_store()
+
+
+def workload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How outliers differ from other tickets, and the workload clusters from each other."""
+    return profiles.workload_profile(_run(spark, data_dir).complete_store())
 
 
 def model_dispatch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dispatcher queue of test tickets scored by the saved models, written as the queue table."""
     run = _run(spark, data_dir)
-    run.models()
-    scored = run.breach_scores().join(run.routing_scores().select("number", "recommended_group"), "number")
+    scored = run.scored_tickets()
     return run.rebuild("dispatch_queue", decisions.dispatch_queue(scored, run.rules(), run.cfg))
 
 
 def model_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard headline figures from the saved model queue, rules, evaluation report and transitions.
 
-    A saved table that is missing reads as empty, so the figures are zeros
-    and nulls rather than invented numbers.
+    Queue and report are brought up to date first.
     """
     run = _run(spark, data_dir)
-    queue = read_table(spark, run.path("dispatch_queue"), decisions.QUEUE_SCHEMA)
-    saved_rules = read_table(spark, run.path("rules"), RULE_SCHEMA)
-    report = read_table(spark, run.path("evaluation_report"), evaluation.REPORT_SCHEMA)
-    transitions = read_table(spark, run.path("transitions"), process.TRANSITION_SCHEMA)
+    queue = model_dispatch_queue(spark, data_dir)
+    report = model_evaluation_report(spark, data_dir)
     auc = report.filter(F.col("metric") == "roc_auc").select(F.col("value").alias("auc"))
     routing = report.filter(F.col("metric") == "routing_accuracy").select(F.col("value").alias("accuracy"))
-    return decisions.kpi_summary(queue, saved_rules, auc, routing, process.worst_bottleneck(transitions))
+    return decisions.kpi_summary(queue, run.rules(), auc, routing, process.worst_bottleneck(run.transitions()))
 
 
 def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,3 +363,27 @@ def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_sla_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly service level per team, to spot teams that slip."""
     return profiles.group_sla_trend(_run(spark, data_dir).feature_store())
+
+
+def queue_brief_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short decision cards for every ticket in the dispatcher queue."""
+    run = _run(spark, data_dir)
+    return decisions.brief_cards(run.scored_tickets(), run.rules(), run.cfg)
+
+
+def direct_dispatch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handoffs and hours that sending test tickets straight to the recommended team would save."""
+    run = _run(spark, data_dir)
+    return profiles.direct_dispatch_savings(run.routing_scores(), run.step_features())
+
+
+def intake_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller and category history of every ticket as known at its opening."""
+    return profiles.intake_history_features(_run(spark, data_dir).cases())
+
+
+def catalog_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the maintained catalog as one nested document and returns its entries as loaded back."""
+    run = _run(spark, data_dir)
+    write_table(catalog.catalog_document(catalog.merged_catalog(run.service_catalog())), run.path("catalog_document"), "json")
+    return catalog.catalog_entries(read_catalog_document(spark, run.path("catalog_document")))

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
+from caseflow.operators import anomaly
 from caseflow.operators.cases import case_table
 from caseflow.operators.cleaning import clean_event_log
 from caseflow.operators.features import feature_store, routing_training_rows, temporal_split, with_split
@@ -34,7 +35,9 @@ from caseflow.operators.models import (
     save_model,
 )
 from caseflow.operators.process import case_process_metrics, directly_follows
+from caseflow.operators.profiles import complete_feature_store
 from caseflow.operators.rules import breach_transactions, mine_breach_rules
+from caseflow.operators.segments import workload_clusters
 from caseflow.operators.traces import event_traces, ordered_steps, step_features
 from caseflow.session import work_root
 from caseflow.sources import (
@@ -189,3 +192,26 @@ class CaseflowRun:
         """Test tickets with the team recommended by the saved routing model."""
         test = self.model_inputs().filter("split = 'test'")
         return self.saved("routing_scores", lambda: recommend_group(self.routing_model(), test))
+
+    # ---- outliers and segments ----------------------------------------
+    def outlier_flags(self) -> DataFrame:
+        """Every ticket's anomaly score and flag; also saves the audit list of flagged tickets."""
+        def scores() -> DataFrame:
+            z = anomaly.standardize_features(self.feature_store())
+            return anomaly.isolation_scores(z, [c for c in z.columns if c.startswith("z_")], self.cfg)
+
+        flags = self.saved("outlier_flags", lambda: anomaly.flag_outliers(self.saved("anomaly_scores", scores), "anomaly_score", self.cfg))
+        self.saved("outlier_audit", lambda: anomaly.outlier_audit(self.feature_store(), flags))
+        return flags
+
+    def clusters(self) -> DataFrame:
+        return self.saved("workload_clusters", lambda: workload_clusters(self.feature_store(), self.cfg))
+
+    def complete_store(self) -> DataFrame:
+        return self.saved("complete_feature_store",
+                          lambda: complete_feature_store(self.feature_store(), self.outlier_flags(), self.clusters()))
+
+    def scored_tickets(self) -> DataFrame:
+        """Test tickets with breach risk and recommended team."""
+        self.models()
+        return self.breach_scores().join(self.routing_scores().select(self.cfg.case_col, "recommended_group"), self.cfg.case_col)

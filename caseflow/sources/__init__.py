@@ -6,6 +6,7 @@ from caseflow.sources.tables import (
     CATALOG_SCHEMA,
     read_incident_log,
     read_intake_requests,
+    read_catalog_document,
     read_service_catalog,
     read_table,
     read_traces,
@@ -22,6 +23,7 @@ __all__ = [
     "CATALOG_SCHEMA",
     "read_incident_log",
     "read_intake_requests",
+    "read_catalog_document",
     "read_service_catalog",
     "read_table",
     "read_traces",

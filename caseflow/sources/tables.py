@@ -49,6 +49,11 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("subcategories", T.ArrayType(T.StringType())),
 ])
 
+CATALOG_DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("categories", T.ArrayType(T.StringType())),
+    T.StructField("cat_subcat_map", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+    T.StructField("locations", T.ArrayType(T.StringType())),
+])
 
 TRACE_SCHEMA = T.StructType([
     T.StructField("number", T.StringType()),
@@ -114,6 +119,11 @@ def read_service_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -
     return _read(spark, path, CATALOG_SCHEMA, fmt)
 
 
+def read_catalog_document(spark: SparkSession, path: str) -> DataFrame:
+    """The nested catalog document (JSON) with its declared types."""
+    return spark.read.schema(CATALOG_DOCUMENT_SCHEMA).json(path)
+
+
 def read_traces(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Saved traces with their declared types, so process mining can restart from them alone."""
     if fmt == "csv":
