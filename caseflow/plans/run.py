@@ -38,7 +38,7 @@ from caseflow.operators.process import case_process_metrics, directly_follows
 from caseflow.operators.profiles import complete_feature_store
 from caseflow.operators.rules import breach_transactions, mine_breach_rules
 from caseflow.operators.segments import workload_clusters
-from caseflow.operators.traces import event_traces, ordered_steps, step_features
+from caseflow.operators.traces import TRACE_COLUMNS, ordered_steps, step_features
 from caseflow.session import work_root
 from caseflow.sources import (
     folder_state,
@@ -46,6 +46,7 @@ from caseflow.sources import (
     read_incident_log,
     read_intake_requests,
     read_service_catalog,
+    read_traces,
     table_path,
     write_table,
 )
@@ -90,11 +91,14 @@ class CaseflowRun:
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
+    def _has(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
     def saved(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and write the artifact once per run, then read it back."""
         p = self.path(name)
         with _lock(p):
-            if not path_exists(self.spark, f"{p}/_SUCCESS"):
+            if not self._has(name):
                 write_table(build(), p)
         return self.spark.read.parquet(p)
 
@@ -118,16 +122,26 @@ class CaseflowRun:
     def cleaned_events(self) -> DataFrame:
         return self.saved("cleaned_events", lambda: clean_event_log(self.raw_log(), self.cfg))
 
+    def events(self) -> DataFrame:
+        """Cleaned events: the saved table if there is one, else the raw log, cleaned while it is scanned."""
+        if self._has("cleaned_events"):
+            return self.cleaned_events()
+        return clean_event_log(self.raw_log(), self.cfg)
+
     def traces(self) -> DataFrame:
-        return self.saved("traces", lambda: event_traces(self.cleaned_events(), self.cfg))
+        return self.saved("traces", lambda: self.step_features().select(*TRACE_COLUMNS))
 
     def step_features(self) -> DataFrame:
-        return self.saved("step_features",
-                          lambda: step_features(ordered_steps(self.traces(), self.cfg), self.cfg))
+        """Ordered events with their step features, from saved traces alone if there are any."""
+        def build() -> DataFrame:
+            rows = read_traces(self.spark, self.path("traces")) if self._has("traces") else self.events()
+            return step_features(ordered_steps(rows, self.cfg), self.cfg)
+
+        return self.saved("step_features", build)
 
     # ---- cases and process metrics ------------------------------------
     def cases(self) -> DataFrame:
-        return self.saved("case_table", lambda: case_table(self.cleaned_events(), self.cfg))
+        return self.saved("case_table", lambda: case_table(self.events(), self.cfg))
 
     def metrics(self) -> DataFrame:
         return self.saved("process_metrics",
