@@ -45,6 +45,9 @@ class CaseflowConfig:
         "Awaiting User Info", "Awaiting Vendor", "Awaiting Problem", "Awaiting Evidence",
     )
     active_state: str = "Active"
+    # A ticket in any other state than these is stalled after so many hours without an update.
+    finished_states: tuple[str, ...] = ("Resolved", "Closed")
+    stalled_hours: float = 24.0
     # Traces of a ticket with more rows than this are ordered in time slices,
     # so that one huge ticket never lands in a single task.
     max_rows_per_trace_slice: int = 200_000

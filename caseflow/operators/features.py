@@ -24,6 +24,7 @@ INTAKE_TEXT_FEATURES = (
     "category", "subcategory", "contact_type", "location", "impact", "urgency", "priority",
 )
 FLAG_FEATURES = ("has_cmdb_ci", "has_problem_id", "has_rfc", "has_vendor", "has_caused_by")
+INTAKE_FEATURES = ("open_hour", "open_dayofweek", *INTAKE_TEXT_FEATURES, *FLAG_FEATURES)
 
 
 def temporal_split(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
@@ -132,3 +133,28 @@ def routing_label_codes(cases: DataFrame, split: DataFrame, cfg: CaseflowConfig
         (F.row_number().over(Window.orderBy("final_resolving_group")) - 1).cast("int").alias("class_index"),
         "train_tickets",
     )
+
+
+def intake_drift(train: DataFrame, requests: DataFrame, features=INTAKE_FEATURES) -> DataFrame:
+    """Per model input, how far new requests differ from the training tickets.
+
+    ``drift`` is half the summed difference of the values' shares (0: the same
+    mix, 1: nothing in common).  Unseen values are those that no training
+    ticket has.  Null is a value of its own.  Shares are null when either table
+    is empty.  All inputs are counted in one pass over each table.
+    """
+    def values(df: DataFrame, trained: int, requested: int) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in features]))
+        return df.select(pairs.alias("p"), F.lit(trained).alias("trained"), F.lit(requested).alias("requested")).select("p.*", "trained", "requested")
+
+    # A row without weight keeps every feature in the report of empty tables.
+    blank = train.sparkSession.range(1).select(*[F.lit(None).alias(f) for f in features])
+    counts = (values(train, 1, 0).unionByName(values(requests, 0, 1)).unionByName(values(blank, 0, 0))
+              .groupBy("feature", "value").agg(F.sum("trained").alias("trained"), F.sum("requested").alias("requested")))
+    totals = counts.groupBy("feature").agg(F.sum("trained").alias("tickets"), F.sum("requested").alias("requests"))
+    gap = F.abs(F.try_divide("trained", "tickets") - F.try_divide("requested", "requests"))
+    unseen = F.when((F.col("trained") == 0) & (F.col("requested") > 0), F.col("requested"))
+    unseen_share = F.try_divide(F.coalesce(F.sum(unseen), F.lit(0)), F.max("requests"))
+    return counts.join(totals, "feature").groupBy("feature").agg(
+        (F.sum(gap) / 2).alias("drift"), F.count(unseen).alias("unseen_values"),
+        F.when(F.max("tickets") > 0, unseen_share).alias("unseen_share"))

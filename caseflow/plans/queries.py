@@ -244,6 +244,13 @@ def routing_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.routing_label_codes(run.cases(), run.split(), run.cfg)
 
 
+def intake_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far new intake requests differ from the training tickets, to tell when to retrain."""
+    run = _run(spark, data_dir)
+    train = features.with_split(run.cases(), run.split(), run.cfg).filter("split = 'train'")
+    return features.intake_drift(train, decisions.intake_defaults(run.intake_requests(), run.cfg))
+
+
 # ---- catalog --------------------------------------------------------------
 def natural_category_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket categories in natural display order."""

@@ -8,6 +8,8 @@ place of the sliced one.  The shared parts are common table expressions.
 
 from __future__ import annotations
 
+from caseflow.config import DEFAULT_CONFIG
+
 _TIME = r"""CASE WHEN regexp_full_match({c}, '\d{{1,2}}/\d{{1,2}}/\d{{4}} \d{{1,2}}:\d{{1,2}}')
     THEN try_strptime({c}, '%d/%m/%Y %H:%M') END"""
 
@@ -344,3 +346,20 @@ SELECT r.request_id,
        ELSE c.name IS NOT NULL AND coalesce(list_contains(c.subs, r.subcategory), false) END AS subcategory_known,
   CASE WHEN r.location IS NULL THEN NULL ELSE l.name IS NOT NULL END AS location_known
 FROM req r LEFT JOIN cats c ON c.name = r.category LEFT JOIN locs l ON l.name = r.location"""
+
+INTAKE_DRIFT_SQL = f"""WITH {CODES_CTE},
+req AS (SELECT DISTINCT ON (request_id) """ + ", ".join(
+    f"coalesce({c}, {v!r}) AS {c}" for c, v in DEFAULT_CONFIG.intake_defaults.items()) + """ FROM intake_requests),
+pairs AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS value, {a} AS a, {1 - a} AS b FROM {t}"
+    for c in DEFAULT_CONFIG.intake_defaults for t, a in (("train", 1), ("req", 0))) + """),
+shares AS (SELECT feature, value, sum(a) / (SELECT count(*) FROM train) AS a, sum(b) / (SELECT count(*) FROM req) AS b
+  FROM pairs GROUP BY feature, value)
+SELECT feature, sum(abs(a - b)) / 2 AS drift, count(*) FILTER (a = 0) AS unseen_values,
+  coalesce(sum(b) FILTER (a = 0), 0) AS unseen_share FROM shares GROUP BY feature"""
+
+STALLED_TICKETS_SQL = f"""WITH {TRACE_STEPS_CTE},
+waits AS (SELECT *, (epoch_us(coalesce(next_time, (SELECT max(sys_updated_at) FROM cleaned))) - epoch_us(sys_updated_at)) / 3.6e9 AS idle_hours
+  FROM steps WHERE sys_updated_at IS NOT NULL AND coalesce(incident_state, '') NOT IN ('Resolved', 'Closed'))
+SELECT number, sys_updated_at AS idle_since, next_time AS idle_until, idle_hours, incident_state, assignment_group
+FROM waits WHERE idle_hours > 24"""

@@ -17,7 +17,8 @@ micro-batch:
 
 The metrics table is the latest version of each ticket; the transition
 table is the latest totals, ranked.  Both equal the batch jobs over the
-rows read so far.
+rows read so far.  The same versions hold each ticket's silences, so a late
+row splits, shortens or withdraws the alerts on stalled tickets.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
+from caseflow.functions import hours_between
 from caseflow.operators.cleaning import clean_event_log
 from caseflow.operators.process import METRIC_COLUMNS, case_process_metrics
 from caseflow.operators.traces import ordered_steps, step_features
@@ -89,10 +91,11 @@ class ProcessStreamState:
             self._write(metrics, "metric_versions", batch_id)
             new_edges = self._ticket_edges(feats)
             self._write(new_edges, "edge_versions", batch_id)
+            self._write(self._silences(feats), "silence_versions", batch_id)
         finally:
             feats.unpersist()
 
-        old_edges = self._latest(self._read("edge_versions", before=batch_id), touched.select(case))
+        old_edges = self._latest("edge_versions", touched.select(case), before=batch_id)
         totals = self._read("edge_totals", before=batch_id)
         if totals is not None:
             last = totals.agg(F.max("batch_id")).first()[0]
@@ -124,24 +127,49 @@ class ProcessStreamState:
                      F.count(micros).alias("timed_pairs"),
                      F.coalesce(F.sum(micros), F.lit(0)).cast("long").alias("micros")))
 
-    def _latest(self, versions: DataFrame | None, tickets: DataFrame | None = None) -> DataFrame | None:
-        """Rows of each ticket's most recent version."""
-        if versions is None:
+    def _silences(self, feats: DataFrame) -> DataFrame:
+        """Waits after an event of an unfinished ticket that are too long or haven't ended."""
+        cfg = self.cfg
+        state, since = F.col(cfg.state_col), F.col(cfg.event_time_col)
+        finished = F.coalesce(state.isin(*cfg.finished_states), F.lit(False))
+        return (feats.filter(since.isNotNull() & ~finished)
+                .filter(F.col("next_time").isNull() | (F.col("step_duration_hrs") > cfg.stalled_hours))
+                .select(cfg.case_col, since.alias("idle_since"), F.col("next_time").alias("idle_until"), state, cfg.group_col))
+
+    def _latest(self, name: str, tickets: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
+        """Rows of each ticket's most recent version, which may have none.
+
+        Only the metrics have a row for every ticket in every version, so they name the latest one.
+        """
+        versions, metrics = self._read(name, before), self._read("metric_versions", before)
+        if versions is None or metrics is None:
             return None
         case = self.cfg.case_col
         if tickets is not None:
-            versions = versions.join(tickets, case, "left_semi")
-        newest = versions.groupBy(case).agg(F.max("batch_id").alias("batch_id"))
+            metrics = metrics.join(tickets, case, "left_semi")
+        newest = metrics.groupBy(case).agg(F.max("batch_id").alias("batch_id"))
         return versions.join(newest, [case, "batch_id"], "inner")
 
     # ---- results ------------------------------------------------------
     def metrics(self) -> DataFrame:
         """Current per-ticket process metrics."""
-        latest = self._latest(self._read("metric_versions"))
+        latest = self._latest("metric_versions")
         if latest is None:
             raise FileNotFoundError(self.folder("metric_versions"))
         return latest.select(*METRIC_COLUMNS)
 
+    def stalled_tickets(self) -> DataFrame:
+        """Silences of unfinished tickets above the limit; one that lasts is measured up to the newest event of all tickets."""
+        cfg = self.cfg
+        silences = self._latest("silence_versions")
+        if silences is None:
+            raise FileNotFoundError(self.folder("silence_versions"))
+        now = self._read("events").agg(F.max(cfg.event_time_col)).scalar()
+        return (silences.withColumn("_end", F.coalesce(F.col("idle_until"), now))
+                .withColumn("idle_hours", hours_between(F.col("idle_since"), F.col("_end")))
+                .filter(F.col("idle_hours") > cfg.stalled_hours)
+                .select(cfg.case_col, "idle_since", "idle_until", "idle_hours", cfg.state_col, cfg.group_col))
+
     def transitions(self) -> DataFrame:
         """Current directly-follows graph, ranked as in the batch job."""
         totals = self._read("edge_totals")

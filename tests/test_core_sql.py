@@ -44,6 +44,7 @@ CASES = [
     ("intake_feature_matrix", Q.intake_feature_matrix, R.INTAKE_FEATURE_MATRIX_SQL),
     ("routing_training_rows", Q.routing_training_rows, R.ROUTING_TRAINING_ROWS_SQL),
     ("routing_label_codes", Q.routing_label_codes, R.ROUTING_LABEL_CODES_SQL),
+    ("intake_drift_report", Q.intake_drift_report, R.INTAKE_DRIFT_SQL),
     ("intake_catalog_check", Q.intake_catalog_check, R.INTAKE_CATALOG_CHECK_SQL),
 ]
 

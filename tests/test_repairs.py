@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_CONFIG
 from caseflow.functions.expressions import format_fixed, parse_day_first
+from caseflow.operators import features
 from caseflow.operators.profiles import group_sla_trend, trace_variants
 from caseflow.plans.run import run_folder
 from caseflow.sources import INCIDENT_LOG_SCHEMA, read_incident_log
@@ -62,6 +63,31 @@ def test_stream_batch_with_corrupt_rows_only(spark, sf001, tmp_path):
     assert state.metrics().count() == before > 0
 
 
+def test_late_rows_correct_transitions_and_alerts(spark, tmp_path):
+    # Made-up updates: number, update counter, state, day and hour in July 2024.
+    def batch(*rows):
+        cells = [{"number": n, "sys_mod_count": k, "incident_state": s, "sys_updated_at": f"{day}/7/2024 {hour}:00"} for n, k, s, day, hour in rows]
+        return spark.createDataFrame([tuple(c.get(f) for f in INCIDENT_LOG_SCHEMA.fieldNames()) for c in cells], INCIDENT_LOG_SCHEMA)
+
+    def now():
+        edges = {(r.incident_state, r.next_state): r.frequency for r in state.transitions().collect()}
+        return edges, {(r.number, r.idle_since.day, r.idle_hours) for r in state.stalled_tickets().collect()}
+
+    state = ProcessStreamState(spark, str(tmp_path / "state"))
+    state.apply_batch(batch(("A", 0, "New", 1, 0), ("A", 2, "Active", 3, 0), ("B", 0, "New", 3, 0), ("B", 1, "Active", 3, 1), ("B", 2, "Closed", 3, 2)), 0)
+    assert now() == ({("New", "Active"): 2, ("Active", "Closed"): 1}, {("A", 1, 48.0)})
+    state.apply_batch(batch(("A", 1, None, 2, 0), ("C", 0, "Closed", 5, 0)), 1)  # A has no pair of known states left
+    assert now() == ({("New", "Active"): 1, ("Active", "Closed"): 1}, {("A", 3, 48.0)})
+    state.apply_batch(batch(("A", 3, "Resolved", 3, 1)), 2)
+    assert now() == ({("New", "Active"): 1, ("Active", "Closed"): 1, ("Active", "Resolved"): 1}, set())
+
+
+def test_drift_of_empty_tables(spark):
+    some = spark.createDataFrame([("a",), (None,)], "category string")
+    got = [features.intake_drift(a, b, ["category"]).first()[1:] for a, b in ((some, some.limit(0)), (some.limit(0), some), (some, some))]
+    assert got == [(None, 0, None), (None, 2, None), (0.0, 0, 0.0)]
+
+
 def test_trace_variants(spark):
     steps = spark.createDataFrame([("a", 1, "New"), ("a", 2, "Closed"), ("b", 2, "Closed"), ("b", 1, "New"), ("c", 1, "New"), ("c", 2, None)],
                                   "number string, step long, incident_state string")
