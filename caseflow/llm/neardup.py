@@ -14,23 +14,31 @@ from caseflow.llm.components import connected_components
 from caseflow.llm.shared import checkpointed, join_groups, split_by_ids
 from caseflow.llm.words import joined_words, mix, shingle_set, text_batches
 
-#: 36 bands of 7 coordinates miss a pair of similarity 0.85 once in a million times.
-BANDS, ROWS = 36, 7
+#: Bands of a signature, and the most coordinates in each.
+BANDS, MOST_ROWS = 36, 7
 
-_SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
-_MIXERS = np.random.default_rng(11).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
+_SHIFTS = np.arange(BANDS * MOST_ROWS, dtype=np.uint32)[:, None]
+_MIXERS = np.random.default_rng(11).integers(1, 2**63, MOST_ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """All MinHash coordinates of a non-empty shingle set, from two permutations.
+def band_rows(percent: int) -> int:
+    """Coordinates per band: the most with which a pair of this similarity is missed at most once in a million times.
+
+    That is 7 for 85 percent and 5 for 80.
+    """
+    return max((r for r in range(1, MOST_ROWS + 1) if (1 - (percent / 100) ** r) ** BANDS <= 1e-6), default=1)
+
+
+def signature(shingles: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` MinHash coordinates of a non-empty shingle set, from two permutations.
 
     The first permutation places the shingles on a circle of 2**32 positions.
     Coordinate k is the least value of the second one after a shift by k.
     """
     placed = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_SHIFTS), 2**32 - 1, np.uint32)
+    least = np.full(size, 2**32 - 1, np.uint32)
     for i in range(0, len(placed), 512):
-        y = placed[i:i + 512] + _SHIFTS
+        y = placed[i:i + 512] + _SHIFTS[:size]
         y *= np.uint32(0x9E3779B1)
         y ^= y >> np.uint32(15)
         y *= np.uint32(0x85EBCA77)
@@ -38,17 +46,17 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket key per band; keys of different bands differ."""
-    rows = signature(shingles).reshape(BANDS, ROWS).astype(np.uint64)
-    return mix((rows * _MIXERS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+def band_keys(shingles: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit bucket key per band of ``rows`` coordinates; keys of different bands differ."""
+    bands = signature(shingles, BANDS * rows).reshape(BANDS, rows).astype(np.uint64)
+    return mix((bands * _MIXERS[:rows]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def _set_key(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], band_size: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         seen: dict[bytes, tuple] = {}
         rows = []
@@ -56,7 +64,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             joined = joined_words(text)
             if joined not in seen:
                 s = shingle_set(joined)
-                seen[joined] = (len(s), _set_key(s), band_keys(s)) if len(s) else (0, None, None)
+                seen[joined] = (len(s), _set_key(s), band_keys(s, band_size)) if len(s) else (0, None, None)
             rows.append(seen[joined])
         yield pa.record_batch([batch.column(0), pa.array([r[0] for r in rows], pa.int64()),
                                pa.array([r[1] for r in rows], pa.binary()),
@@ -156,7 +164,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     n_shingles, component_id (the smallest doc_id of the group) and kept.
     """
     texts = docs.select("doc_id", "text")
-    rows = checkpointed(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_key binary, bands array<long>"))
+    band_size = band_rows(percent)
+    rows = checkpointed(texts.mapInArrow(lambda batches: _describe(batches, band_size), "doc_id long, n_shingles long, set_key binary, bands array<long>"))
     known = rows.where("doc_id is not null and set_key is not null")
     classes = checkpointed(known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
                                                         F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")))

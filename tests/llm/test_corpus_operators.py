@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from caseflow.llm.components import connected_components
 from caseflow.llm.dedup import drop_exact_duplicates, exact_duplicates
 from caseflow.llm.fingerprints import edited_fingerprints, fingerprint, likeness
 from caseflow.llm.language import identify_languages
 from caseflow.llm.lattice import expected_pieces, first_weights, forward, load_trie, score_texts
 from caseflow.llm.mixing import mix_documents
-from caseflow.llm.neardup import drop_near_duplicates, near_duplicates
+from caseflow.llm.neardup import band_keys, band_rows, drop_near_duplicates, near_duplicates
 from caseflow.llm.packing import first_fit_decreasing, pack_documents
 from caseflow.llm.quality import classify_quality, drop_low_quality
 from caseflow.llm.tokencount import token_counts
@@ -106,6 +107,23 @@ def test_near_duplicates(docs, rows):
     assert left.columns == docs.columns and left.count() == sum(root(i) == i for i in sets)
 
 
+def test_pipeline_drops_near_copies_from_80_percent_up(spark):
+    data = []
+    for i, n in enumerate((48, 49, 54)):  # one changed word: similarity 39/49, 40/50 and 45/55
+        words = [f"w{i}x{k}" for k in range(n)]
+        data += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:20] + ["other"] + words[21:]))]
+    left = corpus_pipeline.near_copies(spark, spark.createDataFrame(data, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 4]
+
+
+def test_bands_find_pairs_at_the_limit():
+    for percent, shared in ((80, 40), (85, 51)):
+        rng, only = np.random.default_rng(4), (shared * 100 // percent - shared) // 2
+        for _ in range(20_000):
+            s = rng.integers(0, 2**64, shared + 2 * only, dtype=np.uint64)
+            assert (band_keys(s[only:], band_rows(percent)) == band_keys(s[:shared + only], band_rows(percent))).any()
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 50)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
