@@ -55,11 +55,12 @@ def _training_sample(train: DataFrame, cfg: CaseflowConfig) -> DataFrame:
     """About ``max_training_rows`` training tickets, drawn by a hash of the ticket id, cached.
 
     Boosting passes over its rows several times per round, so their number is
-    bounded.  So few rows need only ``training_partitions`` tasks per pass.
+    bounded.  So few rows need only ``training_partitions`` tasks per pass; the
+    shuffle lets all tasks share the reading of the whole table.
     """
     share = min(1.0, cfg.max_training_rows / max(1, train.count()))
     draw = F.pmod(F.xxhash64(F.col(cfg.case_col), F.lit(cfg.seed)), F.lit(2**31)) / F.lit(float(2**31))
-    return train.filter(draw < share).coalesce(cfg.training_partitions).persist()
+    return train.filter(draw < share).repartition(cfg.training_partitions, cfg.case_col).persist()
 
 
 def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> PipelineModel:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from caseflow.config import DEFAULT_CONFIG
 from caseflow.operators import decisions, evaluation, features, rules
+from caseflow.operators.models import _training_sample
 from caseflow.operators.ranking import exact_percentile, range_bucket, two_level_rank
 
 
@@ -119,6 +123,18 @@ def test_queue_order_and_paging(spark):
     assert decisions.queue_page(rows, 50, 50).first()["has_more"] is False
 
 
+def test_training_sample_is_read_by_all_tasks(spark):
+    def add_task(batches):
+        for b in batches:
+            yield pa.record_batch([b.column(0), pa.array([TaskContext.get().partitionId()] * b.num_rows, pa.int64())], ["number", "task"])
+
+    tickets = spark.range(0, 800, 1, 8).select(F.format_string("INC%04d", "id").alias("number"))
+    sample = _training_sample(tickets.mapInArrow(add_task, "number string, task long"), DEFAULT_CONFIG)
+    assert sample.count() == 800 and sample.select("task").distinct().count() == 8
+    assert sample.select(F.spark_partition_id()).distinct().count() == DEFAULT_CONFIG.training_partitions
+    sample.unpersist()
+
+
 def test_two_level_rank_and_percentile(spark):
     df = spark.range(5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("k"),
                                   ((F.col("id") * 31) % 101).cast("double").alias("v"))
