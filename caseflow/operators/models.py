@@ -36,13 +36,11 @@ _FILL = (
 
 
 def _encoders(train: DataFrame) -> tuple[list, int]:
-    """Fit the fill step and the ordinal encoders on training rows; returns stages and max arity."""
-    stages = [SQLTransformer(statement=_FILL)] + [
-        StringIndexer(inputCol=c, outputCol=f"_{c}_code", stringOrderType="alphabetAsc", handleInvalid="keep")
-        for c in INTAKE_TEXT_FEATURES
-    ]
-    fitted = Pipeline(stages=stages).fit(train).stages
-    arity = max(len(m.labels) for m in fitted[1:]) + 1
+    """Fit the fill step and the ordinal encoders on all training rows, in one pass; returns stages and max arity."""
+    codes = StringIndexer(inputCols=list(INTAKE_TEXT_FEATURES), outputCols=[f"_{c}_code" for c in INTAKE_TEXT_FEATURES],
+                          stringOrderType="alphabetAsc", handleInvalid="keep")
+    fitted = Pipeline(stages=[SQLTransformer(statement=_FILL), codes]).fit(train).stages
+    arity = max(map(len, fitted[1].labelsArray)) + 1
     assembler = VectorAssembler(
         inputCols=["_open_hour", "_open_dayofweek"] + [f"_{c}_code" for c in INTAKE_TEXT_FEATURES]
         + list(FLAG_FEATURES),
@@ -65,9 +63,9 @@ def _training_sample(train: DataFrame, cfg: CaseflowConfig) -> DataFrame:
 
 def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> PipelineModel:
     """Gradient-boosted trees for the breach label on training tickets."""
+    stages, arity = _encoders(train)
     train = _training_sample(train.withColumn("_label", F.col("is_breached").cast("double")), cfg)
     try:
-        stages, arity = _encoders(train)
         encoded = PipelineModel(stages=stages).transform(train)
         gbt = GBTClassifier(
             featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_breach_pred",
@@ -121,11 +119,11 @@ def fit_routing_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
     0/1 label; the team models are fitted concurrently from one cached
     encoded table, and the team with the largest margin wins.
     """
+    stages, arity = _encoders(train)
+    labels = StringIndexer(inputCol="final_resolving_group", outputCol="_route_label",
+                           stringOrderType="alphabetAsc").fit(train)
     train = _training_sample(train, cfg)
     try:
-        stages, arity = _encoders(train)
-        labels = StringIndexer(inputCol="final_resolving_group", outputCol="_route_label",
-                               stringOrderType="alphabetAsc").fit(train)
         encoded = labels.transform(PipelineModel(stages=stages).transform(train))
         classes = list(range(len(labels.labels)))
         encoded = encoded.select(FEATURES_COL, *[(F.col("_route_label") == k).cast("double").alias(f"_is{k}")

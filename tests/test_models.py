@@ -3,16 +3,32 @@ and both models beat trivial baselines."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
+from caseflow.config import DEFAULT_CONFIG
 from caseflow.operators import evaluation, features
-from caseflow.operators.models import load_model, predict_breach, recommend_group
+from caseflow.operators.models import fit_breach_model, fit_routing_model, load_model, predict_breach, recommend_group
 from caseflow.plans import queries as Q
 from caseflow.plans.run import CaseflowRun
 
 INPUTS = ["open_hour", "open_dayofweek", *features.INTAKE_TEXT_FEATURES, *features.FLAG_FEATURES]
 
 
+def test_encoders_know_the_categories_of_all_training_tickets(spark):
+    n = F.col("id")
+    train = spark.range(400).select(
+        F.format_string("INC%04d", n).alias("number"), (n % 24).alias("open_hour"), (n % 7).alias("open_dayofweek"),
+        F.format_string("Category %02d", F.least(n, F.lit(30))).alias("category"),
+        *[F.lit("x").alias(c) for c in features.INTAKE_TEXT_FEATURES[1:]], *[F.lit(0).alias(c) for c in features.FLAG_FEATURES],
+        (n % 2).alias("is_breached"), F.format_string("Group %d", n % 2).alias("final_resolving_group"))
+    cfg = replace(DEFAULT_CONFIG, max_training_rows=100, breach_rounds=1, routing_rounds=1)
+    for fit in (fit_breach_model, fit_routing_model):
+        codes = fit(train, cfg).transform(train).select("category", "_category_code").distinct().collect()
+        assert sorted((r[0], r[1]) for r in codes) == [(f"Category {i:02d}", i) for i in range(31)]
+
+
 def test_breach_model_laws(spark, sf01):
     scored = Q.train_breach_model(spark, sf01)
     rows = scored.collect()
