@@ -10,15 +10,17 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions import count_at_most
 from caseflow.llm.shared import checkpointed, join_groups
 from caseflow.llm.words import text_batches
 
 _MANIFEST = "file string, records long, bytes long, sha256 string"
 _RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
             "payload_digest string, payload binary")
+_KEYS = ["url", "page_id", "digest"]
 _SPACE = uuid.UUID("5d3c1b1e-6a0f-4c55-9d5e-0f6f3c7f2a11")
 
 
@@ -72,12 +74,33 @@ class _Shard:
         return self.name, self.records, self.bytes, self.digest.hexdigest()
 
 
+def _ranges(rows: DataFrame, part_bytes: int) -> tuple[int, Column]:
+    """Splits ``rows`` into key ranges of about ``part_bytes`` bytes of payload: their number, and the range of a row.
+
+    The bounds come from a sample by hash of the keys, so they depend on the
+    rows alone and not on how these are partitioned.
+    """
+    size = rows.agg(F.count("*").alias("n"), F.sum(F.octet_length("payload")).alias("bytes")).first()
+    parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), (size.bytes or 0) // part_bytes + 1)
+    if parts == 1:
+        return 1, F.lit(0)
+    chance = F.pmod(F.xxhash64(*_KEYS), F.lit(2**31)) / 2**31
+    sample = rows.select(*_KEYS).where(chance < 100 * parts / size.n).collect()
+    sample.sort(key=lambda r: [(v is not None, v) for v in r])  # as Spark sorts: nulls first
+    kinds = dict(rows.dtypes)
+    bounds = [F.struct(*(F.lit(sample[len(sample) * i // parts][k]).cast(kinds[k]).alias(k) for k in _KEYS))
+              for i in range(1, parts) if sample]
+    return parts, count_at_most(F.struct(*_KEYS), F.array(*bounds)) if bounds else F.lit(0)
+
+
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = 2**28, least_bytes: int = 100,
-                   date: str = "2024-07-01T00:00:00Z") -> DataFrame:
+                   date: str = "2024-07-01T00:00:00Z", part_bytes: int = 2**24) -> DataFrame:
     """Writes a record for each page and returns the manifest (also saved in ``folder``/manifest).
 
-    The records are range-sorted by url, page_id and digest, so the same pages
-    in the same partitions give the same files.  A file is closed once it has
+    The records are range-sorted by url, page_id and digest.  A task writes a
+    range of about ``part_bytes`` bytes of payload, or more if that takes more
+    ranges than shuffle partitions.  With the same settings, the same pages give
+    the same files, however they are partitioned.  A file is closed once it has
     ``file_bytes`` compressed bytes.  It is written under a temporary name, and a task that runs again
     replaces it with equal content; readers follow the manifest alone.
 
@@ -111,8 +134,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 2**28, least
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
-    keys = ["url", "page_id", "digest"]
-    ready.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
+    parts, part = _ranges(rows, part_bytes)
+    ready.repartitionById(parts, part).sortWithinPartitions(*_KEYS).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
 

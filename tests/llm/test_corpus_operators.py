@@ -169,6 +169,18 @@ def test_archives_return_what_was_written(spark, tmp_path):
         assert got[page].payload == (None if revisit else payload)
 
 
+def test_archives_do_not_depend_on_partitions(spark, tmp_path):
+    df = spark.range(20_000).selectExpr("id as page_id", "if(id % 50 = 0, null, concat('http://', sha(string(id)))) as url", "repeat('x', int(id % 90)) as html")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        manifests = [write_archives(pages, f"{tmp_path}/{name}").orderBy("file").collect() for name, pages in (("a", df), ("b", df.repartition(5)))]
+        split = [write_archives(pages, f"{tmp_path}/{name}", part_bytes=2**17).orderBy("file").collect() for name, pages in (("c", df), ("d", df.repartition(5)))]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert manifests[0] == manifests[1] and split[0] == split[1]
+    assert len(split[0]) == 7 and max(r.records for r in split[0]) < 5000 and sum(r.records for r in split[0]) == 20_000
+
+
 def test_lattice_sums_all_segmentations():
     step, _ = load_trie(_vocabulary("piece_bpe_32k.model"))
     weight = first_weights(_vocabulary("piece_bpe_32k.model"))
