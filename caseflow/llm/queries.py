@@ -15,11 +15,17 @@ from caseflow.llm.lattice import score_texts
 from caseflow.llm.mixing import mix_documents
 from caseflow.llm.neardup import near_duplicates
 from caseflow.llm.packing import pack_documents
+from caseflow.llm.periodic import collapse_periodic_runs
 from caseflow.llm.quality import classify_quality
 from caseflow.llm.tokencount import token_counts
+from caseflow.llm.urlfilter import judge_urls
 from caseflow.llm.warc import read_archives, write_archives
+from caseflow.llm.whitening import whiten
 from caseflow.session import work_root
 
+#: Sites whose pages are wanted or unwanted; a rule also holds for subdomains.
+SITES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -90,3 +96,27 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document as its text shows it, learned without the held-out quarter of them."""
     found = identify_languages(_table(spark, sf_dir, "documents"), _fold(4) != 2)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages may be used, judged by their URLs alone before any is parsed."""
+    return judge_urls(_table(spark, sf_dir, "pages"), SITES)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every text: their number, the strongest one, and checksums of all runs and of the text without repeats."""
+    lines = F.transform("runs", lambda r: F.concat(r.start.cast("string"), F.lit(","), r.length.cast("string"), F.lit(","), r.period.cast("string"), F.lit("\n")))
+    return collapse_periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings on their 16 main components with equal variance, and each one's squared distance from the mean.
+
+    ``deviation`` is null where a long can't hold it; ``deviation_wide`` still does.
+    """
+    white = whiten(_table(spark, sf_dir, "embeddings"))
+    return white.select("vec_id", "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", "explained",
+                        "identity_error", F.col("deviation").alias("deviation_wide"))
