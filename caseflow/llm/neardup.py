@@ -84,67 +84,67 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity.
+def _with_sets(pairs: DataFrame, sets: DataFrame, common: DataFrame | None = None) -> DataFrame:
+    """Adds the shingle sets ``sa`` and ``sb`` to the pairs (a, b), and a's row of ``common`` where given.
 
     A set with many partners is copied to 256 groups of them, so no task gets all.
     """
-    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(256)))
-    left = pairs.select("a", "part").distinct().join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("sa")), "a")
+    pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(256)))
+    left = pairs.select("a", "salt").distinct().join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("sa")), "a")
+    if common is not None:
+        left = left.join(common, "a", "left")
     right = pairs.join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("sb")), "b")
-    both = F.size(F.array_intersect("sa", "sb"))
-    return (right.join(left, ["a", "part"]).withColumn("both", both)
-            .where(F.col("both") * 100 >= (F.size("sa") + F.size("sb") - F.col("both")) * percent).select("a", "b"))
+    return right.join(left, ["a", "salt"]).drop("salt")
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles.view(np.uint64) >> np.uint64(48)).astype(np.int64)
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity."""
+    return (_with_sets(pairs, sets).withColumn("both", F.size(F.array_intersect("sa", "sb")))
+            .where(F.col("both") * 100 >= (F.size("sa") + F.size("sb") - F.col("both")) * percent).select("a", "b"))
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(2**16, np.int64)
-    for batch in batches:
-        total += np.bincount(_slots(batch.column(0).flatten().to_numpy()), minlength=len(total))
-    yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["slot", "n"])
+def _common_differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each a with many partners b: the shingles in which it differs from an eighth of them or more, by a sample of 32 to 64."""
+    many = checkpointed(pairs.groupBy("a").agg(F.count("*").alias("partners")).where("partners >= 64"))
+    sample = join_groups(pairs, many, ["a"]).where("pmod(xxhash64(b), partners div 32) = 0").select("a", "b")
+    differing = _with_sets(sample, sets).select("a", F.explode(F.concat(F.array_except("sa", "sb"), F.array_except("sb", "sa"))).alias("shingle"))
+    return (differing.groupBy("a", "shingle").count().where("count >= 4")
+            .groupBy("a").agg(F.sort_array(F.collect_list("shingle")).alias("common")))
 
 
-def _unconnected_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of ``sets`` (set_key, shingles, part) in different parts that may reach the similarity.
+def _unconnected_pairs(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets b that may reach the similarity, of those that share an a in ``stars`` (a, b, part, linked) but no part.
 
-    Exact, and short of comparing all pairs: put the shingles of all sets in one
-    order, rare ones first.  If two sets are alike, the first shingle that they
-    share stands so early in both that enough others can follow.  A copy with
-    many edits has too many shingles of its own before it.  Shingles are ordered
-    by the counts of 65,536 slots, which any amount of data fits.
+    Copies of one text share most of their shingles even where they are too
+    unlike to link, so whole sets would bring nearly all pairs together.  Each
+    set is therefore reduced to its difference from a: the shingles that only one
+    of the two has.  The difference between two sets is also that between their
+    differences.  If it is small enough for a link while one of them isn't linked
+    to a, the two differences share more than half of the smaller one.  With
+    the shingles in one order, those that few differences hold first, they then
+    share one of the first.  (Two sets whose differences are small enough not to
+    need any shared shingle are both linked to a.)
     """
-    counts = np.zeros(2**16, np.int64)
-    for row in sets.select("shingles").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
-        counts[row.slot] = row.n
-
-    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            keys, parts, shingles, at, sizes = [], [], [], [], []
-            for i, values in enumerate(batch.column(1)):
-                values = values.values.to_numpy()
-                most = len(values) * (100 - percent) // 100 + 1
-                order = np.lexsort((values, counts[_slots(values)]))[:most]
-                keys += [i] * len(order)
-                shingles.append(values[order])
-                at.append(np.arange(len(order)))
-                sizes.append(np.full(len(order), len(values)))
-            rows = pa.array(keys, pa.int64())
-            columns = [np.concatenate(c).astype(np.int64) if c else np.empty(0, np.int64) for c in (shingles, at, sizes)]
-            yield pa.record_batch([batch.column(0).take(rows), batch.column(2).take(rows), *map(pa.array, columns)],
-                                  ["set_key", "part", "shingle", "at", "n"])
-
-    larger = sets.select("set_key", "shingles", "part").mapInArrow(
-        first_shingles, "set_key binary, part long, shingle long, at long, n long")
-    smaller = (larger.where(F.col("at") * (100 + percent) <= F.col("n") * (100 - percent))
-               .select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("set_key", "part", "at", "n"))))
-    follow = F.least(F.col("n") - F.col("at"), F.col("n_2") - F.col("at_2"))
-    return (larger.join(smaller, "shingle").where("part <> part_2 and (n > n_2 or n = n_2 and set_key < set_key_2)")
-            .where(follow * (100 + percent) >= (F.col("n") + F.col("n_2")) * percent)
-            .select(F.col("set_key").alias("a"), F.col("set_key_2").alias("b")).distinct())
+    # Sets of n and m shingles are linked if they differ in at most (n + m) * loose / tight shingles.
+    loose, tight = 100 - percent, 100 + percent
+    none = F.array().cast("array<bigint>")
+    added, removed = F.array_except("sb", "sa"), F.array_except("sa", "sb")
+    ordered = F.concat(F.array_except(added, "common"), F.array_except(removed, "common"), F.array_intersect("common", F.concat(added, removed)))
+    few = F.expr(f"size - greatest(0, floor((size * {tight} + (n_a - n) * {loose}) / {2 * tight}))").cast("int")
+    most = F.expr(f"n * {loose} div {percent} + 1").cast("int")
+    reduced = (_with_sets(stars, sets, _common_differences(stars, sets)).withColumn("common", F.coalesce("common", none))
+               .select("a", "b", "part", "linked", F.size("sb").alias("n"), F.size("sa").alias("n_a"), ordered.alias("rest"))
+               .withColumn("size", F.size("rest")).withColumn("most", F.when(~F.col("linked"), most).otherwise(0))
+               .withColumn("few", F.when(F.col("linked"), few).otherwise(F.least(few, F.expr(f"n * {loose} div {2 * percent} + 1").cast("int")))))
+    reduced = checkpointed(reduced.withColumn("rest", F.slice("rest", 1, F.greatest("most", "few"))))
+    larger = (reduced.where("not linked")
+              .select("a", "b", "part", "n", "size", F.posexplode(F.slice("rest", 1, F.col("most"))).alias("at", "shingle")))
+    smaller = reduced.select("a", "linked", *(F.col(c).alias(f"{c}_2") for c in ("b", "part", "n", "size")),
+                             F.posexplode(F.slice("rest", 1, F.col("few"))).alias("at_2", "shingle"))
+    follow = F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2"))
+    return (larger.join(smaller, ["a", "shingle"]).where("part <> part_2 and (linked or size > size_2 or size = size_2 and b < b_2)")
+            .where(follow * 2 * tight >= (F.col("size") + F.col("size_2")) * tight - (F.col("n") + F.col("n_2")) * loose)
+            .select(F.col("b").alias("a"), F.col("b_2").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -154,9 +154,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Jaccard similarity of at least ``percent`` / 100; a text of fewer words is
     one shingle.  Documents with equal sets are handled as one.  The others meet
     in the buckets of their MinHash bands, and each candidate pair is checked on
-    the full sets.  In a bucket, all members are first compared with the one of
-    the smallest doc_id.  Where that leaves members unconnected, all pairs that
-    can still be alike are found by their rarest shingles, so that no link is lost.
+    the full sets.  In a bucket, all members are first compared with the most
+    typical one.  Where that leaves members unconnected, all pairs that can still
+    be alike are found by how they differ from it, so that no link is lost.
 
     Null, empty and blank texts have no shingles and no links.  Rows that repeat
     a doc_id are described one by one.  Rows with a null doc_id are kept and
@@ -170,26 +170,27 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = checkpointed(known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
                                                         F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")))
     spread = classes.select(F.explode("bands").alias("bucket"), "first_id", "set_key", "n")
-    pivots = checkpointed(spread.groupBy("bucket").agg(F.min("first_id").alias("pivot_id"), F.count("*").alias("members"))
-                          .where("members > 1"))
-    meeting = checkpointed(join_groups(split_by_ids(spread, pivots.select("bucket"), "bucket")[0], pivots, ["bucket"]))
+    shared = checkpointed(spread.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+    meeting = checkpointed(join_groups(split_by_ids(spread, shared.select("bucket"), "bucket")[0], shared, ["bucket"]))
     sets = checkpointed(split_by_ids(texts, meeting.select("first_id").distinct(), "doc_id")[0].select("text")
                         .mapInArrow(_sets, "set_key binary, shingles array<long>").dropDuplicates(["set_key"]))
 
-    heads = meeting.where("first_id = pivot_id").groupBy("bucket", "members").agg(F.min("set_key").alias("a"), F.min_by("n", "set_key").alias("size"))
-    stars = (join_groups(meeting.drop("members"), checkpointed(heads), ["bucket"]).where(_alike(F.col("n"), F.col("size"), percent))
-             .select("a", F.col("set_key").alias("b")).where("a <> b").distinct())
-    links = checkpointed(_confirmed(stars, sets, percent))
+    # The head of a bucket is the set that meets most others anywhere: the most typical copy.
+    met = meeting.groupBy("set_key").agg(F.sum("members").alias("met"))
+    heads = checkpointed(meeting.join(met, "set_key").groupBy("bucket").agg(F.max(F.struct("met", F.col("set_key").alias("a"), F.col("n").alias("n_a"))).alias("head"))
+                         .select("bucket", "head.a", "head.n_a"))
+    stars = checkpointed(join_groups(meeting.select("bucket", "set_key", "n"), heads, ["bucket"])
+                         .select("a", F.col("set_key").alias("b"), "n_a", "n").where("a <> b").distinct())
+    links = checkpointed(_confirmed(stars.where(_alike(F.col("n"), F.col("n_a"), percent)).select("a", "b"), sets, percent))
     # The smallest head that a set is linked to, and that head's own: most sets of a group agree on it.
     first = checkpointed(links.groupBy("b").agg(F.min("a").alias("head")))
     second = first.select(F.col("b").alias("head"), F.col("head").alias("top"))
-    tops = first.join(second, "head", "left").select(F.col("b").alias("set_key"), F.coalesce("top", "head").alias("top"))
-    placed = checkpointed(meeting.join(tops, "set_key", "left")
-                          .select("bucket", "set_key", F.xxhash64(F.coalesce("top", "set_key")).alias("part")))
-    mixed = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("members"))
-             .where("low <> high and members > 2"))
-    apart = placed.join(mixed, "bucket", "left_semi").select("set_key", "part").distinct()
-    rest = _unconnected_pairs(checkpointed(sets.join(apart, "set_key")), percent)
+    tops = first.join(second, "head", "left").select("b", F.coalesce("top", "head").alias("top"))
+    placed = (stars.select("a", "b").join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").join(tops, "b", "left")
+              .select("a", "b", F.xxhash64(F.coalesce("top", "b")).alias("part"), F.coalesce("linked", F.lit(False)).alias("linked")))
+    placed = checkpointed(placed)
+    mixed = checkpointed(placed.groupBy("a").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("a", F.lit(True).alias("mixed")))
+    rest = _unconnected_pairs(checkpointed(join_groups(placed, mixed, ["a"]).where("mixed").drop("mixed")), sets, percent)
     groups = connected_components(links.unionByName(_confirmed(rest, sets, percent)))
 
     named = classes.select("set_key", "first_id", "copies").join(groups, F.col("set_key") == F.col("node"), "left")
