@@ -11,6 +11,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from caseflow.llm.words import text_batches
 
@@ -31,17 +32,29 @@ def load_encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.cache
+def _slow_encoder(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of a text.  The fast encoder can't split very long white space, so such texts take the slow one."""
+    try:
+        return load_encoder(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_slow_encoder(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int) -> DataFrame:
     """The token ids of every document and the end id, cut into pieces of at most ``size``.
 
     ``ids`` holds them as little-endian unsigned 32-bit numbers.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(vocabulary)
         for batch in text_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text or "", vocabulary), end_id).astype("<u4")
                 rows += [(doc_id, i, min(size, len(ids) - i), len(ids), ids[i:i + size].tobytes())
                          for i in range(0, len(ids), size)]
             types = [pa.int64()] * 4 + [pa.binary()]
@@ -76,20 +89,22 @@ def first_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1,
-                   group_docs: int = 2000) -> DataFrame:
+                   group_bytes: int = 2**22) -> DataFrame:
     """Packs all documents into sequences of at most ``size`` tokens.
 
     A document is its token ids and then ``end_id``; null counts as the empty
     text.  Longer documents are cut at multiples of ``size``.  The pieces are
-    dealt at random (by a hash) to groups of about ``group_docs`` documents, and
-    each group is packed on its own by first-fit decreasing.  Rows that repeat a
+    dealt at random (by a hash) to groups of about ``group_bytes`` of text, and each
+    group is packed on its own by first-fit decreasing.  Rows that repeat a
     doc_id, or have none, are packed like any other.  Only ``doc_id`` and
     ``text`` are read.
 
     Returns one row per piece: doc_id, start, length, doc_tokens, ids,
     sequence_id and offset (its place in the sequence, without gaps from 0).
     """
-    groups = docs.count() // group_docs + 1
+    # Every document counts 16 bytes more, as empty ones have a token too.
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    groups = total // group_bytes + 1
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids", "ascending")])

@@ -89,8 +89,8 @@ def test_exact_duplicates(docs, rows):
     assert drop_exact_duplicates(docs).count() == len(groups)
 
 
-def test_near_duplicates(docs, rows):
-    sets = {i: _shingles(text) for i, text, *_ in rows}
+def _near_groups(sets, percent):
+    """The smallest id that each id reaches over all pairs that are similar enough."""
     parent = {i: i for i in sets}
 
     def root(i):
@@ -99,12 +99,37 @@ def test_near_duplicates(docs, rows):
         return i
 
     for a, b in combinations(sets, 2):
-        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             parent[max(root(a), root(b))] = min(root(a), root(b))
+    return {i: root(i) for i in sets}
+
+
+def test_near_duplicates(docs, rows):
+    sets = {i: _shingles(text) for i, text, *_ in rows}
+    groups = _near_groups(sets, 85)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
-    assert got == {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
+    assert got == {i: (len(s), groups[i], groups[i] == i) for i, s in sets.items()}
     left = drop_near_duplicates(docs)
-    assert left.columns == docs.columns and left.count() == sum(root(i) == i for i in sets)
+    assert left.columns == docs.columns and left.count() == len(set(groups.values()))
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_copies_that_are_partly_too_unlike_to_link(spark, percent):
+    """A large group of edited copies: words changed, left out and put in, ends cut off, and a second text made from the first."""
+    rng = random.Random(percent)
+    first = [f"{rng.choice(WORDS['en'])}{rng.randint(0, 99)}" for _ in range(150)]
+    second = first[:110] + [f"{rng.choice(WORDS['de'])}{rng.randint(0, 99)}" for _ in range(40)]
+    texts = []
+    for i in range(500):
+        words = list(first if i % 3 else second)
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.choice([0, 1, 1, 1, 2])] = [f"new{rng.randint(0, 400)}"] * rng.choice([0, 1, 1, 1])
+        texts.append(words[:rng.choice([150, 150, 140, 125])])
+    groups = _near_groups({i: _shingles(" ".join(words)) for i, words in enumerate(texts)}, percent)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, percent).collect()} == groups
+    assert 10 < len(set(groups.values())) < 490
 
 
 def test_pipeline_drops_near_copies_from_80_percent_up(spark):
@@ -143,6 +168,17 @@ def test_packing(docs, rows):
         assert [o for o, _ in parts] == np.cumsum([0] + [n for _, n in parts])[:-1].tolist() and sum(n for _, n in parts) <= 2048
 
 
+def test_packing_of_very_long_white_space(spark):
+    texts = [f"a{space * 1_000_000}b {space}" for space in " \t\n"]
+    encoder = Tokenizer.from_file(_vocabulary("byte_bpe_50k.json"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = defaultdict(list)
+    for r in pack_documents(docs, _vocabulary("byte_bpe_50k.json")).collect():
+        pieces[r.doc_id].append((r.start, bytes(r.ids)))
+    for i, text in enumerate(texts):
+        assert b"".join(b for _, b in sorted(pieces[i])) == np.array(encoder.encode(text, add_special_tokens=False).ids + [1], "<u4").tobytes()
+
+
 def test_first_fit_decreasing():
     sizes = np.sort(np.random.default_rng(3).integers(1, 100, 300))[::-1]
     free, expected = [], []
