@@ -69,7 +69,8 @@ class CaseflowConfig:
     routing_rounds: int = 100
     routing_step_size: float = 0.1
     routing_min_rows_per_leaf: int = 20
-    tree_depth: int = 5
+    breach_tree_depth: int = 3
+    routing_tree_depth: int = 5
     # Models learn from a seeded sample of at most about this many training tickets.
     max_training_rows: int = 200_000
     training_partitions: int = 2
@@ -80,6 +81,8 @@ class CaseflowConfig:
     forest_sample: int = 256
     clusters: int = 3
     cluster_restarts: int = 10
+    # Tickets from which the first cluster centers are chosen.
+    cluster_sample: int = 4096
 
     # Decisions.
     high_risk: float = 0.70

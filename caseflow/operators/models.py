@@ -7,43 +7,42 @@ process metric is used, so a new ticket can be scored at intake.
 
 Each fitted model is one :class:`PipelineModel` (fill, encode, assemble,
 classify, decode), saved with Spark ML persistence, so a reloaded model
-scores batches and streams identically.
+scores batches and streams identically.  Score with :func:`predict_breach`
+and :func:`recommend_group`.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.operators.features import FLAG_FEATURES, INTAKE_TEXT_FEATURES
 
 FEATURES_COL = "_intake_features"
+_TEAM = "_route_team"
 _FILL = (
     "SELECT *, CAST(coalesce(open_hour, -1) AS DOUBLE) AS _open_hour, "
     "CAST(coalesce(open_dayofweek, -1) AS DOUBLE) AS _open_dayofweek FROM __THIS__"
 )
 
 
-def _encoders(train: DataFrame) -> tuple[list, int]:
-    """Fit the fill step and the ordinal encoders on all training rows, in one pass; returns stages and max arity."""
+def _encoders(train: DataFrame, *others: str) -> tuple[list, int]:
+    """Fit the fill step and the ordinal encoders on all training rows, in one pass; returns stages and max arity.
+
+    The feature vector ends with the columns ``others``.
+    """
     codes = StringIndexer(inputCols=list(INTAKE_TEXT_FEATURES), outputCols=[f"_{c}_code" for c in INTAKE_TEXT_FEATURES],
                           stringOrderType="alphabetAsc", handleInvalid="keep")
     fitted = Pipeline(stages=[SQLTransformer(statement=_FILL), codes]).fit(train).stages
     arity = max(map(len, fitted[1].labelsArray)) + 1
     assembler = VectorAssembler(
         inputCols=["_open_hour", "_open_dayofweek"] + [f"_{c}_code" for c in INTAKE_TEXT_FEATURES]
-        + list(FLAG_FEATURES),
+        + list(FLAG_FEATURES) + list(others),
         outputCol=FEATURES_COL, handleInvalid="keep",
     )
     return fitted + [assembler], arity
@@ -70,7 +69,7 @@ def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) ->
         gbt = GBTClassifier(
             featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_breach_pred",
             maxIter=cfg.breach_rounds, stepSize=cfg.breach_step_size,
-            minInstancesPerNode=cfg.breach_min_rows_per_leaf, maxDepth=cfg.tree_depth,
+            minInstancesPerNode=cfg.breach_min_rows_per_leaf, maxDepth=cfg.breach_tree_depth,
             maxBins=max(32, arity), seed=cfg.seed,
         ).setProbabilityCol("_breach_prob").setRawPredictionCol("_breach_raw")
         # Scoring needs only the probability; empty names skip the other outputs.
@@ -89,72 +88,57 @@ def predict_breach(model: PipelineModel, df: DataFrame) -> DataFrame:
                       (risk >= 0.5).cast("int").alias("predicted_breach_flag"))
 
 
-class MarginArgmax(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Index of the largest positive-class margin among one-vs-rest models (first on ties).
-
-    A JVM-side expression over the models' raw-prediction vectors, so
-    scoring stays in whole-stage code and works on streams.
-    """
-
-    inputCols = Param(Params._dummy(), "inputCols", "raw prediction columns, one per class",
-                      typeConverter=TypeConverters.toListString)
-
-    @keyword_only
-    def __init__(self, *, inputCols=None, outputCol=None):
-        super().__init__()
-        kwargs = self._input_kwargs
-        self._set(**kwargs)
+def _team_code(code: Column | int, teams: int) -> Column:
+    """A candidate team as a categorical model input."""
+    column = F.lit(float(code)) if isinstance(code, int) else code.cast("double")
+    return column.alias(_TEAM, metadata={"ml_attr": {"type": "nominal", "num_vals": teams, "name": _TEAM}})
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        margins = F.array(*[vector_to_array(F.col(c))[1] for c in self.getOrDefault(self.inputCols)])
-        best = F.array_position(margins, F.array_max(margins)) - 1
-        return df.withColumn(self.getOutputCol(), best.cast("double"))
 
+def fit_routing_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> PipelineModel:
+    """One boosted model for all routing teams of the training rows.
 
-def fit_routing_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG,
-                      parallelism: int | None = None) -> PipelineModel:
-    """One-vs-rest boosted trees over the routing teams of the training rows.
-
-    Spark's boosted trees are binary, so each team gets its own model on a
-    0/1 label; the team models are fitted concurrently from one cached
-    encoded table, and the team with the largest margin wins.
+    It tells how likely a team is to resolve a ticket: each training ticket
+    appears once per team, with the team as one more categorical input and
+    whether it was the final one as the label.
     """
-    stages, arity = _encoders(train)
+    stages, arity = _encoders(train, _TEAM)
     labels = StringIndexer(inputCol="final_resolving_group", outputCol="_route_label",
                            stringOrderType="alphabetAsc").fit(train)
+    teams = len(labels.labels)
     train = _training_sample(train, cfg)
     try:
-        encoded = labels.transform(PipelineModel(stages=stages).transform(train))
-        classes = list(range(len(labels.labels)))
-        encoded = encoded.select(FEATURES_COL, *[(F.col("_route_label") == k).cast("double").alias(f"_is{k}")
-                                          for k in classes]).persist()
-
-        def fit_one(k: int):
-            gbt = GBTClassifier(
-                featuresCol=FEATURES_COL, labelCol=f"_is{k}", predictionCol=f"_route_pred{k}",
-                maxIter=cfg.routing_rounds, stepSize=cfg.routing_step_size,
-                minInstancesPerNode=cfg.routing_min_rows_per_leaf, maxDepth=cfg.tree_depth,
-                maxBins=max(32, arity), seed=cfg.seed,
-            ).setRawPredictionCol(f"_route_raw{k}").setProbabilityCol(f"_route_prob{k}")
-            # The argmax reads only the margins; empty names skip the other outputs.
-            return gbt.fit(encoded).setProbabilityCol("").setPredictionCol("")
-
+        encoded = labels.transform(PipelineModel(stages=stages[:-1]).transform(train))
+        pairs = encoded.withColumn("_candidate", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))))
+        pairs = pairs.select("*", _team_code(F.col("_candidate"), teams), (F.col("_candidate") == F.col("_route_label")).cast("double").alias("_is_final"))
+        pairs = stages[-1].transform(pairs).select(FEATURES_COL, "_is_final").repartition(2 * cfg.training_partitions).persist()
+        gbt = GBTClassifier(
+            featuresCol=FEATURES_COL, labelCol="_is_final", predictionCol="_route_pred",
+            maxIter=cfg.routing_rounds, stepSize=cfg.routing_step_size,
+            minInstancesPerNode=cfg.routing_min_rows_per_leaf, maxDepth=cfg.routing_tree_depth,
+            maxBins=max(32, arity), seed=cfg.seed,
+        ).setRawPredictionCol("_route_raw").setProbabilityCol("_route_prob")
         try:
-            with ThreadPoolExecutor(max_workers=parallelism or max(1, len(classes))) as pool:
-                team_models = list(pool.map(fit_one, classes))
+            model = gbt.fit(pairs)
         finally:
-            encoded.unpersist()
-        pick = MarginArgmax(inputCols=[f"_route_raw{k}" for k in classes], outputCol="_route_pred")
-        decode = IndexToString(inputCol="_route_pred", outputCol="recommended_group", labels=labels.labels)
-        return PipelineModel(stages=stages + team_models + [pick, decode])
+            pairs.unpersist()
+        return PipelineModel(stages=stages + [model, IndexToString(inputCol="_route_pred", outputCol="recommended_group", labels=labels.labels)])
     finally:
         train.unpersist()
 
 
 def recommend_group(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add ``recommended_group``: the best routing team for every row."""
-    out = model.transform(df)
-    return out.select(*df.columns, "recommended_group")
+    """Add ``recommended_group``: the team most likely to resolve the ticket (the first by name on ties)."""
+    *encoders, assembler, boosted, decode = model.stages
+    teams = decode.getLabels()
+    # Only the margins are compared; empty names skip the other outputs.
+    boosted = boosted.copy().setProbabilityCol("").setPredictionCol("")
+    out = PipelineModel(stages=encoders).transform(df)
+    for i in range(len(teams)):
+        out = assembler.transform(out.select("*", _team_code(i, len(teams))))
+        out = boosted.setRawPredictionCol(f"_route_raw{i}").transform(out).drop(_TEAM, FEATURES_COL)
+    margins = F.array(*[vector_to_array(F.col(f"_route_raw{i}"))[1] for i in range(len(teams))])
+    best = F.array_position(margins, F.array_max(margins)).cast("int")
+    return out.select(*df.columns, F.element_at(F.array(*map(F.lit, teams)), best).alias("recommended_group"))
 
 
 def save_model(model: PipelineModel, path: str) -> None:

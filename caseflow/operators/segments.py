@@ -1,19 +1,18 @@
 """Workload segments: k-means on standardized resolution hours, handoffs and waiting hours.
 
-Spark ML's k-means (k-means|| seeding, distributed Lloyd iterations) is fitted
-from several seeds (two at a time, as concurrent jobs on the cached z-scores)
-and the lowest-cost model is kept.
-A few DataFrame Lloyd passes then make the assignment stable: every ticket
-sits in the cluster whose member mean is nearest.  Only the k centroids reach
-the driver.
+All seeded starts share each pass over the cached z-scores: a task adds up its
+tickets for the centers of every start, and only these sums reach the driver.
+After a few passes the cheapest start goes on alone until it is stable: every
+ticket then sits in the cluster whose member mean is nearest.  The first centers
+come from a bounded sample of tickets.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,42 +34,78 @@ def _nearest(zcols: list[str], centers: list[list[float]]) -> Column:
     return best
 
 
+def _first_centers(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k points of the sample that lie far apart (k-means++), moved to the middle of their surroundings."""
+    centers = sample[rng.integers(len(sample), size=1)]
+    while len(centers) < k:
+        far = ((sample[:, None] - centers) ** 2).sum(axis=2).min(axis=1)
+        weights = far / far.sum() if far.any() else None
+        centers = np.vstack([centers, sample[rng.choice(len(sample), p=weights)]])
+    for _ in range(20):
+        near = ((sample[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        centers = np.array([sample[near == c].mean(axis=0) if (near == c).any() else centers[c] for c in range(k)])
+    return centers
+
+
+def _moved_centers(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over the points for all starts: the mean of the points nearest to each center, and each start's cost.
+
+    ``centers`` has the shape (starts, k, dimensions).  A center without points
+    moves to the point that lies farthest from its own.
+    """
+    starts, k, dims = centers.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, farthest = np.zeros((starts, k, dims + 2)), np.zeros((starts, dims + 1))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            for s in range(starts if len(x) else 0):
+                squares = sum((x[:, None, j] - centers[s, :, j]) ** 2 for j in range(dims))
+                near, cost = squares.argmin(axis=1), squares.min(axis=1)
+                for j, values in enumerate([*x.T, np.ones(len(x)), cost]):
+                    sums[s, :, j] += np.bincount(near, values, k)
+                i = cost.argmax()
+                if cost[i] > farthest[s, 0]:
+                    farthest[s] = cost[i], *x[i]
+        yield pa.record_batch([pa.array([sums.tobytes()]), pa.array([farthest.tobytes()])], ["sums", "farthest"])
+
+    parts = points.mapInArrow(add_up, "sums binary, farthest binary").collect()
+    sums = sum(np.frombuffer(p.sums).reshape(starts, k, dims + 2) for p in parts)
+    farthest = np.array([np.frombuffer(p.farthest).reshape(starts, dims + 1) for p in parts])
+    moved = centers.copy()
+    for s in range(starts):
+        cost, *point = farthest[farthest[:, s, 0].argmax(), s]
+        empty = sums[s, :, dims] == 0
+        moved[s, ~empty] = sums[s, ~empty, :dims] / sums[s, ~empty, dims:dims + 1]
+        if empty.any() and cost > 0:
+            moved[s, empty.argmax()] = point
+    return moved, sums[:, :, dims + 1].sum(axis=1)
+
+
 def workload_clusters(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG, key: str = "number",
-                      max_refine: int = 1000) -> DataFrame:
+                      shared_passes: int = 5, max_passes: int = 1000) -> DataFrame:
     """Cluster id in ``0..k-1`` per ticket."""
     z = standardize(store, CLUSTER_FEATURES, key).persist()
     zcols = [f"z_{c}" for c in CLUSTER_FEATURES]
     try:
-        vec = VectorAssembler(inputCols=zcols, outputCol="_x").transform(z).select("_x").persist()
-
-        def fit(i: int):
-            model = KMeans(k=cfg.clusters, seed=cfg.seed + i, featuresCol="_x", predictionCol="_c").fit(vec)
-            return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
-
-        try:
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                fits = list(pool.map(fit, range(cfg.cluster_restarts)))
-        finally:
-            vec.unpersist()
-        centers = min(fits)[2]
-        assigned = z.withColumn("_c", _nearest(zcols, centers))
-        for _ in range(max_refine):
-            # Stable once no ticket changes its cluster; averages may differ in their last bits for ever.
-            means = {r["_c"]: [r[c] for c in zcols]
-                     for r in assigned.groupBy("_c").agg(*[F.avg(c).alias(c) for c in zcols]).collect()}
-            new_centers = [means.get(i, centers[i]) for i in range(len(centers))]
-            moved = z.filter(_nearest(zcols, new_centers) != _nearest(zcols, centers)).count()
-            centers = new_centers
-            assigned = z.withColumn("_c", _nearest(zcols, centers))
-            if not moved:
+        points = z.select(*zcols)
+        share = min(1.0, cfg.cluster_sample / max(1, z.count()))
+        draw = F.pmod(F.xxhash64(F.col(key), F.lit(cfg.seed)), F.lit(2**31)) / F.lit(float(2**31))
+        sample = np.array(z.where(draw < share).select(*zcols).collect() or points.take(1) or [[0.0] * len(zcols)])
+        centers = np.array([_first_centers(sample, cfg.clusters, np.random.default_rng(cfg.seed + i)) for i in range(cfg.cluster_restarts)])
+        for _ in range(shared_passes):
+            centers, costs = _moved_centers(points, centers)
+        best = centers[[costs.argmin()]]
+        for _ in range(max_passes):
+            # Stable once no ticket changes its cluster; means may differ in their last bits for ever.
+            before, (best, _) = best, _moved_centers(points, best)
+            if np.abs(best - before).max() <= 1e-12 * (1 + np.abs(best).max()):
                 break
         else:
-            raise RuntimeError(f"clusters still change after {max_refine} passes")
-        # Number clusters by their centroid, so ids do not depend on the seed that won.
-        order = sorted(range(len(centers)), key=lambda i: centers[i])
-        remap = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-        result = assigned.select(key, remap[F.col("_c")].cast("int").alias("workload_cluster"))
-        return result.checkpoint(eager=True)
+            raise RuntimeError(f"clusters still change after {max_passes} passes")
+        # Numbered by their centers, so ids don't depend on the start that won.
+        order = sorted(best[0].tolist())
+        return z.select(key, _nearest(zcols, order).cast("int").alias("workload_cluster")).checkpoint(eager=True)
     finally:
         z.unpersist()
 

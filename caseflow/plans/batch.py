@@ -16,14 +16,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
-from caseflow.operators import decisions, evaluation, features
+from caseflow.operators import decisions
 from caseflow.plans.run import CaseflowRun
+from caseflow.sources import path_exists, table_path
 
 
 def run_batch_job(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG,
                   out_dir: str | None = None) -> dict[str, float]:
-    """Build and save all artifacts of ``data_dir``; returns seconds per phase."""
-    run = CaseflowRun(spark, data_dir, cfg, out_dir)
+    """Build and save all artifacts of ``data_dir`` anew; returns seconds per phase.
+
+    Later jobs, also of other applications, find the artifacts and load the models.
+    """
+    run = CaseflowRun(spark, data_dir, cfg, out_dir, fresh=True)
     times: dict[str, float] = {}
 
     def timed(name, fn):
@@ -53,21 +57,9 @@ def run_batch_job(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFA
         for b in branches:
             b.result()
 
-    def report():
-        scored = run.breach_scores().join(run.routing_scores().select("number", "recommended_group"), "number")
-        teams = features.routing_teams(run.cases(), run.split(), cfg)
-        routed = scored.join(teams.select("final_resolving_group"), "final_resolving_group", "left_semi")
-        run.rebuild("evaluation_report", evaluation.evaluation_report(
-            run.split(),
-            evaluation.roc_auc(scored, "is_breached", "predicted_breach_risk"),
-            evaluation.classification_report(scored, "is_breached", "predicted_breach_flag"),
-            teams,
-            evaluation.routing_accuracy(routed, "recommended_group", "final_resolving_group"),
-        ))
-        run.rebuild("dispatch_queue", decisions.dispatch_queue(scored, run.rules(), cfg))
-
-    timed("report_and_queue", report)
-    breach, routing = run.models()
-    timed("score_new_tickets", lambda: run.rebuild(
-        "decision_cards", decisions.score_tickets(run.intake_requests(), breach, routing, run.rules(), cfg)))
+    timed("report_and_queue", lambda: (run.new_report(), run.new_queue()))
+    if path_exists(spark, table_path(data_dir, "intake_requests")):
+        breach, routing = run.models()
+        timed("score_new_tickets", lambda: run.rebuild(
+            "decision_cards", decisions.score_tickets(run.intake_requests(), breach, routing, run.rules(), cfg)))
     return times

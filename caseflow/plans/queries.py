@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from caseflow.operators import anomaly, catalog, cleaning, decisions, evaluation, features, process, profiles, rules
+from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
+from caseflow.operators import anomaly, catalog, cleaning, decisions, features, process, profiles, rules
 from caseflow.operators.cases import label_distribution as _label_distribution
 from caseflow.operators.traces import TRACE_COLUMNS
+from caseflow.plans.batch import run_batch_job
 from caseflow.plans.run import CaseflowRun
 from caseflow.sources import read_catalog_document, write_table
 
@@ -52,7 +54,7 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered ticket traces, saved so mining can restart from them alone."""
     run = _run(spark, data_dir)
-    return run.traces().select(*TRACE_COLUMNS)
+    return run.rebuild("traces", run.step_features().select(*TRACE_COLUMNS))
 
 
 def trace_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,18 +290,7 @@ def train_routing_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sizes, breach-model quality and routing accuracy as metric rows, written as the report."""
-    run = _run(spark, data_dir)
-    scored = run.scored_tickets()
-    teams = features.routing_teams(run.cases(), run.split(), run.cfg)
-    routed = scored.join(teams.select("final_resolving_group"), "final_resolving_group", "left_semi")
-    report = evaluation.evaluation_report(
-        run.split(),
-        evaluation.roc_auc(scored, "is_breached", "predicted_breach_risk"),
-        evaluation.classification_report(scored, "is_breached", "predicted_breach_flag"),
-        teams,
-        evaluation.routing_accuracy(routed, "recommended_group", "final_resolving_group"),
-    )
-    return run.rebuild("evaluation_report", report)
+    return _run(spark, data_dir).new_report()
 
 
 def score_new_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +324,7 @@ def workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket with all features, its outlier flag and its workload cluster, saved for audits."""
-    return _run(spark, data_dir).complete_store()
+    return _run(spark, data_dir).new_complete_store()
 
 
 def workload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,9 +334,7 @@ def workload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_dispatch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dispatcher queue of test tickets scored by the saved models, written as the queue table."""
-    run = _run(spark, data_dir)
-    scored = run.scored_tickets()
-    return run.rebuild("dispatch_queue", decisions.dispatch_queue(scored, run.rules(), run.cfg))
+    return _run(spark, data_dir).new_queue()
 
 
 def model_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,11 +343,10 @@ def model_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Queue and report are brought up to date first.
     """
     run = _run(spark, data_dir)
-    queue = model_dispatch_queue(spark, data_dir)
-    report = model_evaluation_report(spark, data_dir)
-    auc = report.filter(F.col("metric") == "roc_auc").select(F.col("value").alias("auc"))
-    routing = report.filter(F.col("metric") == "routing_accuracy").select(F.col("value").alias("accuracy"))
-    return decisions.kpi_summary(queue, run.rules(), auc, routing, process.worst_bottleneck(run.transitions()))
+    run.new_queue()
+    run.new_report()
+    run.transitions()
+    return run.saved_kpis()
 
 
 def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,5 +380,23 @@ def intake_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the maintained catalog as one nested document and returns its entries as loaded back."""
     run = _run(spark, data_dir)
-    write_table(catalog.catalog_document(catalog.merged_catalog(run.service_catalog())), run.path("catalog_document"), "json")
-    return catalog.catalog_entries(read_catalog_document(spark, run.path("catalog_document")))
+    document = catalog.catalog_document(catalog.merged_catalog(run.service_catalog()))
+    path = run.store("catalog_document", lambda new: write_table(document, new, "json"))
+    return catalog.catalog_entries(read_catalog_document(spark, path))
+
+
+# ---- everything -----------------------------------------------------------
+def full_batch_run(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Builds and saves every artifact from the raw log, replacing earlier ones, and counts what was saved.
+
+    ``cfg`` sets the split ratio, the outlier share and the seed, among others.
+    """
+    run_batch_job(spark, data_dir, cfg)
+    run = CaseflowRun(spark, data_dir, cfg)
+    tables = {"cleaned_traces": "traces", "process_bottlenecks": "transitions", "enriched_case_features": "complete_feature_store",
+              "root_cause_rules": "rules", "live_dispatcher_queue": "dispatch_queue"}
+    fitted = {"pathological_outliers": "outlier_audit", "model_evaluation_metrics": "evaluation_report"}
+    counts = [(name, spark.read.parquet(run.path(saved)).count(), None) for name, saved in tables.items()]
+    counts += [(name, None, spark.read.parquet(run.path(saved)).count()) for name, saved in fitted.items()]
+    models = sum(run.path(name) is not None for name in ("breach_model", "routing_model"))
+    return spark.createDataFrame(counts + [("trained_models", None, models)], "artifact string, rows bigint, fitted_rows bigint")

@@ -7,8 +7,10 @@ the lineage, so a lost executor recomputes from the last saved table instead
 of from the raw log, and later jobs of the same run reuse the table.
 
 The run folder lives under the session's shared work folder and is keyed by
-the input tables, the configuration and the Spark application, so two applications never read
-each other's half-written artifacts.
+the input tables and the configuration, so a later application finds what an
+earlier one saved, models included.  Every write makes a new version of its
+artifact, which counts only once it is complete: nobody reads a half-written
+artifact, and a replaced one stays readable for the jobs that still use it.
 """
 
 from __future__ import annotations
@@ -19,13 +21,16 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
-from caseflow.operators import anomaly
+from caseflow.operators import anomaly, evaluation
 from caseflow.operators.cases import case_table
 from caseflow.operators.cleaning import clean_event_log
-from caseflow.operators.features import feature_store, routing_training_rows, temporal_split, with_split
+from caseflow.operators.decisions import dispatch_queue, kpi_summary
+from caseflow.operators.features import feature_store, routing_teams, routing_training_rows, temporal_split, with_split
 from caseflow.operators.models import (
     fit_breach_model,
     fit_routing_model,
@@ -34,18 +39,21 @@ from caseflow.operators.models import (
     recommend_group,
     save_model,
 )
-from caseflow.operators.process import case_process_metrics, directly_follows
+from caseflow.operators.process import case_process_metrics, directly_follows, worst_bottleneck
 from caseflow.operators.profiles import complete_feature_store
 from caseflow.operators.rules import breach_transactions, mine_breach_rules
 from caseflow.operators.segments import workload_clusters
 from caseflow.operators.traces import TRACE_COLUMNS, ordered_steps, step_features
 from caseflow.session import work_root
 from caseflow.sources import (
+    finish_version,
     folder_state,
-    path_exists,
+    latest_version,
+    new_version,
     read_incident_log,
     read_intake_requests,
     read_service_catalog,
+    read_table,
     read_traces,
     table_path,
     write_table,
@@ -57,9 +65,11 @@ _GUARD = threading.Lock()
 _LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
+TRANSITION_SCHEMA = "incident_state string, next_state string, frequency long, avg_duration_hrs double, rank int"
+
 # Saved models, loaded once per application: loading a pipeline of boosted trees
 # reads many small files, which costs more than scoring a batch with it.
-_LOADED: dict[str, object] = {}
+_LOADED: dict[str, PipelineModel] = {}
 
 
 def _lock(path: str) -> threading.Lock:
@@ -68,45 +78,56 @@ def _lock(path: str) -> threading.Lock:
 
 
 def run_folder(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG) -> str:
-    """The artifact folder for this application's run over ``data_dir``.
+    """The artifact folder for runs over ``data_dir``.
 
     Another configuration, or a table that was replaced, gives another folder.
     """
     tag = hashlib.sha1(repr((data_dir, cfg, folder_state(spark, data_dir))).encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return f"{work_root(spark)}/caseflow-runs/{tag}/{app}"
+    return f"{work_root(spark)}/caseflow-runs/{tag}"
 
 
 class CaseflowRun:
-    """Lazily built, saved artifacts of the batch job over one input folder."""
+    """Lazily built, saved artifacts of the batch job over one input folder.
+
+    A ``fresh`` run builds everything anew and replaces what earlier runs saved.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG,
-                 out_dir: str | None = None):
+                 out_dir: str | None = None, fresh: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
         self.out_dir = out_dir or run_folder(spark, data_dir, cfg)
+        self._since = new_version("").strip("/") if fresh else ""
 
     # ---- storage -------------------------------------------------------
-    def path(self, name: str) -> str:
+    def _folder(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
-    def _has(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+    def path(self, name: str) -> str | None:
+        """Where the current version of an artifact lies; None if there is none yet."""
+        return latest_version(self.spark, self._folder(name), self._since)
+
+    def store(self, name: str, write: Callable[[str], None]) -> str:
+        """Save a new version of an artifact: ``write`` gets its path, and the version counts when that has returned."""
+        path = new_version(self._folder(name))
+        write(path)
+        finish_version(self.spark, path)
+        return path
 
     def saved(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Build and write the artifact once per run, then read it back."""
-        p = self.path(name)
-        with _lock(p):
-            if not self._has(name):
-                write_table(build(), p)
-        return self.spark.read.parquet(p)
+        """Build and write the artifact if there is none yet, then read it back."""
+        with _lock(self._folder(name)):
+            path = self.path(name) or self.store(name, lambda new: write_table(build(), new))
+        return self.spark.read.parquet(path)
 
     def rebuild(self, name: str, df: DataFrame) -> DataFrame:
         """Write the artifact, replacing any earlier one, and read it back."""
-        with _lock(self.path(name)):
-            write_table(df, self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.store(name, lambda new: write_table(df, new)))
+
+    def read_saved(self, name: str, schema: str) -> DataFrame:
+        """An artifact as it was saved, or an empty table if none was."""
+        return read_table(self.spark, self.path(name), schema)
 
     # ---- inputs --------------------------------------------------------
     def raw_log(self) -> DataFrame:
@@ -124,7 +145,7 @@ class CaseflowRun:
 
     def events(self) -> DataFrame:
         """Cleaned events: the saved table if there is one, else the raw log, cleaned while it is scanned."""
-        if self._has("cleaned_events"):
+        if self.path("cleaned_events"):
             return self.cleaned_events()
         return clean_event_log(self.raw_log(), self.cfg)
 
@@ -134,7 +155,8 @@ class CaseflowRun:
     def step_features(self) -> DataFrame:
         """Ordered events with their step features, from saved traces alone if there are any."""
         def build() -> DataFrame:
-            rows = read_traces(self.spark, self.path("traces")) if self._has("traces") else self.events()
+            traces = self.path("traces")
+            rows = read_traces(self.spark, traces) if traces else self.events()
             return step_features(ordered_steps(rows, self.cfg), self.cfg)
 
         return self.saved("step_features", build)
@@ -171,14 +193,12 @@ class CaseflowRun:
         """Case rows with their split side: the models' inputs and labels."""
         return with_split(self.cases(), self.split(), self.cfg)
 
-    def _model(self, name: str, fit) -> object:
-        p = self.path(name)
-        with _lock(p):
-            if p not in _LOADED:
-                if not path_exists(self.spark, f"{p}/metadata/_SUCCESS"):
-                    save_model(fit(), p)
-                _LOADED[p] = load_model(p)
-        return _LOADED[p]
+    def _model(self, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+        with _lock(self._folder(name)):
+            path = self.path(name) or self.store(name, lambda new: save_model(fit(), new))
+            if path not in _LOADED:
+                _LOADED[path] = load_model(path)
+        return _LOADED[path]
 
     def breach_model(self):
         train = self.model_inputs().filter("split = 'train'")
@@ -221,11 +241,43 @@ class CaseflowRun:
     def clusters(self) -> DataFrame:
         return self.saved("workload_clusters", lambda: workload_clusters(self.feature_store(), self.cfg))
 
+    def new_complete_store(self) -> DataFrame:
+        """Writes the feature store with outlier flags and clusters, replacing any earlier one."""
+        return self.rebuild("complete_feature_store", complete_feature_store(self.feature_store(), self.outlier_flags(), self.clusters()))
+
     def complete_store(self) -> DataFrame:
-        return self.saved("complete_feature_store",
-                          lambda: complete_feature_store(self.feature_store(), self.outlier_flags(), self.clusters()))
+        return self.spark.read.parquet(self.path("complete_feature_store")) if self.path("complete_feature_store") else self.new_complete_store()
 
     def scored_tickets(self) -> DataFrame:
         """Test tickets with breach risk and recommended team."""
         self.models()
         return self.breach_scores().join(self.routing_scores().select(self.cfg.case_col, "recommended_group"), self.cfg.case_col)
+
+    # ---- results for dispatchers --------------------------------------
+    def new_report(self) -> DataFrame:
+        """Writes the evaluation report of both models, replacing any earlier one."""
+        scored = self.scored_tickets()
+        teams = routing_teams(self.cases(), self.split(), self.cfg)
+        routed = scored.join(teams.select("final_resolving_group"), "final_resolving_group", "left_semi")
+        return self.rebuild("evaluation_report", evaluation.evaluation_report(
+            self.split(),
+            evaluation.roc_auc(scored, "is_breached", "predicted_breach_risk"),
+            evaluation.classification_report(scored, "is_breached", "predicted_breach_flag"),
+            teams,
+            evaluation.routing_accuracy(routed, "recommended_group", "final_resolving_group"),
+        ))
+
+    def new_queue(self) -> DataFrame:
+        """Writes the dispatcher queue of test tickets, replacing any earlier one."""
+        return self.rebuild("dispatch_queue", dispatch_queue(self.scored_tickets(), self.rules(), self.cfg))
+
+    def saved_kpis(self, queue: str = "dispatch_queue", auc: DataFrame | None = None, routing: DataFrame | None = None) -> DataFrame:
+        """Dashboard headline figures from saved tables alone; what was never saved counts as empty."""
+        report = self.read_saved("evaluation_report", "metric string, value double")
+        return kpi_summary(
+            self.read_saved(queue, "Risk_Tier string"),
+            self.read_saved("rules", "Antecedent string"),
+            report.where("metric = 'roc_auc'").select(F.col("value").alias("auc")) if auc is None else auc,
+            report.where("metric = 'routing_accuracy'").select(F.col("value").alias("accuracy")) if routing is None else routing,
+            worst_bottleneck(self.read_saved("transitions", TRANSITION_SCHEMA)),
+        )

@@ -15,6 +15,9 @@ from caseflow.sources.tables import (
     table_path,
     folder_state,
     path_exists,
+    new_version,
+    finish_version,
+    latest_version,
 )
 
 __all__ = [
@@ -32,4 +35,7 @@ __all__ = [
     "table_path",
     "folder_state",
     "path_exists",
+    "new_version",
+    "finish_version",
+    "latest_version",
 ]

@@ -9,6 +9,8 @@ figures.
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +151,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def new_version(folder: str) -> str:
+    """A new path for a version of a saved artifact; later versions sort after earlier ones."""
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def finish_version(spark: SparkSession, path: str) -> None:
+    """Marks a version as complete, once all of it is written."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.complete")
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
+def latest_version(spark: SparkSession, folder: str, since: str = "") -> str | None:
+    """The newest complete version of an artifact, of those not older than ``since``; half-written ones don't count."""
+    if not path_exists(spark, folder):
+        return None
+    done = [name.removesuffix(".complete") for name, _, _ in folder_state(spark, folder) if name.endswith(".complete")]
+    newest = max(done, default="")
+    return f"{folder}/{newest}" if newest and newest >= since else None
+
+
 def folder_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, size and time of change of each entry of a folder, on any file system Hadoop can reach."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -156,8 +178,8 @@ def folder_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in fs.listStatus(hpath))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a saved artifact; a missing one is an empty table with ``schema``."""
-    if not path_exists(spark, path):
+def read_table(spark: SparkSession, path: str | None, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read a saved artifact; a missing one (or no path) is an empty table with ``schema``."""
+    if path is None or not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return _read(spark, path, schema, fmt)
