@@ -106,6 +106,11 @@ class CaseflowConfig:
         "open_dayofweek": 2,
     })
 
+    # What the scorer assumes for tickets of which only the text fields are known.
+    scorer_defaults: dict = field(default_factory=lambda: {
+        "has_cmdb_ci": 0, "has_problem_id": 0, "has_rfc": 0, "has_vendor": 0, "has_caused_by": 0, "open_hour": 9, "open_dayofweek": 1,
+    })
+
     @property
     def flag_cols(self) -> tuple[str, ...]:
         return tuple(f"has_{c}" for c in self.sparse_cols)

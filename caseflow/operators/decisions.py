@@ -9,6 +9,8 @@ the small rule table and joins the answer back to the tickets.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -311,3 +313,16 @@ def brief_cards(scored: DataFrame, rules: DataFrame, cfg: CaseflowConfig = DEFAU
         F.col("risk_tier").alias("Risk_Tier"), F.col("brief_badge").alias("Badge"), F.col("recommended_group").alias("Recommended_Group"),
         action_text(F.col("risk_tier"), F.col("recommended_group"), "brief").alias("Recommended_Action"),
         F.col("brief_reason").alias("Explainable_Reason"))
+
+
+def score_text_only(requests: DataFrame, breach_model, routing_model, rules: DataFrame,
+                    cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Short decision cards for requests of which only the text fields are known, such as mail imports.
+
+    All else gets the scorer's defaults.  Texts are scored as they are; a null
+    text counts as one that no training ticket has.
+    """
+    filled = (requests.dropDuplicates(["request_id"]).select("request_id", *cfg.category_cols)
+              .withColumns({name: F.lit(value) for name, value in cfg.scorer_defaults.items()}))
+    scored = recommend_group(routing_model, predict_breach(breach_model, filled))
+    return brief_cards(scored, rules, replace(cfg, case_col="request_id")).withColumnRenamed("Ticket_ID", "request_id")

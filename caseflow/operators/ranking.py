@@ -81,7 +81,9 @@ def exact_percentile(df: DataFrame, col: str, q: float) -> float | None:
     k = int(pos // 1)
     frac = pos - k
     lower = _kth_smallest(df, col, k)
-    if frac == 0 or k + 1 >= n:
+    if frac == 0:
         return lower
-    upper = _kth_smallest(df, col, k + 1)
+    value = F.col(col).cast("double")
+    up_to, above = df.agg(F.count_if(value <= lower), F.min(F.when(value > lower, value))).first()
+    upper = lower if up_to > k + 1 else above
     return lower + (upper - lower) * frac

@@ -55,13 +55,14 @@ def wait_band(col) -> F.Column:
             .otherwise("nan"))
 
 
-def breach_transactions(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
+def breach_transactions(store: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG, named: DataFrame | None = None) -> DataFrame:
     """Each ticket as five categorical items plus its outcome.
 
-    Categories outside the most frequent ``rule_top_categories`` collapse to
-    ``Cat: Other``; the top list is at most that many rows and is broadcast.
+    Categories outside the most frequent ``rule_top_categories`` of ``named``
+    (by default these tickets themselves) collapse to ``Cat: Other``; the top
+    list is at most that many rows and is broadcast.
     """
-    top = top_values(store, "category", cfg.rule_top_categories).withColumn("_top", F.lit(True))
+    top = top_values(store if named is None else named, "category", cfg.rule_top_categories).withColumn("_top", F.lit(True))
     tx = store.join(F.broadcast(top), "category", "left")
     return tx.select(
         cfg.case_col,
@@ -141,6 +142,24 @@ def mine_breach_rules(tx: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> Da
     return rules.withColumn("rank", F.row_number().over(order)).select(*RULE_SCHEMA.names)
 
 
+def validate_breach_rules(train: DataFrame, test: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rules mined from the feature store of older tickets, with their confidence and lift on newer ones.
+
+    A rule ``holds`` if both still clear the limits of mining.
+    """
+    mined = mine_breach_rules(breach_transactions(train, cfg), cfg)
+    newer = breach_transactions(test, cfg, named=train)
+    seen = antecedent_breach_counts(newer, min_count=1).select(F.col("antecedent").alias("Antecedent"), "n", "b")
+    rate = breach_base_rate(newer).select("base_rate").scalar()
+    confidence = F.col("test_breached") / F.nullif(F.col("test_matches"), F.lit(0))
+    return (mined.join(seen, "Antecedent", "left")
+            .select("rank", "Antecedent", F.col("Confidence").alias("train_confidence"), F.col("Lift").alias("train_lift"),
+                    F.coalesce("n", F.lit(0)).alias("test_matches"), F.coalesce("b", F.lit(0)).alias("test_breached"))
+            .withColumn("test_confidence", confidence)
+            .withColumn("test_lift", F.when(F.col("test_confidence").isNull(), None).when(rate == 0, 0.0).otherwise(F.col("test_confidence") / rate))
+            .withColumn("holds", F.coalesce((F.col("test_confidence") >= cfg.rule_min_confidence) & (F.col("test_lift") > cfg.rule_min_lift), F.lit(False))))
+
+
 def list_rules(rules: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` top-ranked rules."""
     return rules.filter(F.col("rank") <= n).select(*RULE_SCHEMA.names)

@@ -8,6 +8,8 @@ application already wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -15,10 +17,10 @@ from pyspark.sql import functions as F
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.operators import anomaly, catalog, cleaning, decisions, features, process, profiles, rules
 from caseflow.operators.cases import label_distribution as _label_distribution
-from caseflow.operators.traces import TRACE_COLUMNS
+from caseflow.operators.traces import TRACE_COLUMNS, ordered_steps
 from caseflow.plans.batch import run_batch_job
 from caseflow.plans.run import CaseflowRun
-from caseflow.sources import read_catalog_document, write_table
+from caseflow.sources import READ_PLACE, read_catalog_document, read_log_export, write_table
 
 
 def _run(spark: SparkSession, data_dir: str) -> CaseflowRun:
@@ -197,6 +199,13 @@ def mine_breach_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.rebuild("rules", rules.mine_breach_rules(run.transactions(), run.cfg))
 
 
+def validate_breach_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether rules mined on older tickets still hold for newer ones, before dispatchers rely on them."""
+    run = _run(spark, data_dir)
+    store = features.with_split(run.feature_store(), run.split(), run.cfg)
+    return rules.validate_breach_rules(store.where("split = 'train'"), store.where("split = 'test'"), run.cfg)
+
+
 def list_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five top-ranked rules."""
     return rules.list_rules(_run(spark, data_dir).rules(), 5)
@@ -385,6 +394,17 @@ def catalog_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_entries(read_catalog_document(spark, path))
 
 
+def export_traces(spark: SparkSession, data_dir: str, exports: str) -> DataFrame:
+    """Ordered ticket traces from CSV exports without an update counter: updates of one minute keep the order of the files.
+
+    The traces are saved beside the other artifacts of ``data_dir``.
+    """
+    run = _run(spark, data_dir)
+    cfg = replace(run.cfg, order_col=READ_PLACE)
+    steps = ordered_steps(cleaning.clean_event_log(read_log_export(spark, exports), cfg), cfg)
+    return run.rebuild("export_traces", steps.select(*[c for c in TRACE_COLUMNS if c != run.cfg.order_col]))
+
+
 # ---- everything -----------------------------------------------------------
 def full_batch_run(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Builds and saves every artifact from the raw log, replacing earlier ones, and counts what was saved.

@@ -6,6 +6,8 @@ from caseflow.sources.tables import (
     CATALOG_SCHEMA,
     read_incident_log,
     read_intake_requests,
+    read_log_export,
+    READ_PLACE,
     read_catalog_document,
     read_service_catalog,
     read_table,
@@ -26,6 +28,8 @@ __all__ = [
     "CATALOG_SCHEMA",
     "read_incident_log",
     "read_intake_requests",
+    "read_log_export",
+    "READ_PLACE",
     "read_catalog_document",
     "read_service_catalog",
     "read_table",

@@ -80,9 +80,15 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     return reader.format(fmt).load(path)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+#: Where a row stood in the files that it was read from: later rows compare greater.
+READ_PLACE = "read_place"
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, place: bool = False) -> DataFrame:
     """Headered CSV files by column name; each file may have its own column order.
 
+    ``place`` adds the column ``READ_PLACE``: file name, then row in the file.
+
     Quoted cells keep commas, doubled quotes, line breaks and outer spaces.  An
     empty cell is null.  One pass finds the files' header lines: lines that name
     every column of the schema once.  A folder without such a line is an error.
@@ -99,8 +105,11 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         ordered = T.StructType([schema[name] for name in row.names])
         table = (spark.read.schema(ordered).option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
                  .option("timestampNTZFormat", "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS]").csv(row.files))
-        parts.append(table.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-                                    for f in schema]))
+        columns = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema]
+        if place:  # Ids rise with the rows that a task reads, and one task reads the whole block.
+            columns.append(F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                                    F.monotonically_increasing_id().alias("row")).alias(READ_PLACE))
+        parts.append(table.select(*columns))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -109,6 +118,15 @@ def read_incident_log(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return _read(spark, path, INCIDENT_LOG_SCHEMA, fmt)
 
 
+def read_log_export(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV exports of the audit log without update counter and load time, with each row's place in the files.
+
+    Rows without a ticket number are dropped.
+    """
+    text = T.StructType([f for f in INCIDENT_LOG_SCHEMA if f.name not in ("sys_mod_count", "loaded_at")])
+    return _read_csv(spark, path, text, place=True).where("number is not null")
+
+
 def read_intake_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """New-ticket intake requests with an explicit schema."""
     return _read(spark, path, INTAKE_SCHEMA, fmt)

@@ -15,6 +15,11 @@ micro-batch:
    and subtracting their previous ones.  Durations are summed as integer
    microseconds, so the running totals are exact.
 
+So that a batch never has to open the folders of all earlier ones, runs of
+``merge_width`` batches are merged into one folder, as many of these into a
+larger one, and so on.  A merged folder counts once it is complete; until then,
+and after a crash, the folders it was made from are read.
+
 The metrics table is the latest version of each ticket; the transition
 table is the latest totals, ranked.  Both equal the batch jobs over the
 rows read so far.  The same versions hold each ticket's silences, so a late
@@ -23,6 +28,8 @@ row splits, shortens or withdraws the alerts on stalled tickets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +40,7 @@ from caseflow.functions import hours_between
 from caseflow.operators.cleaning import clean_event_log
 from caseflow.operators.process import METRIC_COLUMNS, case_process_metrics
 from caseflow.operators.traces import ordered_steps, step_features
-from caseflow.sources import path_exists
+from caseflow.sources import finish_version, folder_state, path_exists, write_table
 from caseflow.streaming.cleaning import read_log_stream
 
 BUCKETS = 64
@@ -54,18 +61,54 @@ def _bucket(col: str) -> F.Column:
 class ProcessStreamState:
     """Folders of the event store, metric versions, edge versions and edge totals."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG):
-        self.spark, self.dir, self.cfg = spark, state_dir.rstrip("/"), cfg
+    def __init__(self, spark: SparkSession, state_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG, merge_width: int = 16):
+        self.spark, self.dir, self.cfg, self.merge_width = spark, state_dir.rstrip("/"), cfg, merge_width
 
     def folder(self, name: str) -> str:
         return f"{self.dir}/{name}"
 
-    def _read(self, name: str, before: int | None = None) -> DataFrame | None:
-        p = self.folder(name)
-        if not path_exists(self.spark, p):
-            return None
-        df = self.spark.read.option("basePath", p).parquet(p)
-        return df if before is None else df.filter(F.col("batch_id") < before)
+    def _names(self, name: str) -> set[str]:
+        path = self.folder(name)
+        return {entry for entry, _, _ in folder_state(self.spark, path)} if path_exists(self.spark, path) else set()
+
+    def _batches(self, name: str, start: int = 0, end: int | None = None) -> list[int]:
+        found = sorted(int(entry.partition("=")[2]) for entry in self._names(name) if entry.startswith("batch_id="))
+        return [batch for batch in found if batch >= start and (end is None or batch < end)]
+
+    def folders(self, name: str, start: int = 0, end: int | None = None) -> tuple[list[str], list[str]]:
+        """The merged folders, largest first, and the single batches left that hold the batches from ``start`` up to ``end``."""
+        batches = self._batches(name, start, end)
+        done = [tuple(map(int, entry.removesuffix(".complete").split("-"))) for entry in self._names("merged") if entry.endswith(".complete")]
+        merged = []
+        for low, high in sorted(done, key=lambda span: span[0] - span[1]):
+            if low >= start and (end is None or high <= end) and any(low <= batch < high for batch in batches):
+                merged.append(f"{self.folder('merged')}/{low}-{high}/{name}")
+                batches = [batch for batch in batches if not low <= batch < high]
+        return merged, [f"{self.folder(name)}/batch_id={batch}" for batch in batches]
+
+    def _read(self, name: str, before: int | None = None, start: int = 0) -> DataFrame | None:
+        merged, single = self.folders(name, start, before)
+        parts = [self.spark.read.parquet(path) for path in merged]
+        if single:
+            parts.append(self.spark.read.option("basePath", self.folder(name)).parquet(*single))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _merge(self, end: int) -> None:
+        """Merges the batches before ``end`` wherever a run of them is full; only each ticket's latest version is kept."""
+        width = self.merge_width
+        while end and end % width == 0:
+            start, case = end - width, self.cfg.case_col
+            path = f"{self.folder('merged')}/{start}-{end}"
+            metrics = self._read("metric_versions", end, start)
+            if metrics is not None and f"{start}-{end}.complete" not in self._names("merged"):
+                newest = metrics.groupBy(case).agg(F.max("batch_id").alias("batch_id"))
+                for name in ("metric_versions", "edge_versions", "silence_versions"):
+                    write_table(self._read(name, end, start).join(newest, [case, "batch_id"], "left_semi"), f"{path}/{name}")
+                events = self._read("events", end, start)
+                (events.repartition("bucket", F.pmod(F.xxhash64(*events.columns), F.lit(4)))
+                 .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/events"))
+                finish_version(self.spark, path)
+            width *= self.merge_width
 
     def _write(self, df: DataFrame, name: str, batch_id: int, partition_by=None) -> None:
         writer = df.write.mode("overwrite")
@@ -79,11 +122,13 @@ class ProcessStreamState:
         cleaned = clean_event_log(raw, cfg).withColumn("bucket", _bucket(case))
         if cleaned.isEmpty():  # only corrupt rows: nothing changes
             return
+        self._merge(batch_id)
         self._write(cleaned, "events", batch_id, "bucket")
 
         touched = (self.spark.read.parquet(f"{self.folder('events')}/batch_id={batch_id}")
                    .select(case, "bucket").distinct().persist())
-        events = self._read("events").filter(F.col("batch_id") <= batch_id)
+        buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
+        events = self._read("events", batch_id + 1).filter(F.col("bucket").isin(buckets))
         trace = events.join(touched, ["bucket", case], "left_semi").drop("batch_id", "bucket")
         feats = step_features(ordered_steps(trace, cfg), cfg).persist()
         try:
@@ -96,10 +141,7 @@ class ProcessStreamState:
             feats.unpersist()
 
         old_edges = self._latest("edge_versions", touched.select(case), before=batch_id)
-        totals = self._read("edge_totals", before=batch_id)
-        if totals is not None:
-            last = totals.agg(F.max("batch_id")).first()[0]
-            totals = totals.filter(F.col("batch_id") == last).drop("batch_id")
+        totals = self._totals(batch_id)
         parts = [self.spark.read.parquet(f"{self.folder('edge_versions')}/batch_id={batch_id}")
                  .drop(case).withColumn("_sign", F.lit(1))]
         if old_edges is not None:
@@ -118,6 +160,11 @@ class ProcessStreamState:
         self._write(new_totals, "edge_totals", batch_id)
         touched.unpersist()
 
+    def _totals(self, before: int | None = None) -> DataFrame | None:
+        """The transition totals after the last batch."""
+        batches = self._batches("edge_totals", end=before)
+        return self.spark.read.parquet(f"{self.folder('edge_totals')}/batch_id={batches[-1]}") if batches else None
+
     def _ticket_edges(self, feats: DataFrame) -> DataFrame:
         state = self.cfg.state_col
         micros = F.round(F.col("step_duration_hrs") * F.lit(3.6e9)).cast("long")
@@ -172,11 +219,7 @@ class ProcessStreamState:
 
     def transitions(self) -> DataFrame:
         """Current directly-follows graph, ranked as in the batch job."""
-        totals = self._read("edge_totals")
-        if totals is None:
-            totals = self.spark.createDataFrame([], EDGE_TOTAL_SCHEMA).withColumn("batch_id", F.lit(0))
-        last = totals.agg(F.max("batch_id")).scalar()
-        current = totals.filter(F.col("batch_id") == last)
+        current = self._totals() or self.spark.createDataFrame([], EDGE_TOTAL_SCHEMA)
         avg = F.when(F.col("timed_pairs") > 0,
                      F.col("micros").cast("double") / F.col("timed_pairs") / F.lit(3.6e9))
         ranked = current.select("incident_state", "next_state", "frequency", avg.alias("avg_duration_hrs"))
