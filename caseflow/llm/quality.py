@@ -11,34 +11,54 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.shared import checkpointed, join_groups, split_by_ids
+from caseflow.llm.shared import checkpointed, join_groups, split_by_ids, stored
 from caseflow.llm.words import joined_words, span_hashes, text_batches, word_edges
 
-FEATURES = ("symbols", "bars", "stops", "capitals", "digits", "word_length", "short_words", "repeats", "distinct", "length")
+#: Shares of characters by kind, then figures on the words of a text.
+SHAPES = ("symbols", "stops", "capitals", "digits", "word_length", "short_words", "repeats", "distinct", "length")
+
+#: Buckets into which all runs of three bytes are hashed.
+TRIGRAMS = 1024
 
 _CLASSES = {name: np.isin(np.arange(256), np.frombuffer(chars, np.uint8)) for name, chars in {
-    "symbols": b"#$%&*+<=>@[\\]^_`{}~", "bars": b"|", "stops": b".,;:!?", "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789",
+    "symbols": b"#$%&*+<=>@[\\]^_`{|}~", "stops": b".,;:!?", "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789",
 }.items()}
 
 
-def text_features(text: str | None) -> list[float]:
-    """The numbers in ``FEATURES`` for one whole text; all zero without words."""
+def text_features(text: str | None) -> np.ndarray:
+    """The numbers in ``SHAPES`` and square roots of the trigrams' shares for one whole text; all zero without words."""
     joined = joined_words(text)
     if not joined:
-        return [0.0] * len(FEATURES)
+        return np.zeros(len(SHAPES) + TRIGRAMS, np.float32)
     counts = np.bincount(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), minlength=256)
     starts, ends = word_edges(joined)
     sizes, words = ends - starts, span_hashes(joined, 1)
-    shares = [float(counts[held].sum()) / len(words) for held in _CLASSES.values()]
-    return [*np.sqrt(shares).tolist(), float(np.log(sizes.mean())), float((sizes <= 3).mean()),
-            float((words[1:] == words[:-1]).sum() / len(words)), float(len(np.unique(words)) / len(words) ** 0.8),
-            float(np.log1p(len(words)))]
+    shapes = [np.sqrt(counts[held].sum() / len(words)) for held in _CLASSES.values()]
+    shapes += [np.log(sizes.mean()), (sizes <= 3).mean(), (words[1:] == words[:-1]).sum() / len(words),
+               len(np.unique(words)) / len(words) ** 0.8, np.log1p(len(words))]
+    data = np.frombuffer(b" " + joined + b" ", np.uint8).astype(np.uint32)
+    grams = (data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]) * np.uint32(0x9E3779B1) >> np.uint32(22)
+    return np.concatenate([shapes, np.sqrt(np.bincount(grams, minlength=TRIGRAMS) / len(grams))]).astype(np.float32)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
-        found = [text_features(t) for t in batch.column(3).to_pylist()]
-        yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(pa.float64()))], ["doc_id", "host", "path", "x"])
+        found = [text_features(t) for t in batch.column(1).to_pylist()]
+        yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.float32()))], ["label", "features"])
+
+
+def fit_evidence(docs: DataFrame, labels: DataFrame, most_labels: int) -> np.ndarray | None:
+    """Weights of the text features and the intercept, by logistic regression; None without labels of both classes."""
+    usable = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
+    share = min(1.0, most_labels / max(1, usable.count()))
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("labels")), F.lit(1_000_000)) / 1_000_000
+    chosen = checkpointed(usable.where(chance < share))
+    texts = split_by_ids(docs.select("doc_id", "text"), chosen.select("doc_id").distinct(), "doc_id")[0]
+    sample = stored(texts.join(chosen, "doc_id").select("label", "text").mapInArrow(_features, "label double, features array<float>"))
+    if sample.select("label").distinct().count() < 2:
+        return None
+    model = LogisticRegression(regParam=1e-3, maxIter=50).fit(sample.select("label", array_to_vector("features").alias("features")))
+    return np.append(model.coefficients.toArray(), model.intercept)
 
 
 def _logit(p: Column) -> Column:
@@ -65,8 +85,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
                      most_labels: int = 50_000, threshold: float = 0.5) -> DataFrame:
     """Decides for every document whether its text is good enough to train on.
 
-    A logistic regression on the shape of the text gives each document's own
-    evidence.  It is fitted on the rows of ``labels`` (doc_id, quality 0 or 1),
+    A logistic regression on the trigrams and the shape of the whole text gives
+    each document's own evidence.  It is fitted on the rows of ``labels`` (doc_id, quality 0 or 1),
     or on a sample by hash of about ``most_labels`` of them.  The mean evidence
     of a host is shrunk toward the mean of all documents, and that of a path in
     the host toward the host's, the more so the fewer documents there are.  The
@@ -79,21 +99,19 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     ``path`` are read.  Returns doc_id, host, path, evidence, site_quality,
     quality and accepted.
     """
-    rows = checkpointed(docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                                    F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), "text")
-                        .mapInArrow(_features, "doc_id long, host string, path string, x array<double>"))
-    usable = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
-    share = min(1.0, most_labels / max(1, usable.count()))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("labels")), F.lit(1_000_000)) / 1_000_000
-    sample = checkpointed(rows.join(usable.where(chance < share), "doc_id").select("label", array_to_vector("x").alias("features")))
-    if sample.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=1e-3, maxIter=50).fit(sample)
-        weights, base = model.coefficients.toArray().tolist(), float(model.intercept)
-        evidence = sum((F.col("x")[i] * w for i, w in enumerate(weights)), F.lit(base))
-    else:
-        evidence = F.lit(10.0)
-    has_words = F.col("x")[len(FEATURES) - 1] > 0
-    scored = rows.select("doc_id", "host", "path", F.when(has_words, evidence).otherwise(-10.0).alias("evidence"))
+    weights = fit_evidence(docs, labels, most_labels)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            found = []
+            for text in batch.column(3).to_pylist():
+                x = text_features(text)
+                found.append(-10.0 if not x.any() else 10.0 if weights is None else float(x @ weights[:-1] + weights[-1]))
+            yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.float64())], ["doc_id", "host", "path", "evidence"])
+
+    scored = checkpointed(docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                                      F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), "text")
+                          .mapInArrow(weigh, "doc_id long, host string, path string, evidence double"))
 
     good = F.sum(1 / (1 + F.exp(-F.col("evidence")))).alias("good")
     paths = checkpointed(scored.groupBy("host", "path").agg(good, F.count("*").alias("n")))
