@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,9 @@ from caseflow.llm.words import joined_words, span_hashes, text_batches, word_edg
 
 #: The end of a text, counted as a word that no text can hold.
 _END, _END_KEY = b"\n", -1
+#: Words of more bytes are computed one by one, shorter ones together with others of their length.
+LONG_WORD = 256
+
 _WORDS = "key long, word binary, count long"
 
 
@@ -92,10 +96,67 @@ def forward(data: np.ndarray, step: np.ndarray, weight: np.ndarray, arcs: list |
     return total
 
 
+def _pieces_from(data: np.ndarray, first: int, last: int, step: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and state of all pieces of one word that start from ``first`` up to ``last``, by start."""
+    at, state, found = np.arange(first, last), np.zeros(last - first, np.int32), []
+    for size in range(1, len(data) + 1):
+        inside = at + size <= len(data)
+        at = at[inside]
+        state = step[state[inside], data[at + size - 1]]
+        at, state = at[state > 0], state[state > 0]
+        if not len(at):
+            break
+        piece = ~np.isnan(weight[state])
+        found.append((at[piece], at[piece] + size, state[piece]))
+    starts, ends, states = (np.concatenate(c) for c in zip(*found))
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order], states[order]
+
+
+def long_word(data: np.ndarray, step: np.ndarray, weight: np.ndarray, found: np.ndarray | None = None, block: int = 2**16) -> float:
+    """Log probability of one word, summed like :func:`forward`, in time and memory that grow with its length only.
+
+    The lattice is built block by block.  ``found`` gets the expected number of
+    each piece added.
+    """
+    blocks = [(i, min(i + block, len(data))) for i in range(0, len(data), block)]
+
+    def add(sums: list[float], to: int, value: float) -> None:
+        high, low = (sums[to], value) if sums[to] > value else (value, sums[to])
+        sums[to] = high + math.log1p(math.exp(low - high))
+
+    before = [0.0] + [-math.inf] * len(data)
+    for span in blocks:
+        starts, ends, states = _pieces_from(data, *span, step, weight)
+        for i, j, w in zip(starts.tolist(), ends.tolist(), weight[states].tolist()):
+            add(before, j, before[i] + w)
+    if found is not None:
+        known, after = np.array(before), [-math.inf] * len(data) + [0.0]
+        for span in reversed(blocks):
+            starts, ends, states = _pieces_from(data, *span, step, weight)
+            for i, j, w in zip(starts[::-1].tolist(), ends[::-1].tolist(), weight[states[::-1]].tolist()):
+                add(after, i, w + after[j])
+            share = np.exp(known[starts] + weight[states] + np.array([after[j] for j in ends.tolist()]) - before[-1])
+            found += np.bincount(states, share, len(found))
+    return before[-1]
+
+
+def word_probabilities(words: list[bytes], step: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The log probability of each word over all its segmentations."""
+    result = np.empty(len(words))
+    for rows, data in _by_length(words):
+        result[rows] = forward(data, step, weight)[-1] if data.shape[1] <= LONG_WORD else [long_word(d, step, weight) for d in data]
+    return result
+
+
 def expected_pieces(words: list[bytes], step: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """How often each piece occurs in the words, over all segmentations by their probability."""
     found = np.zeros(len(weight))
     for _, data in _by_length(words):
+        if data.shape[1] > LONG_WORD:
+            for word in data:
+                long_word(word, step, weight, found)
+            continue
         arcs: list = []
         before = forward(data, step, weight, arcs)
         after = np.full(before.shape, -np.inf)
@@ -196,9 +257,7 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, known_words: in
         step = load_trie(vocabulary)[0]
         for batch in text_batches(batches, 50_000):
             content = batch.column(1).to_pylist()
-            pieces = np.empty(len(content))
-            for rows, data in _by_length(content):
-                pieces[rows] = forward(data, step, weight)[-1]
+            pieces = word_probabilities(content, step, weight)
             pieces[batch.column(0).to_numpy() == _END_KEY] = weight[0]
             with np.errstate(divide="ignore"):
                 whole = np.log(np.maximum(0, batch.column(2).to_numpy() - discount) / max(n, 1))

@@ -3,10 +3,12 @@
 All texts here are made up for the tests.
 """
 
+import functools
 import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -23,7 +25,7 @@ from caseflow.llm.components import connected_components
 from caseflow.llm.dedup import drop_exact_duplicates, exact_duplicates
 from caseflow.llm.fingerprints import edited_fingerprints, fingerprint, likeness
 from caseflow.llm.language import identify_languages
-from caseflow.llm.lattice import expected_pieces, first_weights, forward, load_trie, score_texts
+from caseflow.llm.lattice import expected_pieces, first_weights, fit_pieces, forward, load_trie, long_word, score_texts, word_probabilities
 from caseflow.llm.mixing import mix_documents
 from caseflow.llm.neardup import band_keys, band_rows, drop_near_duplicates, near_duplicates
 from caseflow.llm.packing import first_fit_decreasing, pack_documents
@@ -243,6 +245,22 @@ def test_lattice_sums_all_segmentations():
     assert (found * lengths).sum() == pytest.approx(len(word))
 
 
+def test_long_words_are_computed_like_short_ones():
+    step, _ = load_trie(_vocabulary("piece_bpe_32k.model"))
+    weight = first_weights(_vocabulary("piece_bpe_32k.model"))
+    rng = random.Random(6)
+    word = "".join(rng.choice("thinger漢é") for _ in range(180)).encode()
+    data = np.frombuffer(b" " + word, np.uint8)
+    found = np.zeros(len(weight))
+    assert long_word(data, step, weight, found, block=50) == pytest.approx(forward(data[None], step, weight)[-1, 0])
+    lattice = expected_pieces([word[:200]], step, weight)
+    found = np.zeros(len(weight))
+    long_word(np.frombuffer(b" " + word[:200], np.uint8), step, weight, found, block=50)
+    assert found == pytest.approx(lattice)
+    start = time.monotonic()
+    assert word_probabilities([b"x7" * 250_000], step, weight)[0] < -1e5 and time.monotonic() - start < 60
+
+
 def test_text_scores(docs, rows):
     held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
     learn = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) != 2
@@ -253,7 +271,25 @@ def test_text_scores(docs, rows):
     for i, words in tokens.items():
         assert (few[i].n_tokens, few[i].n_known, few[i].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), n)
         assert few[i].base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (n + len(counts) + 1)) for w in words))
-        assert few[i].score < 0
+
+    # The score from its definition: a discounted count or, with what the discounts leave, the pieces of the word.
+    vocabulary = _vocabulary("piece_bpe_32k.model")
+    step = load_trie(vocabulary)[0]
+    session = docs.sparkSession
+    counted = [(k, w if w is not None else b"\n", counts[w]) for k, w in enumerate({w for words in tokens.values() for w in words}, start=1) if w is not None]
+    weight = fit_pieces(session.createDataFrame(counted + [(-1, b"\n", counts[None])], "key long, word binary, count long"), vocabulary)
+    once, twice = (sum(c == k for c in counts.values()) for k in (1, 2))
+    discount = once / (once + 2 * twice)
+    left = discount * len(counts) / n
+
+    @functools.cache
+    def word_score(word):
+        pieces = weight[0] if word is None else word_probabilities([word], step, weight)[0]
+        return np.log10(max(0, counts[word] - discount) / n + left * np.exp(pieces))
+
+    for i, words in tokens.items():
+        if all(w is None or len(w) < 200 for w in words):
+            assert few[i].score == pytest.approx(sum(map(word_score, words)), rel=1e-6)
 
 
 def test_fingerprints(docs, rows):
