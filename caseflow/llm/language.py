@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -62,12 +63,18 @@ def fit_svm(x: np.ndarray, y: np.ndarray, strength: float = 1e-3, steps: int = 2
     return w
 
 
-def _tasks(langs: list[str]) -> list[tuple[str, str, str, str]]:
-    """(level, positive, negative, language that takes part) for each machine to fit."""
+def _tasks(langs: list[str]) -> list[tuple[str, str, str, str, float]]:
+    """(level, positive, negative, language that takes part, share of its rows) for each machine to fit.
+
+    The languages of a family share the rows that a single one has, so a machine
+    never gets more than twice these, however many languages there are.
+    """
     families = sorted({family_of(x) for x in langs})
     pairs = [("family", a, b) for a, b in combinations(families, 2)]
     pairs += [("language", a, b) for a, b in combinations(sorted(langs), 2) if family_of(a) == family_of(b)]
-    return [(level, a, b, x) for level, a, b in pairs for x in langs if (family_of(x) if level == "family" else x) in (a, b)]
+    sizes = Counter(map(family_of, langs))
+    return [(level, a, b, x, 1 / sizes[family_of(x)] if level == "family" else 1.0)
+            for level, a, b in pairs for x in langs if (family_of(x) if level == "family" else x) in (a, b)]
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 1500) -> dict[tuple[str, str, str], np.ndarray]:
@@ -84,11 +91,12 @@ def fit_languages(labelled: DataFrame, per_language: int = 1500) -> dict[tuple[s
     spark = labelled.sparkSession
     share = spark.createDataFrame([(k, min(1.0, per_language / n)) for k, n in sizes.items()], "lang string, share double")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    sample = checkpointed(rows.join(F.broadcast(share), "lang").where(chance < F.col("share")).select("text", "lang"))
+    sample = checkpointed(rows.join(F.broadcast(share), "lang").where(chance < F.col("share"))
+                          .select("text", "lang", (F.pmod(F.xxhash64("doc_id", F.lit("family")), F.lit(1_000_000)) / 1_000_000).alias("draw")))
     tasks = _tasks(sorted(sizes))
     if not tasks:
         return {}
-    jobs = spark.createDataFrame(tasks, "level string, a string, b string, lang string")
+    jobs = spark.createDataFrame(tasks, "level string, a string, b string, lang string, part double")
 
     def fit(table: pa.Table) -> pa.Table:
         level, a, b = (table[c][0].as_py() for c in ("level", "a", "b"))
@@ -97,7 +105,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1500) -> dict[tuple[s
         w = fit_svm(x, np.where(np.array(side) == a, 1, -1).astype(np.float32))
         return pa.table({"level": [level], "a": [a], "b": [b], "w": pa.array([w], pa.list_(pa.float32()))})
 
-    fitted = (sample.join(F.broadcast(jobs), "lang").groupBy("level", "a", "b")
+    fitted = (sample.join(F.broadcast(jobs), "lang").where("draw < part").drop("draw", "part").groupBy("level", "a", "b")
               .applyInArrow(fit, "level string, a string, b string, w array<float>"))
     return {(r.level, r.a, r.b): np.array(r.w, np.float32) for r in fitted.collect()}
 

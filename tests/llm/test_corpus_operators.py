@@ -24,7 +24,7 @@ import corpus_pipeline
 from caseflow.llm.components import connected_components
 from caseflow.llm.dedup import drop_exact_duplicates, exact_duplicates
 from caseflow.llm.fingerprints import edited_fingerprints, fingerprint, likeness
-from caseflow.llm.language import identify_languages
+from caseflow.llm.language import _tasks, identify_languages
 from caseflow.llm.lattice import expected_pieces, first_weights, fit_pieces, forward, load_trie, long_word, score_texts, word_probabilities
 from caseflow.llm.mixing import mix_documents
 from caseflow.llm.neardup import band_keys, band_rows, drop_near_duplicates, near_duplicates
@@ -340,6 +340,14 @@ def test_languages(docs, rows):
     assert all(got[i].lang_pred == "und" for i, text, *_ in rows if not re.search(r"[^\W\d_]", text or ""))
 
 
+def test_machines_stay_small_with_many_languages():
+    tasks = _tasks(["en", "de", "nl", "sv", "da", "fr", "es", "it", "pt", "ro"])
+    rows = defaultdict(float)
+    for level, a, b, _, share in tasks:
+        rows[level, a, b] += share
+    assert max(rows.values()) == pytest.approx(2) and {level for level, *_ in tasks} == {"family", "language"}
+
+
 def test_quality(spark):
     rng = random.Random(2)
     data = [(i, _prose(rng, "en", 80) if i % 4 else " | ".join(_prose(rng, "en", 40).split()), "en", f"s{i % 5}", 0) for i in range(400)]
