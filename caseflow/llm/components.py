@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.shared import checkpointed, join_groups
+from caseflow.llm.shared import checkpointed, join_groups, release_shuffles
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
@@ -30,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = _nearest(larger)
         edges = checkpointed(join_groups(larger, low, ["u"]).where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                              .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
+        release_shuffles(links.sparkSession)
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
             break

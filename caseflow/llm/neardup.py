@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import connected_components
-from caseflow.llm.shared import checkpointed, join_groups, split_by_ids
+from caseflow.llm.shared import checkpointed, join_groups, release_shuffles, split_by_ids
 from caseflow.llm.words import joined_words, mix, shingle_set, text_batches
 
 #: Bands of a signature, and the most coordinates in each.
@@ -174,6 +174,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     meeting = checkpointed(join_groups(split_by_ids(spread, shared.select("bucket"), "bucket")[0], shared, ["bucket"]))
     sets = checkpointed(split_by_ids(texts, meeting.select("first_id").distinct(), "doc_id")[0].select("text")
                         .mapInArrow(_sets, "set_key binary, shingles array<long>").dropDuplicates(["set_key"]))
+    release_shuffles(docs.sparkSession)
 
     # The head of a bucket is the set that meets most others anywhere: the most typical copy.
     met = meeting.groupBy("set_key").agg(F.sum("members").alias("met"))
@@ -182,6 +183,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     stars = checkpointed(join_groups(meeting.select("bucket", "set_key", "n"), heads, ["bucket"])
                          .select("a", F.col("set_key").alias("b"), "n_a", "n").where("a <> b").distinct())
     links = checkpointed(_confirmed(stars.where(_alike(F.col("n"), F.col("n_a"), percent)).select("a", "b"), sets, percent))
+    release_shuffles(docs.sparkSession)
     # The smallest head that a set is linked to, and that head's own: most sets of a group agree on it.
     first = checkpointed(links.groupBy("b").agg(F.min("a").alias("head")))
     second = first.select(F.col("b").alias("head"), F.col("head").alias("top"))
@@ -191,7 +193,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     placed = checkpointed(placed)
     mixed = checkpointed(placed.groupBy("a").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("a", F.lit(True).alias("mixed")))
     rest = _unconnected_pairs(checkpointed(join_groups(placed, mixed, ["a"]).where("mixed").drop("mixed")), sets, percent)
-    groups = connected_components(links.unionByName(_confirmed(rest, sets, percent)))
+    links = checkpointed(links.unionByName(_confirmed(rest, sets, percent)))
+    del rest
+    release_shuffles(docs.sparkSession)
+    groups = connected_components(links)
 
     named = classes.select("set_key", "first_id", "copies").join(groups, F.col("set_key") == F.col("node"), "left")
     named = named.withColumn("component", F.coalesce("component", "set_key"))
