@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_CONFIG
@@ -25,7 +26,8 @@ def test_encoders_know_the_categories_of_all_training_tickets(spark):
         (n % 2).alias("is_breached"), F.format_string("Group %d", n % 2).alias("final_resolving_group"))
     cfg = replace(DEFAULT_CONFIG, max_training_rows=100, breach_rounds=1, routing_rounds=1)
     for fit in (fit_breach_model, fit_routing_model):
-        codes = fit(train, cfg).transform(train).select("category", "_category_code").distinct().collect()
+        encoders = PipelineModel(stages=fit(train, cfg).stages[:2])
+        codes = encoders.transform(train).select("category", "_category_code").distinct().collect()
         assert sorted((r[0], r[1]) for r in codes) == [(f"Category {i:02d}", i) for i in range(31)]
 
 
