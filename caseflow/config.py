@@ -52,6 +52,11 @@ class CaseflowConfig:
     # so that one huge ticket never lands in a single task.
     max_rows_per_trace_slice: int = 200_000
 
+    # Tables with one row per ticket are saved in hash buckets of the ticket id: one for
+    # so many bytes of the log, rounded up to a power of two, and at least so many.
+    bytes_per_bucket: int = 1 << 30
+    least_buckets: int = 8
+
     # Rules.
     rule_min_count: int = 50
     rule_min_confidence: float = 0.60
@@ -71,6 +76,7 @@ class CaseflowConfig:
     routing_min_rows_per_leaf: int = 20
     breach_tree_depth: int = 3
     routing_tree_depth: int = 5
+    running_risk_rounds: int = 60
     # Models learn from a seeded sample of at most about this many training tickets.
     max_training_rows: int = 200_000
     training_partitions: int = 2

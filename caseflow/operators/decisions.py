@@ -251,6 +251,17 @@ def queue_page(rows: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
     )
 
 
+def queue_page_at(rows: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
+    """The same page from rows that already have their 1-based ``position``, as saved by position.
+
+    The range of positions reaches the scan, so a deep page costs no more than the first.
+    """
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return rows.where(F.col("position").between(offset + 1, offset + limit)).select(
+        (F.col("position") - 1).alias("position"), *QUEUE_COLUMNS[1:],
+        total.alias("total_matches"), (F.lit(offset + limit) < total).alias("has_more"))
+
+
 def intake_defaults(intake: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per request id, with each missing field set to the service default."""
     requests = intake.dropDuplicates(["request_id"])

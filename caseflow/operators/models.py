@@ -1,9 +1,10 @@
-"""Intake-time models: breach risk and team routing, as Spark ML pipelines.
+"""Breach risk and team routing, as Spark ML pipelines.
 
-Both models see only what is known when a ticket is opened: hour and
+The two intake-time models see only what is known when a ticket is opened: hour and
 weekday of opening, the seven intake text attributes (ordinal codes fitted
 on training tickets, marked categorical) and the five presence flags.  No
-process metric is used, so a new ticket can be scored at intake.
+process metric is used, so a new ticket can be scored at intake.  A third
+model judges open tickets after each update by their history so far.
 
 Each fitted model is one :class:`PipelineModel` (fill, encode, assemble,
 classify, decode), saved with Spark ML persistence, so a reloaded model
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.operators.features import FLAG_FEATURES, INTAKE_TEXT_FEATURES
+from caseflow.operators.history import SO_FAR_NUMBERS
 
 FEATURES_COL = "_intake_features"
 _TEAM = "_route_team"
@@ -31,46 +33,45 @@ _FILL = (
 )
 
 
-def _encoders(train: DataFrame, *others: str) -> tuple[list, int]:
-    """Fit the fill step and the ordinal encoders on all training rows, in one pass; returns stages and max arity.
+def _encoders(train: DataFrame, *others: str, texts: tuple[str, ...] = INTAKE_TEXT_FEATURES) -> tuple[list, int]:
+    """Fit the fill step and the ordinal encoders of ``texts`` on all training rows, in one pass; returns stages and max arity.
 
     The feature vector ends with the columns ``others``.
     """
-    codes = StringIndexer(inputCols=list(INTAKE_TEXT_FEATURES), outputCols=[f"_{c}_code" for c in INTAKE_TEXT_FEATURES],
+    codes = StringIndexer(inputCols=list(texts), outputCols=[f"_{c}_code" for c in texts],
                           stringOrderType="alphabetAsc", handleInvalid="keep")
     fitted = Pipeline(stages=[SQLTransformer(statement=_FILL), codes]).fit(train).stages
     arity = max(map(len, fitted[1].labelsArray)) + 1
     assembler = VectorAssembler(
-        inputCols=["_open_hour", "_open_dayofweek"] + [f"_{c}_code" for c in INTAKE_TEXT_FEATURES]
+        inputCols=["_open_hour", "_open_dayofweek"] + [f"_{c}_code" for c in texts]
         + list(FLAG_FEATURES) + list(others),
         outputCol=FEATURES_COL, handleInvalid="keep",
     )
     return fitted + [assembler], arity
 
 
-def _training_sample(train: DataFrame, cfg: CaseflowConfig) -> DataFrame:
-    """About ``max_training_rows`` training tickets, drawn by a hash of the ticket id, cached.
+def _training_sample(train: DataFrame, cfg: CaseflowConfig, *others: str) -> DataFrame:
+    """About ``max_training_rows`` training rows, drawn by a hash of the ticket id and the columns ``others``, cached.
 
     Boosting passes over its rows several times per round, so their number is
     bounded.  So few rows need only ``training_partitions`` tasks per pass; the
     shuffle lets all tasks share the reading of the whole table.
     """
     share = min(1.0, cfg.max_training_rows / max(1, train.count()))
-    draw = F.pmod(F.xxhash64(F.col(cfg.case_col), F.lit(cfg.seed)), F.lit(2**31)) / F.lit(float(2**31))
-    return train.filter(draw < share).repartition(cfg.training_partitions, cfg.case_col).persist()
+    draw = F.pmod(F.xxhash64(cfg.case_col, *others, F.lit(cfg.seed)), F.lit(2**31)) / F.lit(float(2**31))
+    return train.filter(draw < share).repartition(cfg.training_partitions, cfg.case_col, *others).persist()
 
 
-def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> PipelineModel:
-    """Gradient-boosted trees for the breach label on training tickets."""
-    stages, arity = _encoders(train)
-    train = _training_sample(train.withColumn("_label", F.col("is_breached").cast("double")), cfg)
+def _fit_breach(train: DataFrame, encoders: tuple[list, int], rounds: int, cfg: CaseflowConfig, weight: str | None = None) -> PipelineModel:
+    """Gradient-boosted trees for the breach label on sampled training rows, which are released afterwards."""
+    stages, arity = encoders
     try:
         encoded = PipelineModel(stages=stages).transform(train)
         gbt = GBTClassifier(
             featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_breach_pred",
-            maxIter=cfg.breach_rounds, stepSize=cfg.breach_step_size,
+            maxIter=rounds, stepSize=cfg.breach_step_size,
             minInstancesPerNode=cfg.breach_min_rows_per_leaf, maxDepth=cfg.breach_tree_depth,
-            maxBins=max(32, arity), seed=cfg.seed,
+            maxBins=max(32, arity), seed=cfg.seed, weightCol=weight,
         ).setProbabilityCol("_breach_prob").setRawPredictionCol("_breach_raw")
         # Scoring needs only the probability; empty names skip the other outputs.
         model = gbt.fit(encoded).setRawPredictionCol("").setPredictionCol("")
@@ -79,6 +80,26 @@ def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) ->
         train.unpersist()
 
 
+def _labelled(train: DataFrame) -> DataFrame:
+    return train.withColumn("_label", F.col("is_breached").cast("double"))
+
+
+def fit_breach_model(train: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> PipelineModel:
+    """Gradient-boosted trees for the breach label on training tickets."""
+    return _fit_breach(_training_sample(_labelled(train), cfg), _encoders(train), cfg.breach_rounds, cfg)
+
+
+def fit_running_risk_model(steps: DataFrame, cfg: CaseflowConfig = DEFAULT_CONFIG) -> PipelineModel:
+    """Gradient-boosted trees for the breach label on the steps of training tickets, as ``known_so_far`` describes them.
+
+    ``ticket_steps`` is the number of the ticket's steps: all tickets weigh the
+    same, however often they were updated.
+    """
+    encoders = _encoders(steps, *SO_FAR_NUMBERS, texts=(*INTAKE_TEXT_FEATURES, cfg.state_col, cfg.group_col))
+    weighted = _labelled(steps).withColumn("_weight", 1.0 / F.col("ticket_steps"))
+    return _fit_breach(_training_sample(weighted, cfg, "step"), encoders, cfg.running_risk_rounds, cfg, "_weight")
+
+
 def predict_breach(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``predicted_breach_risk`` (class-1 probability) and ``predicted_breach_flag`` (risk >= 0.5)."""
     out = model.transform(df)

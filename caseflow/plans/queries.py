@@ -297,6 +297,11 @@ def train_routing_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).routing_scores().select("number", "final_resolving_group", "recommended_group")
 
 
+def running_breach_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach risk of every test ticket after each of its updates, to see open tickets turn critical."""
+    return _run(spark, data_dir).running_risk().select("number", "step", "sys_updated_at", "is_breached", "predicted_breach_risk")
+
+
 def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sizes, breach-model quality and routing accuracy as metric rows, written as the report."""
     return _run(spark, data_dir).new_report()

@@ -7,7 +7,7 @@ the lineage, so a lost executor recomputes from the last saved table instead
 of from the raw log, and later jobs of the same run reuse the table.
 
 The run folder lives under the session's shared work folder and is keyed by
-the input tables and the configuration, so a later application finds what an
+the input tables, the configuration and the library's code, so a later application finds what an
 earlier one saved, models included.  Every write makes a new version of its
 artifact, which counts only once it is complete: nobody reads a half-written
 artifact, and a replaced one stays readable for the jobs that still use it.
@@ -20,6 +20,8 @@ import threading
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
+from functools import cache
+from importlib.resources import files
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +31,13 @@ from caseflow.config import DEFAULT_CONFIG, CaseflowConfig
 from caseflow.operators import anomaly, evaluation
 from caseflow.operators.cases import case_table
 from caseflow.operators.cleaning import clean_event_log
-from caseflow.operators.decisions import dispatch_queue, kpi_summary
+from caseflow.operators.decisions import dispatch_queue, kpi_summary, queue_by_tier, queue_page_at
 from caseflow.operators.features import feature_store, routing_teams, routing_training_rows, temporal_split, with_split
+from caseflow.operators.history import known_so_far
 from caseflow.operators.models import (
     fit_breach_model,
     fit_routing_model,
+    fit_running_risk_model,
     load_model,
     predict_breach,
     recommend_group,
@@ -50,12 +54,16 @@ from caseflow.sources import (
     folder_state,
     latest_version,
     new_version,
+    bytes_below,
+    read_bucketed,
     read_incident_log,
     read_intake_requests,
     read_service_catalog,
     read_table,
     read_traces,
+    path_exists,
     table_path,
+    write_bucketed,
     write_table,
 )
 
@@ -77,12 +85,19 @@ def _lock(path: str) -> threading.Lock:
         return _LOCKS[path]
 
 
+@cache
+def _code_state() -> str:
+    """Changes with the code that builds the artifacts: another release of the library builds its own."""
+    modules = [m for part in ("functions", "operators", "plans", "sources") for m in files("caseflow").joinpath(part).iterdir()]
+    return hashlib.sha1(b"".join(m.read_bytes() for m in sorted(modules, key=str) if m.name.endswith(".py"))).hexdigest()
+
+
 def run_folder(spark: SparkSession, data_dir: str, cfg: CaseflowConfig = DEFAULT_CONFIG) -> str:
     """The artifact folder for runs over ``data_dir``.
 
-    Another configuration, or a table that was replaced, gives another folder.
+    Another configuration or release, or a table that was replaced, gives another folder.
     """
-    tag = hashlib.sha1(repr((data_dir, cfg, folder_state(spark, data_dir))).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(repr((data_dir, cfg, folder_state(spark, data_dir), _code_state())).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/caseflow-runs/{tag}"
 
 
@@ -121,6 +136,17 @@ class CaseflowRun:
             path = self.path(name) or self.store(name, lambda new: write_table(build(), new))
         return self.spark.read.parquet(path)
 
+    def _buckets(self) -> int:
+        log = table_path(self.data_dir, "incident_log")
+        size = bytes_below(self.spark, log) if path_exists(self.spark, log) else 0
+        return max(self.cfg.least_buckets, 1 << (size // self.cfg.bytes_per_bucket).bit_length())
+
+    def saved_by_ticket(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like :meth:`saved`, for tables with a row per ticket: they join on the ticket id without a shuffle."""
+        with _lock(self._folder(name)):
+            path = self.path(name) or self.store(name, lambda new: write_bucketed(build(), new, self.cfg.case_col, self._buckets()))
+        return read_bucketed(self.spark, path)
+
     def rebuild(self, name: str, df: DataFrame) -> DataFrame:
         """Write the artifact, replacing any earlier one, and read it back."""
         return self.spark.read.parquet(self.store(name, lambda new: write_table(df, new)))
@@ -163,18 +189,18 @@ class CaseflowRun:
 
     # ---- cases and process metrics ------------------------------------
     def cases(self) -> DataFrame:
-        return self.saved("case_table", lambda: case_table(self.events(), self.cfg))
+        return self.saved_by_ticket("case_table", lambda: case_table(self.events(), self.cfg))
 
     def metrics(self) -> DataFrame:
-        return self.saved("process_metrics",
-                          lambda: case_process_metrics(self.step_features(), self.cfg))
+        return self.saved_by_ticket("process_metrics",
+                                    lambda: case_process_metrics(self.step_features(), self.cfg))
 
     def transitions(self) -> DataFrame:
         return self.saved("transitions", lambda: directly_follows(self.step_features(), self.cfg))
 
     def feature_store(self) -> DataFrame:
-        return self.saved("feature_store",
-                          lambda: feature_store(self.cases(), self.metrics(), self.cfg))
+        return self.saved_by_ticket("feature_store",
+                                    lambda: feature_store(self.cases(), self.metrics(), self.cfg))
 
     # ---- rules and split ----------------------------------------------
     def transactions(self) -> DataFrame:
@@ -186,7 +212,7 @@ class CaseflowRun:
     def split(self) -> DataFrame:
         # The case table and the feature store hold the same tickets and opening
         # times, so the split needs only the case table and models can start early.
-        return self.saved("split", lambda: temporal_split(self.cases(), self.cfg))
+        return self.saved_by_ticket("split", lambda: temporal_split(self.cases(), self.cfg))
 
     # ---- models --------------------------------------------------------
     def model_inputs(self) -> DataFrame:
@@ -220,12 +246,28 @@ class CaseflowRun:
     def breach_scores(self) -> DataFrame:
         """Test tickets with breach risk and flag from the saved breach model."""
         test = self.model_inputs().filter("split = 'test'")
-        return self.saved("breach_scores", lambda: predict_breach(self.breach_model(), test))
+        return self.saved_by_ticket("breach_scores", lambda: predict_breach(self.breach_model(), test))
 
     def routing_scores(self) -> DataFrame:
         """Test tickets with the team recommended by the saved routing model."""
         test = self.model_inputs().filter("split = 'test'")
-        return self.saved("routing_scores", lambda: recommend_group(self.routing_model(), test))
+        return self.saved_by_ticket("routing_scores", lambda: recommend_group(self.routing_model(), test))
+
+    def history(self) -> DataFrame:
+        """Every step with what was known of its ticket by then, the ticket's label and its split side."""
+        def build() -> DataFrame:
+            case, steps = self.cfg.case_col, self.step_features()
+            sizes = steps.groupBy(case).agg(F.max("step").alias("ticket_steps"))
+            tickets = self.model_inputs().select(case, "is_breached", "split").join(sizes, case)
+            return known_so_far(steps, self.events(), self.cfg).join(tickets, case)
+
+        return self.saved("history", build)
+
+    def running_risk(self) -> DataFrame:
+        """Breach risk of test tickets after each of their steps, from the saved model."""
+        steps = self.history()
+        model = self._model("running_risk_model", lambda: fit_running_risk_model(steps.where("split = 'train'"), self.cfg))
+        return self.saved("running_risk", lambda: predict_breach(model, steps.where("split = 'test'")))
 
     # ---- outliers and segments ----------------------------------------
     def outlier_flags(self) -> DataFrame:
@@ -234,12 +276,12 @@ class CaseflowRun:
             z = anomaly.standardize_features(self.feature_store())
             return anomaly.isolation_scores(z, [c for c in z.columns if c.startswith("z_")], self.cfg)
 
-        flags = self.saved("outlier_flags", lambda: anomaly.flag_outliers(self.saved("anomaly_scores", scores), "anomaly_score", self.cfg))
+        flags = self.saved_by_ticket("outlier_flags", lambda: anomaly.flag_outliers(self.saved("anomaly_scores", scores), "anomaly_score", self.cfg))
         self.saved("outlier_audit", lambda: anomaly.outlier_audit(self.feature_store(), flags))
         return flags
 
     def clusters(self) -> DataFrame:
-        return self.saved("workload_clusters", lambda: workload_clusters(self.feature_store(), self.cfg))
+        return self.saved_by_ticket("workload_clusters", lambda: workload_clusters(self.feature_store(), self.cfg))
 
     def new_complete_store(self) -> DataFrame:
         """Writes the feature store with outlier flags and clusters, replacing any earlier one."""
@@ -271,6 +313,16 @@ class CaseflowRun:
         """Writes the dispatcher queue of test tickets, replacing any earlier one."""
         return self.rebuild("dispatch_queue", dispatch_queue(self.scored_tickets(), self.rules(), self.cfg))
 
+    def queue_page(self, limit: int = 50, offset: int = 0, queue: str = "dispatch_queue") -> DataFrame:
+        """One page of a saved queue, newest ticket ids first; however deep it lies, only its own rows are read.
+
+        The first page of a queue also saves the rows of all its pages in their order.
+        """
+        path = self.path(queue)
+        rows = self.saved(f"{queue}_pages/{path.rpartition('/')[2]}", lambda: (
+            queue_by_tier(self.spark.read.parquet(path)).repartitionByRange("position").sortWithinPartitions("position")))
+        return queue_page_at(rows, limit, offset)
+
     def saved_kpis(self, queue: str = "dispatch_queue", auc: DataFrame | None = None, routing: DataFrame | None = None) -> DataFrame:
         """Dashboard headline figures from saved tables alone; what was never saved counts as empty."""
         report = self.read_saved("evaluation_report", "metric string, value double")

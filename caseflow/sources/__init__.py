@@ -14,6 +14,9 @@ from caseflow.sources.tables import (
     read_traces,
     TRACE_SCHEMA,
     write_table,
+    write_bucketed,
+    read_bucketed,
+    bytes_below,
     table_path,
     folder_state,
     path_exists,
@@ -36,6 +39,9 @@ __all__ = [
     "read_traces",
     "TRACE_SCHEMA",
     "write_table",
+    "write_bucketed",
+    "read_bucketed",
+    "bytes_below",
     "table_path",
     "folder_state",
     "path_exists",

@@ -9,6 +9,8 @@ figures.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 import uuid
 from functools import reduce
@@ -161,14 +163,58 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.format(fmt).save(path)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as an object of it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def bytes_below(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder."""
+    fs, hpath = _file_system(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
+def _catalog_name(path: str) -> str:
+    return f"caseflow_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write a new table in hash buckets of ``key``: tables with equally many buckets join on the key without a shuffle.
+
+    Spark takes buckets from its catalog only, so the table is also registered
+    there, and the layout is noted beside it for applications with another catalog.
+    """
+    spark = df.sparkSession
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", path).format("parquet").saveAsTable(_catalog_name(path)))
+    fs, layout = _file_system(spark, f"{path}.layout")
+    out = fs.create(layout, True)
+    out.writeUTF(json.dumps({"key": key, "buckets": buckets, "schema": df.schema.jsonValue()}))
+    out.close()
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """A table of :func:`write_bucketed`, with its buckets."""
+    name = _catalog_name(path)
+    if not spark.catalog.tableExists(name):
+        fs, file = _file_system(spark, f"{path}.layout")
+        source = fs.open(file)
+        layout = json.loads(source.readUTF())
+        source.close()
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in T.StructType.fromJson(layout["schema"]))
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{layout['key']}`) "
+                  f"SORTED BY (`{layout['key']}`) INTO {layout['buckets']} BUCKETS LOCATION '{place}'")
+    return spark.table(name)
+
+
 def new_version(folder: str) -> str:
     """A new path for a version of a saved artifact; later versions sort after earlier ones."""
     return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -176,8 +222,8 @@ def new_version(folder: str) -> str:
 
 def finish_version(spark: SparkSession, path: str) -> None:
     """Marks a version as complete, once all of it is written."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.complete")
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+    fs, marker = _file_system(spark, f"{path}.complete")
+    fs.create(marker, True).close()
 
 
 def latest_version(spark: SparkSession, folder: str, since: str = "") -> str | None:
@@ -191,8 +237,7 @@ def latest_version(spark: SparkSession, folder: str, since: str = "") -> str | N
 
 def folder_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, size and time of change of each entry of a folder, on any file system Hadoop can reach."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in fs.listStatus(hpath))
 
 

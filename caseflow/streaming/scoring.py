@@ -3,13 +3,17 @@
 Retried requests are exact copies under the same request id and may arrive
 in a later micro-batch, so the stream drops duplicates by request id with
 Spark's stateful de-duplication before scoring; the state lives in the
-checkpoint and survives restarts.  Each micro-batch is scored with models
+checkpoint and survives restarts.  As every id is kept, executors hold the
+state on disk (RocksDB) within a fixed amount of memory.  Each micro-batch is scored with models
 and rules fixed before the stream starts and written to its own batch
 folder, replaced on a retry, so a replayed batch leaves no duplicates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +22,26 @@ from caseflow.operators.decisions import score_tickets
 from caseflow.sources import INTAKE_SCHEMA, path_exists
 
 
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk; a stream copies the session's settings when it starts."""
+    before = {key: spark.conf.get(key, None) for key in _ON_DISK}
+    try:
+        for key, value in _ON_DISK.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start_scoring_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                          breach_model, routing_model, rules: DataFrame,
                          cfg: CaseflowConfig = DEFAULT_CONFIG, available_now: bool = True,
@@ -36,7 +60,8 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, out_dir: str, che
     writer = (requests.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def read_cards(spark: SparkSession, out_dir: str) -> DataFrame:
