@@ -62,7 +62,7 @@ def _training_sample(train: DataFrame, cfg: CaseflowConfig, *others: str) -> Dat
     return train.filter(draw < share).repartition(cfg.training_partitions, cfg.case_col, *others).persist()
 
 
-def _fit_breach(train: DataFrame, encoders: tuple[list, int], rounds: int, cfg: CaseflowConfig, weight: str | None = None) -> PipelineModel:
+def _fit_breach(train: DataFrame, encoders: tuple[list, int], rounds: int, cfg: CaseflowConfig, weight: str = "") -> PipelineModel:
     """Gradient-boosted trees for the breach label on sampled training rows, which are released afterwards."""
     stages, arity = encoders
     try:
