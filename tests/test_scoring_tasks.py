@@ -41,3 +41,11 @@ def test_many_training_rows_use_all_cores(spark, train):
         sample = _training_sample(train, replace(DEFAULT_CONFIG, rows_per_training_task=rows_per_task))
         assert sample.rdd.getNumPartitions() == tasks and sample.count() == 400
         sample.unpersist()
+
+
+def test_text_only_requests_are_scored_by_all_cores(spark, models, requests, monkeypatch):
+    tasks = []
+    predict = decisions.predict_breach
+    monkeypatch.setattr(decisions, "predict_breach", lambda model, df: tasks.append(df.rdd.getNumPartitions()) or predict(model, df))
+    cards = decisions.score_text_only(requests, *models, spark.createDataFrame([], RULES))
+    assert cards.count() == 50 and tasks == [spark.sparkContext.defaultParallelism]
