@@ -49,3 +49,10 @@ def test_text_only_requests_are_scored_by_all_cores(spark, models, requests, mon
     monkeypatch.setattr(decisions, "predict_breach", lambda model, df: tasks.append(df.rdd.getNumPartitions()) or predict(model, df))
     cards = decisions.score_text_only(requests, *models, spark.createDataFrame([], RULES))
     assert cards.count() == 50 and tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_scoring_stream_takes_many_small_files_at_once(spark, models, requests, tmp_path):
+    requests.repartition(5).write.parquet(f"{tmp_path}/source")
+    start_scoring_stream(spark, f"{tmp_path}/source", f"{tmp_path}/cards", f"{tmp_path}/checkpoint", *models, spark.createDataFrame([], RULES)).awaitTermination()
+    assert [name for name, _, _ in folder_state(spark, f"{tmp_path}/cards")] == ["batch_id=0"]
+    assert sorted(r.request_id for r in read_cards(spark, f"{tmp_path}/cards").collect()) == list(range(50))
