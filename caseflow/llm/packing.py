@@ -88,6 +88,23 @@ def first_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np
     return bins, offsets
 
 
+def spread_texts(docs: DataFrame, least: int = 2**26) -> tuple[DataFrame, int]:
+    """The documents so placed that all cores share the work on their texts, and the total size in bytes.
+
+    One task reads a whole row group of a Parquet file, and some writers put a
+    million rows into one.  So where a task has clearly more than a core's share of
+    the texts, and over ``least`` bytes, the rows are shuffled; otherwise they don't move.
+    """
+    # Every document counts 16 bytes more, as empty ones have a token too.
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    tasks = docs.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("bytes"))
+    total, largest = tasks.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.max("bytes"), F.lit(0))).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if largest > max(least, 1.5 * total / cores):
+        docs = docs.repartition(max(cores, total // least + 1), "doc_id", "text")
+    return docs, total
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1,
                    group_bytes: int = 2**22) -> DataFrame:
     """Packs all documents into sequences of at most ``size`` tokens.
@@ -102,8 +119,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: i
     Returns one row per piece: doc_id, start, length, doc_tokens, ids,
     sequence_id and offset (its place in the sequence, without gaps from 0).
     """
-    # Every document counts 16 bytes more, as empty ones have a token too.
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    docs, total = spread_texts(docs.select("doc_id", "text"))
     groups = total // group_bytes + 1
 
     def pack(table: pa.Table) -> pa.Table:

@@ -28,7 +28,7 @@ from caseflow.llm.language import _tasks, identify_languages
 from caseflow.llm.lattice import expected_pieces, first_weights, fit_pieces, forward, load_trie, long_word, score_texts, word_probabilities
 from caseflow.llm.mixing import mix_documents
 from caseflow.llm.neardup import band_keys, band_rows, drop_near_duplicates, near_duplicates
-from caseflow.llm.packing import first_fit_decreasing, pack_documents
+from caseflow.llm.packing import first_fit_decreasing, pack_documents, spread_texts
 from caseflow.llm.quality import classify_quality, drop_low_quality
 from caseflow.llm.tokencount import token_counts
 from caseflow.llm.warc import read_archives, write_archives
@@ -170,6 +170,17 @@ def test_packing(docs, rows):
         assert [o for o, _ in parts] == np.cumsum([0] + [n for _, n in parts])[:-1].tolist() and sum(n for _, n in parts) <= 2048
 
 
+def test_texts_of_one_row_group_are_encoded_by_all_cores(spark, tmp_path):
+    path, cores = str(tmp_path / "docs"), spark.sparkContext.defaultParallelism
+    spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20).alias("text")).coalesce(1).write.parquet(path)
+    docs = spark.read.parquet(path)
+    spread, total = spread_texts(docs, least=1000)
+    assert total == 2000 * (100 + 16)
+    parts = [row["count"] for row in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 2000 and len(parts) >= cores and max(parts) < 2000 / cores * 2
+    assert spread_texts(docs)[0] is docs  # too little text to be worth a shuffle
+
+
 def test_packing_of_very_long_white_space(spark):
     texts = [f"a{space * 1_000_000}b {space}" for space in " \t\n"]
     encoder = Tokenizer.from_file(_vocabulary("byte_bpe_50k.json"))
