@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from caseflow.functions import format_fixed, natural_key, natural_sorted, parse_day_first, round_half_even
 
 
+def test_parsing_a_time_takes_one_regular_expression(spark):
+    parsed = str(parse_day_first(F.col("s")))
+    assert parsed.upper().count("RLIKE") == 1 and "split" not in parsed and "regexp" not in parsed
+
+
 def test_parse_day_first(spark):
     cases = [
         ("1/3/2016 9:05", datetime.datetime(2016, 3, 1, 9, 5)),
