@@ -4,7 +4,7 @@ A ticket's metrics depend on its whole trace in update order, and rows can
 arrive days late, between events that were already counted.  So each
 micro-batch:
 
-1. cleans its rows and appends them to an *event store*, partitioned by
+1. cleans its rows and appends the columns that traces need to an *event store*, partitioned by
    batch id and by a hash bucket of the ticket (the batch folder is
    overwritten on a retry, so a replayed batch never duplicates rows);
 2. re-orders the full trace of only the tickets touched by the batch (a
@@ -91,7 +91,7 @@ class ProcessStreamState:
         parts = [self.spark.read.parquet(path) for path in merged]
         if single:
             parts.append(self.spark.read.option("basePath", self.folder(name)).parquet(*single))
-        return reduce(DataFrame.unionByName, parts) if parts else None
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
 
     def _merge(self, end: int) -> None:
         """Merges the batches before ``end`` wherever a run of them is full; only each ticket's latest version is kept."""
@@ -119,7 +119,8 @@ class ProcessStreamState:
     # ---- per-batch update ---------------------------------------------
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
         cfg, case = self.cfg, self.cfg.case_col
-        cleaned = clean_event_log(raw, cfg).withColumn("bucket", _bucket(case))
+        cleaned = clean_event_log(raw, cfg).select(
+            case, cfg.order_col, cfg.event_time_col, cfg.state_col, cfg.group_col, cfg.resolver_col, _bucket(case).alias("bucket"))
         if cleaned.isEmpty():  # only corrupt rows: nothing changes
             return
         self._merge(batch_id)

@@ -29,6 +29,8 @@ def test_merged_batches_equal_the_batch_jobs(spark, sf001, tmp_path, monkeypatch
         state.apply_batch(rows, batch)
     merged, single = state.folders("events")
     assert [path.split("/")[-2] for path in merged] == ["0-8"] and len(single) == 1
+    # Every batch rereads stored events, so they hold only what traces need.
+    assert set(spark.read.parquet(*single).columns) == {"number", "sys_mod_count", "sys_updated_at", "incident_state", "assignment_group", "assigned_to", "bucket"}
     feats = step_features(ordered_steps(clean_event_log(log)))
     for got, want, columns in ((state.metrics(), case_process_metrics(feats), METRIC_COLUMNS),
                                (state.transitions(), directly_follows(feats), ["incident_state", "next_state", "frequency", "avg_duration_hrs", "rank"])):
