@@ -55,4 +55,6 @@ def test_scoring_stream_takes_many_small_files_at_once(spark, models, requests,
     requests.repartition(5).write.parquet(f"{tmp_path}/source")
     start_scoring_stream(spark, f"{tmp_path}/source", f"{tmp_path}/cards", f"{tmp_path}/checkpoint", *models, spark.createDataFrame([], RULES)).awaitTermination()
     assert [name for name, _, _ in folder_state(spark, f"{tmp_path}/cards")] == ["batch_id=0"]
+    parts = [name for name, _, _ in folder_state(spark, f"{tmp_path}/checkpoint/state/0") if name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
     assert sorted(r.request_id for r in read_cards(spark, f"{tmp_path}/cards").collect()) == list(range(50))
