@@ -2,11 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_CONFIG
-from caseflow.operators import decisions, features
+from caseflow.operators import candidates, decisions, features
 from caseflow.operators.models import _training_sample, fit_breach_model, fit_routing_model
 from caseflow.sources import INTAKE_SCHEMA, folder_state
 from caseflow.streaming.scoring import read_cards, start_scoring_stream
@@ -58,3 +61,18 @@ def test_scoring_stream_takes_many_small_files_at_once(spark, models, requests,
     parts = [name for name, _, _ in folder_state(spark, f"{tmp_path}/checkpoint/state/0") if name.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism
     assert sorted(r.request_id for r in read_cards(spark, f"{tmp_path}/cards").collect()) == list(range(50))
+
+
+def test_all_teams_are_compared_at_once_with_the_margins_of_the_model(spark):
+    n = F.col("id")
+    rows = spark.range(300).select((n % 7).cast("double").alias("category"), (n % 24).cast("double").alias("hour"), (n % 5).cast("double").alias("code"),
+                                   F.pmod(F.hash(n), F.lit(2)).cast("double").alias("label"))
+    kinds = {c: {"ml_attr": {"type": "nominal", "num_vals": k, "name": c}} for c, k in (("category", 7), ("code", 5))}
+    pairs = rows.select(*[F.col(c).alias(c, metadata=kinds.get(c)) for c in rows.columns])
+    pairs = VectorAssembler(inputCols=["category", "hour", "code"], outputCol="inputs").transform(pairs)
+    model = GBTClassifier(featuresCol="inputs", labelCol="label", maxIter=6, maxDepth=6).fit(pairs)
+    inputs = np.array([[r.category, r.hour, r.code] for r in rows.collect()]).T
+    found = candidates.margins(candidates.read_trees(model), inputs, 2, 5)
+    assert found.shape == (300, 5) and len(np.unique(found)) > 10
+    own = [r.rawPrediction[1] for r in model.transform(pairs).select("rawPrediction").collect()]
+    assert np.allclose(found[np.arange(300), inputs[2].astype(int)], own)
