@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +16,15 @@ from tokenizers import Tokenizer
 
 from caseflow.llm.words import text_batches
 
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+#: In a run of white space the last character belongs to what follows.
+_SPLIT = _PLAIN_SPLIT.removesuffix(r"\s+") + r"\s+(?!\S)|\s+"
+_SPACE_RUN = re.compile(r"\s\s")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 @functools.cache
-def load_encoder(vocabulary: str) -> tiktoken.Encoding:
+def load_encoder(vocabulary: str, split: str = _SPLIT) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE ``tokenizer.json`` whose ids follow the order of its merges."""
     with open(vocabulary, encoding="utf-8") as f:
         spec = json.load(f)
@@ -29,7 +33,7 @@ def load_encoder(vocabulary: str) -> tiktoken.Encoding:
     to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(to_byte[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
 
 
 @functools.cache
@@ -38,9 +42,13 @@ def _slow_encoder(vocabulary: str) -> Tokenizer:
 
 
 def token_ids(text: str, vocabulary: str) -> np.ndarray:
-    """The ids of a text.  The fast encoder can't split very long white space, so such texts take the slow one."""
+    """The ids of a text.  The fast encoder can't split very long white space, so such texts take the slow one.
+
+    Texts without runs of white space need no look-ahead, which takes a quarter of the time.
+    """
     try:
-        return load_encoder(vocabulary).encode_to_numpy(text, allowed_special="all")
+        split = _SPLIT if _SPACE_RUN.search(text) else _PLAIN_SPLIT
+        return load_encoder(vocabulary, split).encode_to_numpy(text, allowed_special="all")
     except ValueError:
         return np.array(_slow_encoder(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
 

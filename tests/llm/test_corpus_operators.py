@@ -12,6 +12,7 @@ import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -28,7 +29,7 @@ from caseflow.llm.language import _tasks, identify_languages
 from caseflow.llm.lattice import expected_pieces, first_weights, fit_pieces, forward, load_trie, long_word, score_texts, word_probabilities
 from caseflow.llm.mixing import mix_documents
 from caseflow.llm.neardup import band_keys, band_rows, drop_near_duplicates, near_duplicates
-from caseflow.llm.packing import first_fit_decreasing, pack_documents, spread_texts
+from caseflow.llm.packing import first_fit_decreasing, load_encoder, pack_documents, spread_texts, token_ids
 from caseflow.llm.quality import classify_quality, drop_low_quality
 from caseflow.llm.tokencount import token_counts
 from caseflow.llm.warc import read_archives, write_archives
@@ -181,6 +182,18 @@ def test_texts_of_one_row_group_are_encoded_by_all_cores(spark, tmp_path):
     assert spread_texts(docs)[0] is docs  # too little text to be worth a shuffle
 
 
+def test_ids_with_and_without_runs_of_white_space():
+    vocabulary, draw = _vocabulary("byte_bpe_50k.json"), random.Random(3)
+    encoder = Tokenizer.from_file(vocabulary)
+    signs = ["a", "The", "é", "中", "1", ".", "'s", "'", " ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u3000", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(5000)]
+    assert [token_ids(text, vocabulary).tolist() for text in texts] == [encoder.encode(text, add_special_tokens=False).ids for text in texts]
+    # Only runs of white space need the look-ahead of the slower pattern.
+    slow = load_encoder(vocabulary)
+    with patch.object(slow, "encode_to_numpy", side_effect=AssertionError):
+        assert len(token_ids("plain words\nin lines", vocabulary)) > 0
+
+
 def test_packing_of_very_long_white_space(spark):
     texts = [f"a{space * 1_000_000}b {space}" for space in " \t\n"]
     encoder = Tokenizer.from_file(_vocabulary("byte_bpe_50k.json"))
